@@ -26,12 +26,12 @@ def duration_us(value: str | int) -> int:
 
 def epoch_us(col: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock timestamp."""
-    return F.timestampdiff("MICROSECOND", F.expr(_EPOCH), as_col(col))
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), as_col(col))
 
 
 def from_epoch_us(col: str | Column) -> Column:
     """Wall-clock ``TIMESTAMP_NTZ`` for microseconds since 1970-01-01."""
-    return F.timestampadd("MICROSECOND", as_col(col), F.expr(_EPOCH))
+    return F.timestamp_add("MICROSECOND", as_col(col), F.expr(_EPOCH))
 
 
 def floor_time(col: str | Column, size: str | int) -> Column:
@@ -43,4 +43,4 @@ def floor_time(col: str | Column, size: str | int) -> Column:
 
 def add_time(col: str | Column, amount: str | int) -> Column:
     """``col`` shifted by a duration (negative durations shift back)."""
-    return F.timestampadd("MICROSECOND", F.lit(duration_us(amount)), as_col(col))
+    return F.timestamp_add("MICROSECOND", F.lit(duration_us(amount)), as_col(col))

@@ -167,12 +167,13 @@ def first_occurrence(df: DataFrame, keys: Sequence[str], value: str, order: str,
     """
     firsts = (df.where(F.col(value).isNotNull())
               .groupBy(*keys, value).agg(F.min(order).alias("_first"))
-              .withColumn(name, F.lit(True)))
-    cond = [df[k].eqNullSafe(firsts[k]) for k in keys]
-    cond += [df[value] == firsts[value], df[order] == firsts["_first"]]
+              .select(*[F.col(k).alias(f"_fk{i}") for i, k in enumerate(keys)],
+                      F.col(value).alias("_fv"), "_first", F.lit(True).alias("_hit")))
+    cond = [F.col(k).eqNullSafe(F.col(f"_fk{i}")) for i, k in enumerate(keys)]
+    cond += [F.col(value) == F.col("_fv"), F.col(order) == F.col("_first")]
     out = df.join(firsts, on=cond, how="left")
-    return out.select(*[df[c] for c in df.columns],
-                      F.coalesce(firsts[name], F.lit(False)).alias(name))
+    return out.withColumn(name, F.coalesce(F.col("_hit"), F.lit(False))).drop(
+        *[f"_fk{i}" for i in range(len(keys))], "_fv", "_first", "_hit")
 
 
 def running_distinct_count(df: DataFrame, keys: Sequence[str], value: str, order: str,

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import add_time, epoch_us, from_epoch_us
 from eventide.operators import late, state
 from eventide.operators.ordered import Running, last_n, running
 from eventide.operators.partitioning import rebalance, repartition_by_key, with_partition_id
@@ -45,8 +44,9 @@ WITH a AS (
   SELECT cid, event, pid, epoch_us(ts) AS us FROM item_actions
   WHERE pid IS NOT NULL AND cid IS NOT NULL AND event IS NOT NULL),
 w AS (
-  SELECT cid, event, pid, us - ((us % 10000000) + 10000000) % 10000000 - k * 10000000 AS ws
-  FROM a CROSS JOIN range(0, 6) t(k)),
+  SELECT cid, event, pid,
+         us - ((us % 10000000) + 10000000) % 10000000 - unnest(range(0, 6)) * 10000000 AS ws
+  FROM a),
 c AS (SELECT ws, cid, event, pid, count(*) AS counts FROM w GROUP BY ws, cid, event, pid),
 r AS (SELECT *, row_number() OVER (PARTITION BY ws, cid, event ORDER BY counts DESC, pid) AS ord
       FROM c)
