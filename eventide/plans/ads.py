@@ -11,7 +11,12 @@ from eventide.operators.grouping import pv_uv, pv_uv_approx
 from eventide.operators.ordered import Running, running, running_distinct_count
 from eventide.operators.state import ttl_islands
 from eventide.operators.windows import cumulate_aggregate, window_aggregate
-from eventide.sources.tables import read_table
+from eventide.session import new_work_dir
+from eventide.sinks.batch_folder import BatchFolder
+from eventide.sinks.keyed_table import KeyedTable
+from eventide.sinks.kv_hash import HashStore
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.jobs import append_once, pv_uv_upsert, read_or_empty
 
 
 def keyed_ads(events: DataFrame) -> DataFrame:
@@ -219,3 +224,39 @@ def ad_hourly_counts_table(spark: SparkSession, folder: str) -> DataFrame:
 def ad_non_view_table(spark: SparkSession, folder: str) -> DataFrame:
     """The non-view event log as a full replay leaves it."""
     return non_view_events(read_table(spark, folder, "ad_events"))
+
+
+# ------------------------------------------------------------ stream jobs
+
+def ad_pv_uv_upsert(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Stream ad events from the start into a table keyed by (aid, eid) holding pv and uv.
+
+    A second run with the same ``work_dir`` resumes from the saved progress and
+    leaves one row per key with the totals, never counting a row twice.
+    """
+    work = work_dir or new_work_dir(spark, "ad_pv_uv_upsert")
+    table = KeyedTable(spark, f"{work}/table", ["aid", "eid"])
+    events = keyed_ads(stream_table(spark, folder, "ad_events"))
+    pv_uv_upsert(events, ["aid", "eid"], "uid", table, f"{work}/checkpoint")
+    return read_or_empty(spark, table.read(), "aid string, eid string, pv long, uv long")
+
+
+def ad_non_view_append(spark: SparkSession, folder: str, work_dir: str | None = None
+                       ) -> DataFrame:
+    """Append every non-'view' ad event to an event log, once per input row across restarts."""
+    work = work_dir or new_work_dir(spark, "ad_non_view_append")
+    log = BatchFolder(spark, f"{work}/log")
+    append_once(non_view_events(stream_table(spark, folder, "ad_events")), log,
+                f"{work}/checkpoint")
+    out = read_or_empty(spark, log.read(), "seq long, user_id string, event_type string")
+    return out.select("seq", "user_id", "event_type")
+
+
+def ad_hourly_counts_kv(spark: SparkSession, folder: str, work_dir: str | None = None
+                        ) -> DataFrame:
+    """Hourly counts per ad and event type written as key-value hash entries
+    (hash ``aid-eid``, field hour), latest value wins."""
+    work = work_dir or new_work_dir(spark, "ad_hourly_counts_kv")
+    store = HashStore(spark, f"{work}/hashes", extra_keys=["aid", "eid"])
+    store.hset(hourly_counts(read_table(spark, folder, "ad_events")), 0)
+    return store.read().select("aid", "eid", "hash_key", "field", "value")

@@ -13,7 +13,11 @@ from eventide.operators.ordered import Running, running
 from eventide.operators.partitioning import partition_custom, with_partition_id
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import count_blocks, window_aggregate
-from eventide.sources.tables import read_table
+from eventide.session import new_work_dir
+from eventide.sinks.keyed_table import KeyedTable
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.jobs import aggregate_upsert, read_or_empty, salted_sum_upsert, \
+    top_n_upsert
 
 
 def zoned(payments: DataFrame) -> DataFrame:
@@ -288,3 +292,44 @@ FROM game_payments
 def game_income_table(spark: SparkSession, folder: str) -> DataFrame:
     """Payments and income per game over all payments."""
     return game_income(read_table(spark, folder, "game_payments"))
+
+
+# ------------------------------------------------------------ stream jobs
+
+def game_income_salted_upsert(spark: SparkSession, folder: str, work_dir: str | None = None
+                              ) -> DataFrame:
+    """Stream payments into a table keyed by (gid, zid) holding total income, summed
+    first per 30 s arrival window and salt bucket (8), then per key."""
+    work = work_dir or new_work_dir(spark, "game_income_salted_upsert")
+    partials = KeyedTable(spark, f"{work}/partials", ["window_start", "gid", "zid", "_salt"])
+    totals = KeyedTable(spark, f"{work}/totals", ["gid", "zid"])
+    stream = zoned(stream_table(spark, folder, "game_payments"))
+    salted_sum_upsert(stream, ["gid", "zid"], "money", 8, "ingest_ts", "30 seconds", partials,
+                      totals, f"{work}/checkpoint")
+    return read_or_empty(spark, totals.read(), "gid string, zid string, money double")
+
+
+def game_income_top_n(spark: SparkSession, folder: str, work_dir: str | None = None
+                      ) -> DataFrame:
+    """Stream payments into a ranking table keyed by (gid, rank): the three zones with
+    the highest all-time income per game, revised as totals change."""
+    work = work_dir or new_work_dir(spark, "game_income_top_n")
+    totals = KeyedTable(spark, f"{work}/totals", ["gid", "zid"])
+    ranking = KeyedTable(spark, f"{work}/ranking", ["gid", "rank"])
+    stream = zoned(stream_table(spark, folder, "game_payments"))
+    top_n_upsert(stream, "gid", "zid", "money", 3, totals, ranking, f"{work}/checkpoint")
+    out = read_or_empty(spark, ranking.read(), "gid string, rank int, zid string, money double")
+    return out.select("gid", "rank", "zid", "money")
+
+
+def game_income_resumable(spark: SparkSession, folder: str, work_dir: str | None = None
+                          ) -> DataFrame:
+    """Income per game from a stream whose progress and state are saved in ``work_dir``;
+    stopping, adding input and running again equals one uninterrupted run."""
+    work = work_dir or new_work_dir(spark, "game_income_resumable")
+    table = KeyedTable(spark, f"{work}/table", ["gid"])
+    stream = stream_table(spark, folder, "game_payments").where(F.col("gid").isNotNull())
+    aggregate_upsert(stream, ["gid"], [F.count(F.lit(1)).alias("payments"),
+                                       F.sum("money").alias("money")], table,
+                     f"{work}/checkpoint")
+    return read_or_empty(spark, table.read(), "gid string, payments long, money double")

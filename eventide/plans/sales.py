@@ -12,7 +12,10 @@ from eventide.operators.ordered import Running, running
 from eventide.operators.ranking import top_values_partial
 from eventide.operators.state import ttl_running_sum, ttl_two_level_totals
 from eventide.operators.windows import window_aggregate, with_window
-from eventide.sources.tables import read_table
+from eventide.session import new_work_dir
+from eventide.sinks.keyed_table import KeyedTable
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.jobs import aggregate_upsert, cube_upsert, read_or_empty
 
 
 # ------------------------------------------------------- cube, grouping sets
@@ -209,3 +212,30 @@ def city_ttl_totals(incomes: DataFrame, ttl: str = "30 s") -> DataFrame:
 def city_income_ttl_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running province income over cities whose totals have not expired (30 s)."""
     return city_ttl_totals(read_table(spark, folder, "city_incomes"))
+
+
+# ------------------------------------------------------------ stream jobs
+
+def sales_cube_upsert(spark: SparkSession, folder: str, work_dir: str | None = None
+                      ) -> DataFrame:
+    """Stream sales into a table keyed by (brand, cid, grouping_id) holding the cube totals."""
+    work = work_dir or new_work_dir(spark, "sales_cube_upsert")
+    table = KeyedTable(spark, f"{work}/table", ["brand", "cid", "grouping_id"])
+    stream = stream_table(spark, folder, "product_sales").select("brand", "cid", "money")
+    cube_upsert(stream, ["brand", "cid"], [F.sum("money").alias("money")], table,
+                f"{work}/checkpoint")
+    out = read_or_empty(spark, table.read(),
+                        "brand string, cid string, grouping_id int, money double")
+    return out.select("brand", "cid", "grouping_id", "money")
+
+
+def sales_brand_totals(spark: SparkSession, folder: str, work_dir: str | None = None
+                       ) -> DataFrame:
+    """Continuously updated sales count and amount per brand, from the sales stream."""
+    work = work_dir or new_work_dir(spark, "sales_brand_totals")
+    table = KeyedTable(spark, f"{work}/table", ["brand"])
+    stream = stream_table(spark, folder, "product_sales")
+    aggregate_upsert(stream, ["brand"], [F.count(F.lit(1)).alias("sales"),
+                                         F.sum("money").alias("money")], table,
+                     f"{work}/checkpoint")
+    return read_or_empty(spark, table.read(), "brand string, sales long, money double")

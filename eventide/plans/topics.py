@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from eventide.functions.parsing import PLAIN_INT_LITERAL, field, split_fields, strict_int, \
     strict_long, tokens
 from eventide.operators.windows import count_blocks, count_sliding
-from eventide.sources.tables import read_table
+from eventide.session import new_work_dir
+from eventide.sinks.batch_folder import BatchFolder
+from eventide.sinks.kv_hash import HashStore
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.jobs import append_once, hash_counts, read_or_empty
 
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
@@ -332,3 +336,95 @@ def text_relay_table(spark: SparkSession, folder: str) -> DataFrame:
     """The relayed messages, one per delivered message."""
     out, _ = relay_messages(read_table(spark, folder, "topic_records"))
     return out
+
+
+# ------------------------------------------------------------ stream jobs
+
+def word_count_kv(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Running word counts of the lines topic kept in the key-value hash 'WordCount'."""
+    work = work_dir or new_work_dir(spark, "word_count_kv")
+    store = HashStore(spark, f"{work}/hashes")
+    words = line_tokens_of(stream_table(spark, folder, "topic_records"))
+    hash_counts(words, "token", "WordCount", store, f"{work}/checkpoint")
+    out = read_or_empty(spark, store.read(), "hash_key string, field string, value long")
+    return out.select("hash_key", "field", "value")
+
+
+def user_rows_exactly_once(spark: SparkSession, folder: str, work_dir: str | None = None
+                           ) -> DataFrame:
+    """Insert each valid user row into the user table exactly once across redeliveries
+    and restarts; rows that do not parse go to a quarantine with their offsets."""
+    work = work_dir or new_work_dir(spark, "user_rows_exactly_once")
+    users, quarantine = BatchFolder(spark, f"{work}/users"), BatchFolder(spark, f"{work}/quarantine")
+    rows = topic(stream_table(spark, folder, "topic_records"), "user-rows")
+    f = split_fields("value")
+    parsed = rows.select("topic", "kafka_partition", "kafka_offset", "value",
+                         (F.size(f) >= 3).alias("_enough"),
+                         strict_long(field(f, 1), PLAIN_INT_LITERAL).alias("id"),
+                         field(f, 2).alias("name"),
+                         strict_int(field(f, 3), PLAIN_INT_LITERAL).alias("age"))
+    bad = ~(F.coalesce(F.col("_enough"), F.lit(False)) & F.col("id").isNotNull()
+            & F.col("age").isNotNull())
+    append_once(parsed, users, f"{work}/checkpoint", dedupe_keys=MESSAGE_KEY,
+                quarantine=(bad, quarantine),
+                columns=["kafka_partition", "kafka_offset", "id", "name", "age"],
+                aside_columns=MESSAGE_KEY + ["value"])
+    out = read_or_empty(spark, users.read(),
+                        "kafka_partition int, kafka_offset long, id long, name string, age int")
+    return out.select("kafka_partition", "kafka_offset", "id", "name", "age")
+
+
+def text_relay_exactly_once(spark: SparkSession, folder: str, work_dir: str | None = None
+                            ) -> DataFrame:
+    """Relay user rows (upper-cased) and error-free text lines into one output folder,
+    each delivered message exactly once; user rows equal to 'error' are set aside."""
+    work = work_dir or new_work_dir(spark, "text_relay_exactly_once")
+    out_folder, aside = BatchFolder(spark, f"{work}/out"), BatchFolder(spark, f"{work}/aside")
+    msgs = stream_table(spark, folder, "topic_records").where(
+        F.col("topic").isin("user-rows", "lines"))
+    is_a = F.col("topic") == "user-rows"
+    passed_b = ~is_a & F.col("value").isNotNull() & ~F.col("value").startswith("error")
+    rows = msgs.where(is_a | passed_b).select(
+        *MESSAGE_KEY, "value",
+        F.when(is_a, F.upper("value")).otherwise(F.col("value")).alias("out_value"))
+    bad = is_a & (F.col("value").isNull() | (F.col("value") == "error"))
+    append_once(rows, out_folder, f"{work}/checkpoint", dedupe_keys=MESSAGE_KEY,
+                quarantine=(bad, aside), columns=MESSAGE_KEY + ["out_value"],
+                aside_columns=MESSAGE_KEY + ["value"])
+    out = read_or_empty(spark, out_folder.read(),
+                        "topic string, kafka_partition int, kafka_offset long, out_value string")
+    return out.select(*MESSAGE_KEY, "out_value")
+
+
+def topic_stream_read(spark: SparkSession, folder: str, work_dir: str | None = None
+                      ) -> DataFrame:
+    """Read every topic as a stream from the earliest offsets with values as text,
+    resuming from the job's own saved progress after a stop."""
+    work = work_dir or new_work_dir(spark, "topic_stream_read")
+    sink = BatchFolder(spark, f"{work}/messages")
+    cols = ["topic", "kafka_partition", "kafka_offset", "msg_ts", "msg_key", "value"]
+    append_once(stream_table(spark, folder, "topic_records").select(*cols), sink,
+                f"{work}/checkpoint")
+    out = read_or_empty(spark, sink.read(), "topic string, kafka_partition int, "
+                        "kafka_offset long, msg_ts timestamp_ntz, msg_key string, value string")
+    return out.select(*cols)
+
+
+def user_profiles_json_stream(spark: SparkSession, folder: str, work_dir: str | None = None
+                              ) -> DataFrame:
+    """User profile messages read as a stream into a typed table (declared schema)."""
+    work = work_dir or new_work_dir(spark, "user_profiles_json_ingest")
+    sink = BatchFolder(spark, f"{work}/profiles")
+    append_once(user_profiles(stream_table(spark, folder, "topic_records")), sink,
+                f"{work}/checkpoint")
+    cols = ["id", "name", "age", "salary", "income", "event_time", "topic", "kafka_partition",
+            "kafka_offset"]
+    out = read_or_empty(spark, sink.read(), "id string, name string, age int, salary double, "
+                        "income double, event_time timestamp_ntz, topic string, "
+                        "kafka_partition int, kafka_offset long")
+    return out.select(*cols)
+
+
+TOPIC_STREAM_READ_SQL = """
+SELECT topic, kafka_partition, kafka_offset, msg_ts, msg_key, value FROM topic_records
+"""

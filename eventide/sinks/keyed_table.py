@@ -1,0 +1,88 @@
+"""A keyed table that stream jobs upsert into, safe under replays and restarts.
+
+Spark's built-in file sink only appends.  Jobs whose result is "one row per
+key, latest value wins" (totals, rankings, dimension tables, key-value
+hashes) write through this table instead:
+
+* every micro-batch produces a new version of the table under
+  ``<path>/data/v=<batch_id>``: the previous version minus the batch's keys,
+  plus the batch's rows (rows flagged for deletion are dropped);
+* the version becomes visible only after a one-row commit record for its
+  batch id is appended to ``<path>/_commits``;
+* a batch id that is already committed is skipped, so a batch replayed after
+  a failure (same id, same rows) changes nothing.
+
+Readers read the version named by the highest committed batch id.  The table
+is rewritten per batch, which suits result tables whose size is bounded by
+the number of keys; the rows of one batch are written in parallel by the
+executors.  Old versions are kept; pruning them is a maintenance task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DELETE_FLAG = "_delete"
+
+
+class KeyedTable:
+    """Upsert target keyed by ``keys`` (NULL key values compare equal)."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
+
+    @property
+    def _commits(self) -> str:
+        return f"{self.path}/_commits"
+
+    def _version_path(self, batch_id: int) -> str:
+        return f"{self.path}/data/v={batch_id}"
+
+    def committed(self) -> list[int]:
+        """Batch ids whose versions are visible, ascending."""
+        try:
+            rows = self.spark.read.parquet(self._commits).select("batch_id").collect()
+        except AnalysisException:
+            return []
+        return sorted(int(r["batch_id"]) for r in rows)
+
+    def read(self) -> DataFrame | None:
+        """The current table, or ``None`` before the first commit."""
+        ids = self.committed()
+        if not ids:
+            return None
+        return self.spark.read.parquet(self._version_path(ids[-1]))
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> bool:
+        """Apply one batch: its rows replace the rows of equal keys.
+
+        ``rows`` must hold at most one row per key.  A boolean column named
+        ``_delete`` marks keys to remove.  Returns False when ``batch_id`` was
+        already committed (a replay) and nothing was written.
+        """
+        ids = self.committed()
+        if batch_id in ids:
+            return False
+        current = self.spark.read.parquet(self._version_path(ids[-1])) if ids else None
+        if DELETE_FLAG in rows.columns:
+            keep = rows.where(~F.coalesce(F.col(DELETE_FLAG), F.lit(False))).drop(DELETE_FLAG)
+        else:
+            keep = rows
+        if current is not None:
+            incoming = rows.select(*[F.col(k).alias(f"_in_{k}") for k in self.keys])
+            cond = [F.col(k).eqNullSafe(F.col(f"_in_{k}")) for k in self.keys]
+            survivors = current.join(incoming, cond, "left_anti")
+            keep = survivors.unionByName(keep.select(*current.columns))
+        keep.write.mode("overwrite").parquet(self._version_path(batch_id))
+        self.spark.createDataFrame([(int(batch_id),)], "batch_id long").coalesce(1) \
+            .write.mode("append").parquet(self._commits)
+        return True
+
+    def initialise(self, rows: DataFrame) -> None:
+        """Seed an empty table with ``rows`` as batch -1 (no-op once anything is committed)."""
+        if not self.committed():
+            self.upsert(rows, -1)
