@@ -185,3 +185,65 @@ def actions_rebalance(spark: SparkSession, folder: str, partitions: int = 8,
     actions = read_table(spark, folder, "item_actions")
     return with_partition_id(rebalance(actions, partitions, mode)).select(
         "seq", "uid", "pid", "part")
+
+
+# ------------------------------------------------------------ reference SQL
+
+_WATERMARKED = """
+WITH a AS (SELECT seq, pid, ts, epoch_us(ts) AS us FROM item_actions WHERE pid IS NOT NULL),
+b AS (SELECT *, max(us) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  - {delay} AS wm,
+             us - ((us % 5000000) + 5000000) % 5000000 AS ws FROM a)
+"""
+ITEM_LATE_ROWS_SQL = _WATERMARKED.format(delay=0) + """
+SELECT seq, pid, ts, make_timestamp(ws) AS window_start, make_timestamp(wm) AS watermark
+FROM b WHERE ws + 5000000 <= wm
+"""
+ITEM_WATERMARKED_WINDOW_COUNTS_SQL = _WATERMARKED.format(delay=2000000) + """
+SELECT pid, make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end,
+       count(*) AS actions
+FROM b WHERE wm IS NULL OR ws + 5000000 > wm GROUP BY pid, ws
+"""
+
+ITEM_EVENT_TIME_TIMERS_SQL = """
+WITH a AS (SELECT seq, uid, epoch_us(ts) AS us FROM item_actions WHERE uid IS NOT NULL),
+b AS (SELECT uid, max(us) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    AS wm FROM a)
+SELECT DISTINCT uid, make_timestamp(wm + 10000000) AS fire_time FROM b
+WHERE wm IS NOT NULL AND wm + 10000000 <= (SELECT max(us) FROM a)
+"""
+
+ITEM_USER_LAST_ACTIONS_SQL = """
+WITH a AS (SELECT seq, uid, event FROM item_actions WHERE uid IS NOT NULL AND event IS NOT NULL)
+SELECT r.seq, r.uid, list(o.event ORDER BY o.seq) AS actions
+FROM a r JOIN a o ON o.uid = r.uid AND o.seq <= r.seq
+WHERE (SELECT count(*) FROM a x WHERE x.uid = r.uid AND x.seq > o.seq AND x.seq <= r.seq) < 10
+GROUP BY r.seq, r.uid
+"""
+
+ITEM_USER_RECENT_ACTIONS_SQL = """
+WITH a AS (SELECT seq, uid, event, ingest_ts FROM item_actions
+           WHERE uid IS NOT NULL AND event IS NOT NULL)
+SELECT r.seq, r.uid, list(o.event ORDER BY o.seq) AS actions
+FROM a r JOIN a o ON o.uid = r.uid AND o.seq <= r.seq
+                 AND r.ingest_ts - o.ingest_ts < INTERVAL 30 SECOND
+GROUP BY r.seq, r.uid
+"""
+
+ITEM_USER_RUNNING_COUNT_SQL = """
+SELECT seq, uid, count(*) OVER (PARTITION BY uid ORDER BY seq) AS actions
+FROM item_actions WHERE uid IS NOT NULL
+"""
+
+_SESSIONS = """
+WITH a AS (SELECT uid, {t} AS t, event, seq FROM item_actions WHERE uid IS NOT NULL),
+b AS (SELECT *, lag(t) OVER (PARTITION BY uid ORDER BY t, seq) AS prev FROM a),
+c AS (SELECT *, sum(CASE WHEN prev IS NULL OR t - prev > INTERVAL 5 SECOND THEN 1 ELSE 0 END)
+                OVER (PARTITION BY uid ORDER BY t, seq) AS sid FROM b)
+SELECT uid, min(t) AS session_start, max(t) + INTERVAL 5 SECOND AS session_end,
+       count(*) AS actions{views}
+FROM c GROUP BY uid, sid
+"""
+ITEM_USER_SESSIONS_SQL = _SESSIONS.format(
+    t="ts", views=", count(*) FILTER (WHERE event = 'view') AS views")
+ITEM_USER_PROCTIME_SESSIONS_SQL = _SESSIONS.format(t="ingest_ts", views="")

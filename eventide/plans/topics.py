@@ -428,3 +428,17 @@ def user_profiles_json_stream(spark: SparkSession, folder: str, work_dir: str |
 TOPIC_STREAM_READ_SQL = """
 SELECT topic, kafka_partition, kafka_offset, msg_ts, msg_key, value FROM topic_records
 """
+
+# A quoted age is read as NULL, the same as Spark's JSON reader does.
+USER_PROFILES_SQL = """
+SELECT value->>'id' AS id, value->>'name' AS name,
+       CASE WHEN json_type(value, '$.age') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(value->>'age' AS INTEGER) END AS age,
+       CASE WHEN json_type(value, '$.salary') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN TRY_CAST(value->>'salary' AS DOUBLE) END AS salary,
+       CASE WHEN json_type(value, '$.salary') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN TRY_CAST(value->>'salary' AS DOUBLE) * 12 END AS income,
+       msg_ts AS event_time, topic, kafka_partition, kafka_offset
+FROM topic_records
+WHERE topic = 'user-profiles' AND json_valid(value) AND json_type(value) = 'OBJECT'
+"""
