@@ -7,12 +7,13 @@ operators here split each key's rows into *chunks*, consecutive ranges of the
 ordering column:
 
 1. every row gets ``chunk = floor(order / span)``;
-2. a grouped aggregate per ``(key, chunk)`` yields one partial row per chunk
-   (partially aggregated on the map side before the shuffle);
-3. a window over that small partial table gives, per chunk, the aggregate of
-   all earlier chunks of the key (the *carry*);
-4. the carry joins back to the rows on ``(key, chunk)`` and a window
-   partitioned by ``(key, chunk)`` finishes the running value inside the chunk.
+2. the rows are shuffled once, to ``(key, chunk)``, and a window over that
+   partitioning gives the running value inside the chunk;
+3. the same partitioned rows are aggregated to one row per chunk, and a
+   window over that small table gives, per chunk, the aggregate of all
+   earlier chunks of the key (the *carry*);
+4. the carry joins back on ``(key, chunk)``; the rows are already partitioned
+   that way, so only the small carry table moves.
 
 No task ever sees more than one chunk of one key, and the span is chosen so a
 chunk holds a bounded number of rows even if one key owns the whole table.
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.util import as_col, floor_div
+from eventide.session import materialize
 
 CHUNK = "_chunk"
 # Upper bound on rows one chunk of one key may hold.
@@ -130,7 +132,18 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for s in specs:
         base = base.withColumn(f"_v_{s.name}", s.expr)
 
-    partial = base.groupBy(*ik, CHUNK).agg(
+    # One shuffle of the rows, to (key, chunk); the running value inside the
+    # chunk comes from a window over that partitioning.
+    within = Window.partitionBy(*ik, CHUNK).orderBy(*order)
+    local = base.select("*", *[
+        _PARTIAL[s.fn](f"_v_{s.name}").over(
+            within.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
+        ).alias(f"_l_{s.name}") for s in specs])
+
+    # Chunk totals are aggregated from the same partitioned rows (no second
+    # shuffle of the data), and the carry of earlier chunks is a window over
+    # that small table.
+    partial = local.groupBy(*ik, CHUNK).agg(
         *[_PARTIAL[s.fn](f"_v_{s.name}").alias(f"_t_{s.name}") for s in specs])
     earlier = (Window.partitionBy(*ik) if ik else Window).orderBy(CHUNK).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -138,14 +151,10 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         *ik, CHUNK,
         *[_CARRY[s.fn](f"_t_{s.name}").over(earlier).alias(f"_c_{s.name}") for s in specs])
 
-    joined = base.join(carry, on=ik + [CHUNK], how="inner")
-    within = Window.partitionBy(*ik, CHUNK).orderBy(*order)
-    cols = []
-    for s in specs:
-        frame = within.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
-        local = _PARTIAL[s.fn](f"_v_{s.name}").over(frame)
-        cols.append(_combine(s.fn, F.col(f"_c_{s.name}"), local).alias(s.name))
-    drop = ik + [CHUNK] + [f"_v_{s.name}" for s in specs] + [f"_c_{s.name}" for s in specs]
+    joined = local.join(carry, on=ik + [CHUNK], how="inner")
+    cols = [_combine(s.fn, F.col(f"_c_{s.name}"), F.col(f"_l_{s.name}")).alias(s.name)
+            for s in specs]
+    drop = ik + [CHUNK] + [f"_{p}_{s.name}" for s in specs for p in "vlc"]
     return joined.select("*", *cols).drop(*drop)
 
 
@@ -166,20 +175,22 @@ def first_occurrence(df: DataFrame, keys: Sequence[str], value: str, order: str,
     task.  ``order`` must be unique within a key.
     """
     firsts = (df.where(F.col(value).isNotNull())
-              .groupBy(*keys, value).agg(F.min(order).alias("_first"))
-              .select(*[F.col(k).alias(f"_fk{i}") for i, k in enumerate(keys)],
-                      F.col(value).alias("_fv"), "_first", F.lit(True).alias("_hit")))
-    cond = [F.col(k).eqNullSafe(F.col(f"_fk{i}")) for i, k in enumerate(keys)]
-    cond += [F.col(value) == F.col("_fv"), F.col(order) == F.col("_first")]
+              .groupBy(*keys, value).agg(F.min(order).alias("_fo_min"))
+              .select(*[F.col(k).alias(f"_fo_k{i}") for i, k in enumerate(keys)],
+                      F.col(value).alias("_fo_v"), "_fo_min", F.lit(True).alias("_fo_hit")))
+    cond = [F.col(k).eqNullSafe(F.col(f"_fo_k{i}")) for i, k in enumerate(keys)]
+    cond += [F.col(value) == F.col("_fo_v"), F.col(order) == F.col("_fo_min")]
     out = df.join(firsts, on=cond, how="left")
-    return out.withColumn(name, F.coalesce(F.col("_hit"), F.lit(False))).drop(
-        *[f"_fk{i}" for i in range(len(keys))], "_fv", "_first", "_hit")
+    return out.withColumn(name, F.coalesce(F.col("_fo_hit"), F.lit(False))).drop(
+        *[f"_fo_k{i}" for i in range(len(keys))], "_fo_v", "_fo_min", "_fo_hit")
 
 
 def running_distinct_count(df: DataFrame, keys: Sequence[str], value: str, order: str,
                            name: str, span: int | None = None) -> DataFrame:
     """Running number of distinct non-null ``value`` per key, in ``order``."""
-    flagged = first_occurrence(df, keys, value, order, "_is_first")
+    if span is None:
+        span = chunk_span(df, order)
+    flagged = materialize(first_occurrence(df, keys, value, order, "_is_first"))
     out = running(flagged, keys, [order],
                   [Running(name, "count", F.when(F.col("_is_first"), F.lit(1)))], span=span)
     return out.drop("_is_first")
@@ -195,7 +206,8 @@ def last_n(df: DataFrame, keys: Sequence[str], order: str, value: str | Column,
     block grows beyond ``block + n - 1`` rows, however hot the key.
     """
     block = max(block, n)
-    numbered = row_number(df.withColumn("_lv", as_col(value)), keys, [order], "_rn", span=span)
+    numbered = materialize(
+        row_number(df.withColumn("_lv", as_col(value)), keys, [order], "_rn", span=span))
     numbered = numbered.withColumn("_blk", F.floor((F.col("_rn") - 1) / block).cast("long"))
     own = numbered.withColumn("_ctx", F.lit(False))
     tail = (numbered.where(F.pmod(F.col("_rn") - 1, F.lit(block)) >= block - (n - 1))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import duration_us, epoch_us
 from eventide.operators.ordered import Running, chunk_span, running
 from eventide.functions.util import floor_div
+from eventide.session import materialize
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], seq: str, value: str, name: str,
@@ -42,7 +43,7 @@ def ttl_islands(df: DataFrame, keys: Sequence[str], seq: str, clock: str, ttl: s
     if span is None:
         span = chunk_span(df, seq)
     d = df.withColumn("_clk", epoch_us(clock))
-    d = previous_value(d, keys, seq, "_clk", "_prev_clk", span=span)
+    d = materialize(previous_value(d, keys, seq, "_clk", "_prev_clk", span=span))
     restart = F.col("_prev_clk").isNull() | (F.col("_clk") - F.col("_prev_clk") >= ttl_us)
     d = running(d, keys, [seq], [Running(name, "count", F.when(restart, F.lit(1)))], span=span)
     return d.drop("_prev_clk", "_clk")
@@ -55,7 +56,7 @@ def ttl_running_sum(df: DataFrame, keys: Sequence[str], seq: str, clock: str, va
     Reads do not refresh the expiry; only writes (rows) do.
     """
     span = chunk_span(df, seq)
-    d = ttl_islands(df, keys, seq, clock, ttl, "_island", span=span)
+    d = materialize(ttl_islands(df, keys, seq, clock, ttl, "_island", span=span))
     d = running(d, list(keys) + ["_island"], [seq], [Running(name, "sum", F.col(value))],
                 span=span)
     return d.drop("_island")
@@ -104,10 +105,11 @@ def ttl_two_level_totals(df: DataFrame, outer: Sequence[str], inner: Sequence[st
     ttl_us = duration_us(ttl)
     outer, inner = list(outer), list(inner)
     span = chunk_span(df, seq)
-    d = ttl_islands(df, outer + inner, seq, clock, ttl, "_island", span=span)
+    clock_span = chunk_span(df.select(epoch_us(clock).alias("_c")), "_c")
+    d = materialize(ttl_islands(df, outer + inner, seq, clock, ttl, "_island", span=span))
     d = running(d, outer + inner + ["_island"], [seq], [Running(inner_name, "sum", F.col(value))],
                 span=span)
-    d = d.withColumn("_clk", epoch_us(clock))
+    d = materialize(d.withColumn("_clk", epoch_us(clock)))
     runs = d.groupBy(*outer, *inner, "_island").agg(
         F.sum(value).alias("_total"), F.max("_clk").alias("_last"))
     expiry = runs.select(*outer, (F.col("_last") + ttl_us).alias("_clk"),
@@ -115,5 +117,5 @@ def ttl_two_level_totals(df: DataFrame, outer: Sequence[str], inner: Sequence[st
     data = d.withColumn("_kind", F.lit(1)).withColumn("_delta", F.col(value))
     both = data.unionByName(expiry, allowMissingColumns=True)
     deltas = running(both, outer, ["_clk", "_kind", seq],
-                     [Running(outer_name, "sum", F.col("_delta"))])
+                     [Running(outer_name, "sum", F.col("_delta"))], span=clock_span)
     return deltas.where(F.col("_kind") == 1).drop("_clk", "_kind", "_delta", "_island")

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import add_time, duration_us, epoch_us, floor_time, from_epoch_us
-from eventide.operators.ordered import Running, row_number, running
+from eventide.operators.ordered import Running, chunk_span, row_number, running
+from eventide.session import materialize
 
 
 def _seconds(duration: str | int) -> str:
@@ -77,11 +78,15 @@ def sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap: str | int,
     """
     gap_us = duration_us(gap)
     d = df.withColumn("_t", epoch_us(time_col))
-    d = running(d, keys, ["_t", tie], [Running("_prev", "max", F.col("_t"), inclusive=False)])
+    span = chunk_span(d, "_t")
+    d = running(d, keys, ["_t", tie], [Running("_prev", "max", F.col("_t"), inclusive=False)],
+                span=span)
+    d = materialize(d)
     d = d.withColumn("_start_here",
                      F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_us),
                             F.col("_t")))
-    d = running(d, keys, ["_t", tie], [Running("_sess", "max", F.col("_start_here"))])
+    d = running(d, keys, ["_t", tie], [Running("_sess", "max", F.col("_start_here"))],
+                span=span)
     out = d.groupBy(*keys, "_sess").agg(F.max("_t").alias("_last"), *aggs)
     return (out.withColumn("session_start", from_epoch_us(F.col("_sess")))
             .withColumn("session_end", from_epoch_us(F.col("_last") + gap_us))

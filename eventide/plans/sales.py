@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.grouping import labelled_cube, labelled_grouping_sets
-from eventide.operators.ordered import Running, running
+from eventide.operators.ordered import Running, chunk_span, running
 from eventide.operators.ranking import top_values_partial
 from eventide.operators.state import ttl_running_sum, ttl_two_level_totals
 from eventide.operators.windows import window_aggregate, with_window
-from eventide.session import new_work_dir
+from eventide.session import materialize, new_work_dir
 from eventide.sinks.keyed_table import KeyedTable
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.jobs import aggregate_upsert, cube_upsert, read_or_empty
@@ -180,9 +180,11 @@ def city_running_totals(incomes: DataFrame) -> DataFrame:
     """On every income row, the running total of its province and of its city."""
     kept = incomes.where(F.col("province").isNotNull() & F.col("city").isNotNull())
     kept = kept.select("seq", "province", "city", "money")
-    out = running(kept, ["province"], ["seq"], [Running("province_total", "sum", F.col("money"))])
-    out = running(out, ["province", "city"], ["seq"], [Running("city_total", "sum",
-                                                               F.col("money"))])
+    span = chunk_span(kept, "seq")
+    out = running(kept, ["province"], ["seq"], [Running("province_total", "sum", F.col("money"))],
+                  span=span)
+    out = running(materialize(out), ["province", "city"], ["seq"],
+                  [Running("city_total", "sum", F.col("money"))], span=span)
     return out.select("seq", "province", "province_total", "city", "city_total")
 
 

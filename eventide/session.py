@@ -48,3 +48,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/eventide/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` by writing it to the checkpoint folder (eager).
+
+    Operators that chain several ordered passes use this between passes: each
+    pass reads its input twice (once for per-chunk totals, once for the rows),
+    so without a cut every earlier pass would be recomputed twice per level.
+    The data lands in the cluster's shared checkpoint folder, so a lost
+    executor does not force a recomputation from the start.
+    """
+    return df.checkpoint(eager=True)
