@@ -14,6 +14,7 @@ from eventide.session import new_work_dir
 from eventide.sinks.batch_folder import BatchFolder
 from eventide.sinks.kv_hash import HashStore
 from eventide.sources.tables import read_table, stream_table
+from eventide.sources.text_folder import text_line_stream
 from eventide.streaming.jobs import append_once, hash_counts, read_or_empty
 
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
@@ -442,3 +443,11 @@ SELECT value->>'id' AS id, value->>'name' AS name,
 FROM topic_records
 WHERE topic = 'user-profiles' AND json_valid(value) AND json_type(value) = 'OBJECT'
 """
+
+
+def text_lines_catch_up(spark: SparkSession, input_folder: str, work_dir: str) -> DataFrame:
+    """Read every text file that arrived in ``input_folder`` since the last run (each
+    file once, across restarts) into the job's line log; return all lines so far."""
+    log = BatchFolder(spark, f"{work_dir}/lines")
+    append_once(text_line_stream(spark, input_folder), log, f"{work_dir}/checkpoint")
+    return read_or_empty(spark, log.read(), "value string").select("value")
