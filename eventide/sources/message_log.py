@@ -6,8 +6,8 @@ row group per input partition (so the work is parallel and no task holds more
 than one row group), and *closes* the file when the partition is done.  The
 same source serves batch reads and streams: a stream's offset is the number
 of row groups already delivered, so a restarted query resumes after the last
-committed row group.  New files must sort after the files already in the
-folder (e.g. names with a rising sequence number).
+committed row group.  Files are taken in order of modification time, so a
+file added later never shifts the offsets of files already read.
 
 Options: ``path`` (a Parquet file or a folder of them) and optionally
 ``topics`` (comma-separated names to keep).
@@ -47,9 +47,11 @@ def _files(path: str) -> list[str]:
     filesystem, root = _fs(path)
     info = filesystem.get_file_info(root)
     if info.type == fs.FileType.Directory:
-        found = filesystem.get_file_info(fs.FileSelector(root))
-        return sorted(f.path for f in found if f.path.endswith(".parquet")
-                      and not f.base_name.startswith(("_", ".")))
+        found = [f for f in filesystem.get_file_info(fs.FileSelector(root))
+                 if f.path.endswith(".parquet") and not f.base_name.startswith(("_", "."))]
+        # Arrival order: files that appear later come later, so offsets
+        # already handed out never move.
+        return [f.path for f in sorted(found, key=lambda f: (f.mtime_ns or 0, f.path))]
     return [root]
 
 
