@@ -11,7 +11,14 @@ from eventide.operators.ordered import Running, last_n, running
 from eventide.operators.partitioning import rebalance, repartition_by_key, with_partition_id
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import sessions, window_aggregate
-from eventide.sources.tables import read_table
+from eventide.functions.time import duration_us, epoch_us
+from eventide.session import new_work_dir
+from eventide.sinks.batch_folder import BatchFolder
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.jobs import append_once, read_or_empty
+from eventide.streaming.stateful import (
+    LastValues, RecentValues, RunningCount, keyed_fold, use_rocksdb_state,
+)
 
 
 # ---------------------------------------------------------------- hot items
@@ -247,3 +254,50 @@ FROM c GROUP BY uid, sid
 ITEM_USER_SESSIONS_SQL = _SESSIONS.format(
     t="ts", views=", count(*) FILTER (WHERE event = 'view') AS views")
 ITEM_USER_PROCTIME_SESSIONS_SQL = _SESSIONS.format(t="ingest_ts", views="")
+
+
+# ------------------------------------------------------- stream forms of state
+
+def _keyed_stream_job(spark: SparkSession, stream: DataFrame, key: str, processor,
+                      schema: str, job: str, work_dir: str | None) -> DataFrame:
+    use_rocksdb_state(spark)
+    work = work_dir or new_work_dir(spark, job)
+    sink = BatchFolder(spark, f"{work}/out")
+    append_once(keyed_fold(stream, key, processor, schema), sink, f"{work}/checkpoint")
+    return read_or_empty(spark, sink.read(), schema).select(
+        *[c.split()[0] for c in schema.split(", ")])
+
+
+def item_user_running_count_stream(spark: SparkSession, folder: str,
+                                   work_dir: str | None = None) -> DataFrame:
+    """Stream form: one stored counter per user, updated and emitted on every action."""
+    acts = stream_table(spark, folder, "item_actions").where(F.col("uid").isNotNull())
+    return _keyed_stream_job(spark, acts.select("seq", "uid"), "uid",
+                             RunningCount("uid", name="actions"),
+                             "seq long, uid string, actions long", "item_user_running_count",
+                             work_dir)
+
+
+def item_user_last_actions_stream(spark: SparkSession, folder: str,
+                                  work_dir: str | None = None) -> DataFrame:
+    """Stream form: on each action, the user's last ten actions kept as bounded state."""
+    acts = stream_table(spark, folder, "item_actions").where(
+        F.col("uid").isNotNull() & F.col("event").isNotNull())
+    return _keyed_stream_job(spark, acts.select("seq", "uid", "event"), "uid",
+                             LastValues("uid", "event", 10, name="actions"),
+                             "seq long, uid string, actions array<string>",
+                             "item_user_last_actions", work_dir)
+
+
+def item_user_recent_actions_stream(spark: SparkSession, folder: str,
+                                    work_dir: str | None = None) -> DataFrame:
+    """Stream form: on each action, the user's actions of the last 30 s of arrival
+    time; the state holds only elements that have not expired."""
+    acts = stream_table(spark, folder, "item_actions").where(
+        F.col("uid").isNotNull() & F.col("event").isNotNull())
+    acts = acts.select("seq", "uid", "event", epoch_us("ingest_ts").alias("clock"))
+    return _keyed_stream_job(spark, acts, "uid",
+                             RecentValues("uid", "event", "clock", duration_us("30 s"),
+                                          name="actions"),
+                             "seq long, uid string, actions array<string>",
+                             "item_user_recent_actions", work_dir)

@@ -14,8 +14,11 @@ from eventide.operators.state import ttl_running_sum, ttl_two_level_totals
 from eventide.operators.windows import window_aggregate, with_window
 from eventide.session import materialize, new_work_dir
 from eventide.sinks.keyed_table import KeyedTable
+from eventide.functions.time import duration_us, epoch_us
+from eventide.sinks.batch_folder import BatchFolder
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming.jobs import aggregate_upsert, cube_upsert, read_or_empty
+from eventide.streaming.stateful import ExpiringSum, keyed_fold, use_rocksdb_state
+from eventide.streaming.jobs import aggregate_upsert, append_once, cube_upsert, read_or_empty
 
 
 # ------------------------------------------------------- cube, grouping sets
@@ -241,3 +244,22 @@ def sales_brand_totals(spark: SparkSession, folder: str, work_dir: str | None =
                                          F.sum("money").alias("money")], table,
                      f"{work}/checkpoint")
     return read_or_empty(spark, table.read(), "brand string, sales long, money double")
+
+
+def sales_ttl_running_sum_stream(spark: SparkSession, folder: str,
+                                 work_dir: str | None = None) -> DataFrame:
+    """Stream form of the expiring running sum per product (state: total and the
+    clock of the last sale)."""
+    use_rocksdb_state(spark)
+    work = work_dir or new_work_dir(spark, "sales_ttl_running_sum")
+    sales_rows = (stream_table(spark, folder, "product_sales")
+                  .where(F.col("money").isNotNull())
+                  .select("seq", "pid", "money", epoch_us("ingest_ts").alias("clock")))
+    schema = "seq long, pid string, money double, running_money double"
+    folded = keyed_fold(sales_rows, "pid",
+                        ExpiringSum("pid", "money", "clock", duration_us("30 s"),
+                                    name="running_money"), schema)
+    sink = BatchFolder(spark, f"{work}/out")
+    append_once(folded, sink, f"{work}/checkpoint")
+    return read_or_empty(spark, sink.read(), schema).select("seq", "pid", "money",
+                                                            "running_money")

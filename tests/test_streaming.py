@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from eventide.plans import ads, custom, games, sales, topics
+from eventide.plans import ads, custom, games, items, sales, topics
 from eventide.sinks.keyed_table import KeyedTable
 from eventide.sources.tables import read_table
 
@@ -104,3 +104,36 @@ def test_custom_source_stream_reads_each_row_group_once(spark, sf0001):
     got = custom.custom_source_stream(spark, folder, work_dir=work)
     want = read_table(spark, folder, "topic_records")
     assert_same(got.select(*want.columns).collect(), want.collect())
+
+
+def _stream_equals_batch(spark, sf0001, table, stream_job, batch_job):
+    """Two file drops in rising seq, a restart in between; the stream's rows equal the
+    batch job's rows over both drops."""
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    target, first, second = _drops(spark, sf0001, table, folder)
+    first.coalesce(1).write.parquet(target)
+    stream_job(spark, folder, work_dir=work)
+    second.coalesce(1).write.mode("append").parquet(target)
+    got = stream_job(spark, folder, work_dir=work).collect()
+    assert_same(got, batch_job(spark, folder).collect())
+
+
+def test_running_count_stream_equals_batch(spark, sf0001):
+    _stream_equals_batch(spark, sf0001, "item_actions", items.item_user_running_count_stream,
+                         items.item_user_running_count)
+
+
+def test_last_actions_stream_equals_batch(spark, sf0001):
+    _stream_equals_batch(spark, sf0001, "item_actions", items.item_user_last_actions_stream,
+                         items.item_user_last_actions)
+
+
+def test_recent_actions_stream_equals_batch(spark, sf0001):
+    _stream_equals_batch(spark, sf0001, "item_actions", items.item_user_recent_actions_stream,
+                         items.item_user_recent_actions)
+
+
+def test_expiring_sum_stream_equals_batch(spark, sf0001):
+    _stream_equals_batch(spark, sf0001, "product_sales", sales.sales_ttl_running_sum_stream,
+                         sales.sales_ttl_running_sum)
