@@ -2,38 +2,45 @@
 
 Spark's built-in file sink only appends.  Jobs whose result is "one row per
 key, latest value wins" (totals, rankings, dimension tables, key-value
-hashes) write through this table instead:
+hashes) write through this table instead.
 
-* every micro-batch produces a new version of the table under
-  ``<path>/data/v=<batch_id>``: the previous version minus the batch's keys,
-  plus the batch's rows (rows flagged for deletion are dropped);
-* the version becomes visible only after a one-row commit record for its
-  batch id is appended to ``<path>/_commits``;
+Layout and protocol:
+
+* rows live in ``buckets`` buckets by a hash of the key; a micro-batch
+  rewrites only the buckets its keys fall in, as
+  ``<path>/data/v=<batch_id>/kt_bucket=<b>/``: the bucket's previous rows minus
+  the batch's keys, plus the batch's rows (rows flagged ``_delete`` drop out);
+* the new bucket versions become visible only after the batch's commit
+  records ``(batch_id, bucket)`` are appended to ``<path>/_commits``; a
+  bucket's current version is its highest committed batch id;
 * a batch id that is already committed is skipped, so a batch replayed after
   a failure (same id, same rows) changes nothing.
 
-Readers read the version named by the highest committed batch id.  The table
-is rewritten per batch, which suits result tables whose size is bounded by
-the number of keys; the rows of one batch are written in parallel by the
-executors.  Old versions are kept; pruning them is a maintenance task.
+The work per batch is proportional to the touched buckets, not the table,
+and the rows are read and written by the executors.  Old versions are kept;
+pruning them is a maintenance task.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 DELETE_FLAG = "_delete"
+BUCKET = "kt_bucket"
 
 
 class KeyedTable:
     """Upsert target keyed by ``keys`` (NULL key values compare equal)."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 8):
         self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
+        self.buckets = buckets
 
     @property
     def _commits(self) -> str:
@@ -42,20 +49,51 @@ class KeyedTable:
     def _version_path(self, batch_id: int) -> str:
         return f"{self.path}/data/v={batch_id}"
 
-    def committed(self) -> list[int]:
-        """Batch ids whose versions are visible, ascending."""
+    def _log(self) -> list:
         try:
-            rows = self.spark.read.parquet(self._commits).select("batch_id").collect()
+            return self.spark.read.parquet(self._commits).collect()
         except AnalysisException:
             return []
-        return sorted(int(r["batch_id"]) for r in rows)
+
+    def committed(self) -> list[int]:
+        """Batch ids whose rows are visible, ascending."""
+        return sorted({int(r["batch_id"]) for r in self._log()})
+
+    def _state(self, log: list | None = None) -> tuple[dict[int, int], StructType | None]:
+        """Current version of each bucket, and the table's schema."""
+        versions: dict[int, int] = {}
+        schema = None
+        for r in self._log() if log is None else log:
+            bucket, batch = int(r["bucket"]), int(r["batch_id"])
+            if bucket >= 0 and batch >= versions.get(bucket, batch):
+                versions[bucket] = batch
+            if r["schema"]:
+                schema = StructType.fromJson(json.loads(r["schema"]))
+        return versions, schema
+
+    def _read_buckets(self, versions: dict[int, int], schema: StructType,
+                      wanted: set[int] | None = None) -> DataFrame:
+        with_bucket = StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())])
+        by_version: dict[int, list[int]] = {}
+        for bucket, version in versions.items():
+            if wanted is None or bucket in wanted:
+                by_version.setdefault(version, []).append(bucket)
+        out = self.spark.createDataFrame([], with_bucket)
+        for version, buckets in sorted(by_version.items()):
+            part = (self.spark.read.schema(with_bucket).parquet(self._version_path(version))
+                    .where(F.col(BUCKET).isin(buckets)))
+            out = out.unionByName(part)
+        return out
 
     def read(self) -> DataFrame | None:
         """The current table, or ``None`` before the first commit."""
-        ids = self.committed()
-        if not ids:
+        versions, schema = self._state()
+        if schema is None:
             return None
-        return self.spark.read.parquet(self._version_path(ids[-1]))
+        return self._read_buckets(versions, schema).drop(BUCKET)
+
+    def _bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> bool:
         """Apply one batch: its rows replace the rows of equal keys.
@@ -64,22 +102,29 @@ class KeyedTable:
         ``_delete`` marks keys to remove.  Returns False when ``batch_id`` was
         already committed (a replay) and nothing was written.
         """
-        ids = self.committed()
-        if batch_id in ids:
+        log = self._log()
+        if any(int(r["batch_id"]) == batch_id for r in log):
             return False
-        current = self.spark.read.parquet(self._version_path(ids[-1])) if ids else None
-        if DELETE_FLAG in rows.columns:
-            keep = rows.where(~F.coalesce(F.col(DELETE_FLAG), F.lit(False))).drop(DELETE_FLAG)
-        else:
-            keep = rows
-        if current is not None:
-            incoming = rows.select(*[F.col(k).alias(f"_in_{k}") for k in self.keys])
+        versions, schema = self._state(log)
+        incoming = rows.withColumn(BUCKET, self._bucket_of())
+        if DELETE_FLAG not in incoming.columns:
+            incoming = incoming.withColumn(DELETE_FLAG, F.lit(False))
+        data_cols = [c for c in rows.columns if c != DELETE_FLAG]
+        if schema is None:
+            schema = rows.select(*data_cols).schema
+        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
+        keep = incoming.where(~F.coalesce(F.col(DELETE_FLAG), F.lit(False))).select(
+            *[F.col(f.name).cast(f.dataType) for f in schema.fields], BUCKET)
+        if any(b in versions for b in touched):
+            current = self._read_buckets(versions, schema, set(touched))
+            keys_in = incoming.select(*[F.col(k).alias(f"_in_{k}") for k in self.keys])
             cond = [F.col(k).eqNullSafe(F.col(f"_in_{k}")) for k in self.keys]
-            survivors = current.join(incoming, cond, "left_anti")
-            keep = survivors.unionByName(keep.select(*current.columns))
-        keep.write.mode("overwrite").parquet(self._version_path(batch_id))
-        self.spark.createDataFrame([(int(batch_id),)], "batch_id long").coalesce(1) \
-            .write.mode("append").parquet(self._commits)
+            keep = current.join(keys_in, cond, "left_anti").unionByName(keep)
+        keep.write.mode("overwrite").partitionBy(BUCKET).parquet(self._version_path(batch_id))
+        records = [(int(batch_id), int(b), schema.json()) for b in touched] or [
+            (int(batch_id), -1, schema.json())]
+        (self.spark.createDataFrame(records, "batch_id long, bucket int, schema string")
+         .coalesce(1).write.mode("append").parquet(self._commits))
         return True
 
     def initialise(self, rows: DataFrame) -> None:
