@@ -82,29 +82,42 @@ def salted_sum_upsert(stream: DataFrame, keys: Sequence[str], value: str, bucket
     run_available(foreach_batch(salted, "update", handle), checkpoint)
 
 
-def top_n_upsert(stream: DataFrame, group: str, item: str, value: str, n: int,
-                 totals: KeyedTable, ranking: KeyedTable, checkpoint: str) -> None:
-    """Totals per (group, item) and a ranking table keyed by (group, rank).
+def ranked_upsert(agg: DataFrame, groups: Sequence[str], items: Sequence[str],
+                  order: Sequence[Column], n: int, rank_col: str, totals: KeyedTable,
+                  ranking: KeyedTable, checkpoint: str) -> None:
+    """Keep an update-mode aggregate in ``totals`` and its Top-N per group in
+    ``ranking`` (keyed by the groups and ``rank_col``).
 
     Each micro-batch upserts the changed totals, re-ranks only the groups it
-    touched (value descending, NULL last, then item), and overwrites their
-    ranks; ranks a group no longer fills are deleted, so no stale rank stays.
+    touched, and overwrites their ranks; ranks a group no longer fills are
+    deleted, so no stale rank stays.
     """
-    agg = stream.groupBy(group, item).agg(F.sum(value).alias(value))
+    groups, items = list(groups), list(items)
+    value_cols = [c for c in agg.columns if c not in groups + items]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         totals.upsert(batch, batch_id)
-        touched = batch.select(group).distinct()
-        current = totals.read().join(touched, group, "left_semi")
-        ranked = top_n(current, [group], [F.col(value).desc_nulls_last(), F.col(item).asc()], n)
-        slots = touched.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(n))))
-        rows = slots.join(ranked, [group, "rank"], "left").withColumn(
-            DELETE_FLAG, F.col(item).isNull())
-        ranking.upsert(rows.select(group, "rank", item, value, DELETE_FLAG), batch_id)
+        touched = batch.select(*groups).distinct()
+        current = totals.read().join(touched, groups, "left_semi")
+        ranked = top_n(current, groups, order, n, rank_col)
+        slots = touched.withColumn(rank_col, F.explode(F.sequence(F.lit(1), F.lit(n))))
+        rows = slots.join(ranked, groups + [rank_col], "left").withColumn(
+            DELETE_FLAG, F.col(items[0]).isNull())
+        ranking.upsert(rows.select(*groups, rank_col, *items, *value_cols, DELETE_FLAG),
+                       batch_id)
 
     run_available(foreach_batch(agg, "update", handle), checkpoint)
 
 
+def top_n_upsert(stream: DataFrame, group: str, item: str, value: str, n: int,
+                 totals: KeyedTable, ranking: KeyedTable, checkpoint: str) -> None:
+    """Totals per (group, item) and a ranking table keyed by (group, rank):
+    value descending, NULL last, then item."""
+    agg = stream.groupBy(group, item).agg(F.sum(value).alias(value))
+    ranked_upsert(agg, [group], [item], [F.col(value).desc_nulls_last(), F.col(item).asc()], n,
+                  "rank", totals, ranking, checkpoint)
+
+
 def cube_upsert(stream: DataFrame, dims: Sequence[str], aggs: Sequence[Column],
                 table: KeyedTable, checkpoint: str) -> None:
     """Labelled cube over the stream, kept in a table keyed by the dimensions and

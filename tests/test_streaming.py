@@ -137,3 +137,8 @@ def test_recent_actions_stream_equals_batch(spark, sf0001):
 def test_expiring_sum_stream_equals_batch(spark, sf0001):
     _stream_equals_batch(spark, sf0001, "product_sales", sales.sales_ttl_running_sum_stream,
                          sales.sales_ttl_running_sum)
+
+
+def test_hot_items_stream_equals_batch(spark, sf0001):
+    _stream_equals_batch(spark, sf0001, "item_actions", items.hot_items_top_n_stream,
+                         items.hot_items_top_n)
