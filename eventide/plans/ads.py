@@ -25,7 +25,7 @@ def keyed_ads(events: DataFrame) -> DataFrame:
 
 
 def _count_sql(time_col: str, size_s: int, slide_s: int) -> str:
-    """Reference SQL: rows per (aid, eid, window) for epoch-aligned windows."""
+    """Expected-result SQL: rows per (aid, eid, window) for epoch-aligned windows."""
     size, slide = size_s * 1_000_000, slide_s * 1_000_000
     per = size_s // slide_s
     return f"""

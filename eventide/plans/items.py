@@ -195,7 +195,7 @@ def actions_rebalance(spark: SparkSession, folder: str, partitions: int = 8,
         "seq", "uid", "pid", "part")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ expected-result SQL
 
 _WATERMARKED = """
 WITH a AS (SELECT seq, pid, ts, epoch_us(ts) AS us FROM item_actions WHERE pid IS NOT NULL),

@@ -31,28 +31,38 @@ class JsonLinesWriter(RowWriter):
     The file name is fixed by (epoch, partition), and the file is written to a
     temporary name and renamed on a clean close, so a replayed partition
     replaces its earlier attempt and a failed one leaves no visible file.
-    ``folder`` must be on a file system every executor can reach.
+    ``folder`` is a URI on storage every executor reaches (HDFS, S3, or a
+    shared local mount), opened through pyarrow's file systems.
     """
 
     def __init__(self, folder: str):
-        self.folder = folder.removeprefix("file:")
+        self.folder = folder.rstrip("/")
         self._out = None
 
+    def _filesystem(self):
+        from pyarrow import fs
+
+        uri = self.folder if "://" in self.folder else (
+            "file://" + os.path.abspath(self.folder.removeprefix("file:")))
+        return fs.FileSystem.from_uri(uri)
+
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        self._final = os.path.join(self.folder, f"epoch={epoch_id}-part={partition_id}.jsonl")
+        self._fs, root = self._filesystem()
+        self._fs.create_dir(root, recursive=True)
+        self._final = f"{root}/epoch={epoch_id}-part={partition_id}.jsonl"
         self._tmp = self._final + ".inprogress"
-        self._out = open(self._tmp, "w", encoding="utf-8")
+        self._out = self._fs.open_output_stream(self._tmp)
         return True
 
     def process(self, row) -> None:
-        self._out.write(json.dumps(row.asDict(), default=str, ensure_ascii=False) + "\n")
+        line = json.dumps(row.asDict(), default=str, ensure_ascii=False) + "\n"
+        self._out.write(line.encode("utf-8"))
 
     def close(self, error) -> None:
         if self._out is None:
             return
         self._out.close()
         if error is None:
-            os.replace(self._tmp, self._final)
+            self._fs.move(self._tmp, self._final)
         else:
-            os.remove(self._tmp)
+            self._fs.delete_file(self._tmp)
