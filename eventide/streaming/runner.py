@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Seconds a catch-up run may take before it is stopped and reported.
 DEFAULT_TIMEOUT_S = 900
 
+# State of every stream (aggregates, deduplication, keyed processors) lives in
+# RocksDB on the executors' disks instead of the JVM heap, so it can outgrow
+# memory.  The provider is recorded in each checkpoint, so a restarted query
+# keeps the one it started with.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run_available(writer: DataStreamWriter, checkpoint: str,
                   timeout_s: float = DEFAULT_TIMEOUT_S) -> StreamingQuery:
@@ -19,6 +25,8 @@ def run_available(writer: DataStreamWriter, checkpoint: str,
     micro-batch, so stopping, adding input and running again equals one
     uninterrupted run.  Raises if the query fails or does not finish in time.
     """
+    spark = SparkSession.active()
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         finished = query.awaitTermination(timeout_s)
