@@ -112,15 +112,21 @@ class KeyedTable:
         data_cols = [c for c in rows.columns if c != DELETE_FLAG]
         if schema is None:
             schema = rows.select(*data_cols).schema
-        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-        keep = incoming.where(~F.coalesce(F.col(DELETE_FLAG), F.lit(False))).select(
-            *[F.col(f.name).cast(f.dataType) for f in schema.fields], BUCKET)
-        if any(b in versions for b in touched):
-            current = self._read_buckets(versions, schema, set(touched))
-            keys_in = incoming.select(*[F.col(k).alias(f"_in_{k}") for k in self.keys])
-            cond = [F.col(k).eqNullSafe(F.col(f"_in_{k}")) for k in self.keys]
-            keep = current.join(keys_in, cond, "left_anti").unionByName(keep)
-        keep.write.mode("overwrite").partitionBy(BUCKET).parquet(self._version_path(batch_id))
+        # The batch is used twice (its buckets, then the rewrite); compute it once.
+        incoming = incoming.persist()
+        try:
+            touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
+            keep = incoming.where(~F.coalesce(F.col(DELETE_FLAG), F.lit(False))).select(
+                *[F.col(f.name).cast(f.dataType) for f in schema.fields], BUCKET)
+            if any(b in versions for b in touched):
+                current = self._read_buckets(versions, schema, set(touched))
+                keys_in = incoming.select(*[F.col(k).alias(f"_in_{k}") for k in self.keys])
+                cond = [F.col(k).eqNullSafe(F.col(f"_in_{k}")) for k in self.keys]
+                keep = current.join(keys_in, cond, "left_anti").unionByName(keep)
+            keep.write.mode("overwrite").partitionBy(BUCKET).parquet(
+                self._version_path(batch_id))
+        finally:
+            incoming.unpersist()
         records = [(int(batch_id), int(b), schema.json()) for b in touched] or [
             (int(batch_id), -1, schema.json())]
         (self.spark.createDataFrame(records, "batch_id long, bucket int, schema string")
