@@ -6,10 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import epoch_us
+from eventide.functions.time import duration_us, epoch_us
 from eventide.operators.grouping import pv_uv, pv_uv_approx
 from eventide.operators.ordered import Running, chunk_span, first_occurrence, running
-from eventide.operators.state import ttl_islands
 from eventide.operators.windows import cumulate_aggregate, window_aggregate
 from eventide.session import materialize, new_work_dir
 from eventide.sinks.batch_folder import BatchFolder
@@ -197,15 +196,28 @@ def hourly_counts(events: DataFrame, ttl: str = "2 h") -> DataFrame:
 
     ``hour`` is the event time as 'yyyy-MM-dd HH'.  A key's count restarts when
     a row arrives ``ttl`` or more (arrival time) after the key's previous row.
-    Returns one entry per key: hash ``aid-eid``, field ``hour``, value ``count``.
+    One ordered pass gives each row its key's previous arrival time and its
+    running count; the entry is then the key's row count minus the running
+    count at its last restart, plus one.  Returns one entry per key: hash
+    ``aid-eid``, field ``hour``, value ``count``.
     """
+    keys = ["aid", "eid", "hour"]
     kept = keyed_ads(events).select(
-        "seq", "aid", "eid", "ingest_ts", F.date_format("ts", "yyyy-MM-dd HH").alias("hour"))
-    runs = ttl_islands(kept, ["aid", "eid", "hour"], "seq", "ingest_ts", ttl, "_run")
-    per_run = runs.groupBy("aid", "eid", "hour", "_run").agg(F.count(F.lit(1)).alias("_n"))
-    last = per_run.groupBy("aid", "eid", "hour").agg(F.max(F.struct("_run", "_n")).alias("_l"))
-    return last.select("aid", "eid", F.concat_ws("-", "aid", "eid").alias("hash_key"),
-                       F.col("hour").alias("field"), F.col("_l._n").alias("value"))
+        "seq", "aid", "eid", epoch_us("ingest_ts").alias("_clk"),
+        F.date_format("ts", "yyyy-MM-dd HH").alias("hour"))
+    scanned = running(kept, keys, ["seq"], [
+        Running("_prev", "max", F.struct(F.col("seq").alias("s"), F.col("_clk").alias("c")),
+                inclusive=False),
+        Running("_n", "count", F.lit(1))])
+    restart = (F.col("_prev").isNull()
+               | (F.col("_clk") - F.col("_prev.c") >= duration_us(ttl)))
+    per_key = scanned.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.max(F.when(restart, F.struct(F.col("seq").alias("s"), F.col("_n").alias("n"))))
+        .alias("_last"))
+    return per_key.select("aid", "eid", F.concat_ws("-", "aid", "eid").alias("hash_key"),
+                          F.col("hour").alias("field"),
+                          (F.col("_rows") - F.col("_last.n") + 1).alias("value"))
 
 
 AD_HOURLY_COUNTS_SQL = """
