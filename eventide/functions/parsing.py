@@ -32,11 +32,6 @@ def strict_long(col: str | Column, pattern: str = INT_LITERAL) -> Column:
     return F.when(c.rlike(pattern), c.try_cast("long"))
 
 
-def lenient(col: str | Column, dtype: str) -> Column:
-    """``col`` cast to ``dtype``, NULL where it does not parse (the table policy)."""
-    return as_col(col).try_cast(dtype)
-
-
 def split_fields(col: str | Column, sep: str = ",") -> Column:
     """Fields of a delimited line, without quoting rules; empty fields are kept."""
     return F.split(as_col(col), sep, -1)
