@@ -9,8 +9,8 @@ ordering column:
 1. every row gets ``chunk = floor(order / span)``;
 2. the rows are shuffled once, to ``(key, chunk)``, and a window over that
    partitioning gives the running value inside the chunk;
-3. the same partitioned rows are aggregated to one row per chunk, and a
-   window over that small table gives, per chunk, the aggregate of all
+3. a grouped aggregate (partial on the map side) gives one row per chunk,
+   and a window over that small table gives, per chunk, the aggregate of all
    earlier chunks of the key (the *carry*);
 4. the carry joins back on ``(key, chunk)``; the rows are already partitioned
    that way, so only the small carry table moves.
@@ -140,9 +140,11 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             within.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
         ).alias(f"_l_{s.name}") for s in specs])
 
-    # Chunk totals are aggregated from the same partitioned rows (no second
-    # shuffle of the data), and the carry of earlier chunks is a window over
-    # that small table.
+    # Chunk totals: Catalyst computes them from a second read of the input,
+    # aggregated on the map side before a small shuffle (one row per key and
+    # chunk).  Chained passes therefore cut lineage first (``materialize``),
+    # so that second read is a plain file scan.  The carry of earlier chunks
+    # is a window over the small totals table.
     partial = local.groupBy(*ik, CHUNK).agg(
         *[_PARTIAL[s.fn](f"_v_{s.name}").alias(f"_t_{s.name}") for s in specs])
     earlier = (Window.partitionBy(*ik) if ik else Window).orderBy(CHUNK).rowsBetween(
