@@ -240,3 +240,17 @@ def test_no_cartesian_products(spark, sf001):
 
 def test_data_folder_from_environment():
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
+    jobs = (items.hot_items_top_n, ads.ad_cumulate_pv, ads.ad_hourly_counts_kv,
+            items.item_user_sessions, orders.order_category_lookup_cached)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [sorted(map(tuple, job(spark, sf0001).collect()), key=str) for job in jobs]
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other = [sorted(map(tuple, job(spark, sf0001).collect()), key=str) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
