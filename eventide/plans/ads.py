@@ -15,7 +15,7 @@ from eventide.sinks.batch_folder import BatchFolder
 from eventide.sinks.keyed_table import KeyedTable
 from eventide.sinks.kv_hash import HashStore
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming.jobs import append_once, pv_uv_upsert, read_or_empty
+from eventide.streaming.jobs import aggregate_upsert, append_once, pv_uv_upsert, read_or_empty
 
 
 def keyed_ads(events: DataFrame) -> DataFrame:
@@ -275,3 +275,18 @@ def ad_hourly_counts_kv(spark: SparkSession, folder: str, work_dir: str | None =
     store = HashStore(spark, f"{work}/hashes", extra_keys=["aid", "eid"])
     store.hset(hourly_counts(read_table(spark, folder, "ad_events")), 0)
     return store.read().select("aid", "eid", "hash_key", "field", "value")
+
+
+def ad_uv_approx_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
+                        rsd: float = 0.01) -> DataFrame:
+    """Stream form of the approximate uv: per (aid, eid) the state is a count and a
+    fixed-size HyperLogLog++ sketch, however many users the key has; results are
+    upserted into a table keyed by (aid, eid)."""
+    work = work_dir or new_work_dir(spark, "ad_uv_approx")
+    table = KeyedTable(spark, f"{work}/table", ["aid", "eid"])
+    events = keyed_ads(stream_table(spark, folder, "ad_events"))
+    aggregate_upsert(events, ["aid", "eid"],
+                     [F.count(F.lit(1)).alias("pv"),
+                      F.approx_count_distinct("uid", rsd).alias("uv_approx")],
+                     table, f"{work}/checkpoint")
+    return read_or_empty(spark, table.read(), "aid string, eid string, pv long, uv_approx long")

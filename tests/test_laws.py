@@ -190,10 +190,13 @@ def test_payments_custom_placement(spark, sf001):
 
 
 def test_uv_approx_error_bounds(spark, sf001):
-    approx = {(r["aid"], r["eid"]): r["uv_approx"] for r in ads.ad_uv_approx(spark, sf001).collect()}
     exact = {(r["aid"], r["eid"]): r["uv"] for r in ads.ad_pv_uv_table(spark, sf001).collect()}
-    assert approx.keys() == exact.keys()
-    assert all(abs(approx[k] - exact[k]) <= 0.2 * exact[k] + 2 for k in exact)
+    for job in (ads.ad_uv_approx, ads.ad_uv_approx_stream):
+        approx = {(r["aid"], r["eid"]): r["uv_approx"] for r in job(spark, sf001).collect()}
+        assert approx.keys() == exact.keys()
+        assert all(abs(approx[k] - exact[k]) <= 0.2 * exact[k] + 2 for k in exact)
+        close = sum(abs(approx[k] - exact[k]) <= 0.1 * exact[k] + 2 for k in exact)
+        assert close >= 0.99 * len(exact)
 
 
 def test_city_ttl_totals_match_row_model(spark, odd):
