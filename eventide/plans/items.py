@@ -16,7 +16,7 @@ from eventide.session import new_work_dir
 from eventide.sinks.batch_folder import BatchFolder
 from eventide.sources.tables import read_table, stream_table
 from eventide.sinks.keyed_table import KeyedTable
-from eventide.streaming.jobs import append_once, ranked_upsert, read_or_empty
+from eventide.streaming.jobs import append_once, late_split_stream, ranked_upsert, read_or_empty
 from eventide.streaming.stateful import (
     LastValues, RecentValues, RunningCount, keyed_fold, use_rocksdb_state,
 )
@@ -325,3 +325,26 @@ def hot_items_top_n_stream(spark: SparkSession, folder: str, work_dir: str | Non
                         "window_start timestamp_ntz, cid string, event string, ord int, "
                         "pid string, window_end timestamp_ntz, counts long")
     return out.select("window_start", "window_end", "cid", "event", "ord", "pid", "counts")
+
+
+def late_actions_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
+                        size: str = "5 s", delay: str = "0 s") -> tuple[DataFrame, DataFrame]:
+    """Stream form of the late-row split: (on-time counts per pid and window, late rows).
+
+    Each micro-batch judges its rows against the stored high-water mark and the
+    rows before them, exactly as the batch rule does, so any split of the input
+    into micro-batches gives the batch result.
+    """
+    work = work_dir or new_work_dir(spark, "late_actions")
+    counts = KeyedTable(spark, f"{work}/counts", ["pid", "window_start"])
+    late_rows = BatchFolder(spark, f"{work}/late")
+    marks = KeyedTable(spark, f"{work}/watermark", ["k"])
+    acts = stream_table(spark, folder, "item_actions").where(F.col("pid").isNotNull())
+    late_split_stream(acts.select("seq", "ts", "pid"), "pid", "ts", "seq", duration_us(size),
+                      duration_us(delay), counts, late_rows, marks, f"{work}/checkpoint")
+    on_time = read_or_empty(spark, counts.read(), "pid string, window_start timestamp_ntz, "
+                            "window_end timestamp_ntz, actions long")
+    late = read_or_empty(spark, late_rows.read(), "seq long, pid string, ts timestamp_ntz, "
+                         "window_start timestamp_ntz, watermark timestamp_ntz")
+    return (on_time.select("pid", "window_start", "window_end", "actions"),
+            late.select("seq", "pid", "ts", "window_start", "watermark"))

@@ -92,6 +92,15 @@ class KeyedTable:
             return None
         return self._read_buckets(versions, schema).drop(BUCKET)
 
+    def lookup(self, keys: DataFrame) -> DataFrame | None:
+        """Current rows for the given keys, reading only the buckets they fall in."""
+        versions, schema = self._state()
+        if schema is None:
+            return None
+        wanted = {r[0] for r in keys.select(self._bucket_of()).distinct().collect()}
+        rows = self._read_buckets(versions, schema, wanted).drop(BUCKET)
+        return rows.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
+
     def _bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 

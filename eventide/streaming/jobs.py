@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.time import epoch_us, from_epoch_us
 from eventide.operators.grouping import labelled_cube
+from eventide.operators.ordered import Running, running
 from eventide.operators.ranking import top_n
 from eventide.sinks.batch_folder import BatchFolder
 from eventide.sinks.keyed_table import DELETE_FLAG, KeyedTable
@@ -176,6 +178,63 @@ def append_once(stream: DataFrame, folder: BatchFolder, checkpoint: str,
     run_available(foreach_batch(rows, "append", handle), checkpoint)
 
 
+def late_split_stream(stream: DataFrame, key: str, time_col: str, seq: str, size_us: int,
+                      delay_us: int, counts: KeyedTable, late: BatchFolder, marks: KeyedTable,
+                      checkpoint: str) -> None:
+    """Per-row late-data split in a stream, equal to the batch rule.
+
+    A row's watermark is the largest event time of all rows before it in
+    ``seq`` order, minus ``delay_us``: the high-water mark stored after the
+    previous micro-batch, combined with the chunked running maximum inside
+    the batch.  Rows whose tumbling window had closed go to ``late``; on-time
+    rows are counted per (key, window) and added into ``counts``.  The new
+    high-water mark is stored last, under the same batch id, so a replayed
+    batch sees the same mark and changes nothing twice.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        stored = marks.read()
+        hwm = stored.first()["hwm"] if stored is not None else None
+        rows = batch.withColumn("_t", epoch_us(time_col)).persist()
+        tagged = None
+        try:
+            scanned = running(rows, [], [seq], [Running("_in", "max", F.col("_t"),
+                                                        inclusive=False)])
+            seen = F.greatest(F.col("_in"), F.lit(hwm).cast("long"))
+            tagged = (scanned.withColumn("_wm", seen - delay_us)
+                      .withColumn("_ws", F.col("_t") - F.pmod(F.col("_t"), F.lit(size_us)))
+                      .withColumn("_late", F.coalesce(F.col("_ws") + size_us <= F.col("_wm"),
+                                                      F.lit(False)))
+                      .withColumn("window_start", from_epoch_us(F.col("_ws")))
+                      .withColumn("window_end", from_epoch_us(F.col("_ws") + size_us))
+                      .persist())
+            late.write(tagged.where(F.col("_late")).select(
+                seq, key, time_col, "window_start",
+                from_epoch_us(F.col("_wm")).alias("watermark")), batch_id)
+            added = (tagged.where(~F.col("_late"))
+                     .groupBy(key, "window_start", "window_end")
+                     .agg(F.count(F.lit(1)).alias("_inc")))
+            before = counts.lookup(added.select(key, "window_start"))
+            if before is not None:
+                added = (added.join(before.select(key, "window_start", "actions"),
+                                    [key, "window_start"], "left"))
+            else:
+                added = added.withColumn("actions", F.lit(None).cast("long"))
+            counts.upsert(added.select(key, "window_start", "window_end",
+                                       (F.coalesce(F.col("actions"), F.lit(0)) + F.col("_inc"))
+                                       .alias("actions")), batch_id)
+            top = rows.agg(F.max("_t")).first()[0]
+            new_mark = max(v for v in (hwm, top) if v is not None) if top is not None else hwm
+            marks.upsert(rows.sparkSession.createDataFrame([(0, new_mark)],
+                                                           "k int, hwm long"), batch_id)
+        finally:
+            if tagged is not None:
+                tagged.unpersist()
+            rows.unpersist()
+
+    run_available(foreach_batch(stream, "append", handle), checkpoint)
+
+
 def hash_counts(stream: DataFrame, field: str, hash_key: str, store: HashStore,
                 checkpoint: str) -> None:
     """Running count per ``field`` value, written as entries of one hash."""

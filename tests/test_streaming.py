@@ -142,3 +142,18 @@ def test_expiring_sum_stream_equals_batch(spark, sf0001):
 def test_hot_items_stream_equals_batch(spark, sf0001):
     _stream_equals_batch(spark, sf0001, "item_actions", items.hot_items_top_n_stream,
                          items.hot_items_top_n)
+
+
+def test_late_split_stream_equals_batch(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    target, first, second = _drops(spark, sf0001, "item_actions", folder)
+    first.coalesce(1).write.parquet(target)
+    items.late_actions_stream(spark, folder, work_dir=work)
+    second.coalesce(1).write.mode("append").parquet(target)
+    counts, late = items.late_actions_stream(spark, folder, work_dir=work)
+    want_counts, want_late = items.late_actions(read_table(spark, folder, "item_actions"))
+    assert_same(late.collect(), want_late.collect())
+    assert_same(counts.collect(), want_counts.collect())
+    again_counts, _ = items.late_actions_stream(spark, folder, work_dir=work)
+    assert_same(again_counts.collect(), counts.collect())
