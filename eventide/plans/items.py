@@ -16,7 +16,9 @@ from eventide.session import new_work_dir
 from eventide.sinks.batch_folder import BatchFolder
 from eventide.sources.tables import read_table, stream_table
 from eventide.sinks.keyed_table import KeyedTable
-from eventide.streaming.jobs import append_once, late_split_stream, ranked_upsert, read_or_empty
+from eventide.streaming.jobs import (
+    append_once, late_split_stream, ranked_upsert, read_or_empty, timers_stream,
+)
 from eventide.streaming.stateful import (
     LastValues, RecentValues, RunningCount, keyed_fold, use_rocksdb_state,
 )
@@ -348,3 +350,18 @@ def late_actions_stream(spark: SparkSession, folder: str, work_dir: str | None =
                          "window_start timestamp_ntz, watermark timestamp_ntz")
     return (on_time.select("pid", "window_start", "window_end", "actions"),
             late.select("seq", "pid", "ts", "window_start", "watermark"))
+
+
+def user_timers_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
+                       after: str = "10 s") -> DataFrame:
+    """Stream form of the per-user event-time timers: each timer is reported once,
+    in the micro-batch whose rows move the watermark to or past it."""
+    work = work_dir or new_work_dir(spark, "item_event_time_timers")
+    pending = KeyedTable(spark, f"{work}/pending", ["uid", "fire"])
+    fired = BatchFolder(spark, f"{work}/fired")
+    marks = KeyedTable(spark, f"{work}/watermark", ["k"])
+    acts = stream_table(spark, folder, "item_actions").where(F.col("uid").isNotNull())
+    timers_stream(acts.select("seq", "ts", "uid"), "uid", "ts", "seq", duration_us(after),
+                  pending, fired, marks, f"{work}/checkpoint")
+    out = read_or_empty(spark, fired.read(), "uid string, fire_time timestamp_ntz")
+    return out.select("uid", "fire_time")

@@ -235,6 +235,48 @@ def late_split_stream(stream: DataFrame, key: str, time_col: str, seq: str, size
     run_available(foreach_batch(stream, "append", handle), checkpoint)
 
 
+def timers_stream(stream: DataFrame, key: str, time_col: str, seq: str, after_us: int,
+                  pending: KeyedTable, fired: BatchFolder, marks: KeyedTable,
+                  checkpoint: str) -> None:
+    """Event-time timers in a stream, equal to the batch rule.
+
+    Every row after the first sets a timer for its key at (its watermark +
+    ``after_us``), its watermark being the largest earlier event time (stored
+    high-water mark and earlier rows of the batch).  Timers wait in
+    ``pending`` (keyed by key and time, so a timer set twice is one timer);
+    when a micro-batch raises the high-water mark to or past a timer, the
+    timer is written to ``fired`` once and removed from ``pending``.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        stored = marks.read()
+        hwm = stored.first()["hwm"] if stored is not None else None
+        rows = batch.withColumn("_t", epoch_us(time_col)).persist()
+        try:
+            top = rows.agg(F.max("_t")).first()[0]
+            new_mark = max(v for v in (hwm, top) if v is not None) if top is not None else hwm
+            scanned = running(rows, [], [seq], [Running("_in", "max", F.col("_t"),
+                                                        inclusive=False)])
+            seen = F.greatest(F.col("_in"), F.lit(hwm).cast("long"))
+            new = (scanned.where(seen.isNotNull())
+                   .select(key, (seen + after_us).alias("fire")).distinct())
+            waiting = pending.read()
+            due = F.col("fire") <= F.lit(new_mark).cast("long")
+            old = (waiting.select(key, "fire") if waiting is not None
+                   else new.where(F.lit(False)))
+            fired.write(new.unionByName(old.where(due)).distinct().where(due).select(
+                key, from_epoch_us(F.col("fire")).alias("fire_time")), batch_id)
+            changes = (new.where(~due).withColumn(DELETE_FLAG, F.lit(False))
+                       .unionByName(old.where(due).withColumn(DELETE_FLAG, F.lit(True))))
+            pending.upsert(changes.dropDuplicates([key, "fire"]), batch_id)
+            marks.upsert(rows.sparkSession.createDataFrame([(0, new_mark)], "k int, hwm long"),
+                         batch_id)
+        finally:
+            rows.unpersist()
+
+    run_available(foreach_batch(stream, "append", handle), checkpoint)
+
+
 def hash_counts(stream: DataFrame, field: str, hash_key: str, store: HashStore,
                 checkpoint: str) -> None:
     """Running count per ``field`` value, written as entries of one hash."""

@@ -157,3 +157,8 @@ def test_late_split_stream_equals_batch(spark, sf0001):
     assert_same(counts.collect(), want_counts.collect())
     again_counts, _ = items.late_actions_stream(spark, folder, work_dir=work)
     assert_same(again_counts.collect(), counts.collect())
+
+
+def test_timers_stream_equals_batch(spark, sf0001):
+    _stream_equals_batch(spark, sf0001, "item_actions", items.user_timers_stream,
+                         items.item_event_time_timers)
