@@ -151,3 +151,40 @@ def keyed_fold(stream: DataFrame, key: str, processor: StatefulProcessor,
     return stream.groupBy(key).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=output_schema, outputMode="Append",
         timeMode="None")
+
+
+class ChangelogJoin(StatefulProcessor):
+    """Facts joined to a dimension changed by a change stream, per dimension key.
+
+    Input rows are facts (``is_change`` false) and changes of one key; in
+    ``seq`` order, a change with op ``delete_op`` removes the key and any other
+    op sets its value (NULL included); each fact is emitted with the value the
+    key held just before it.  The state is the key's current value.
+    """
+
+    def __init__(self, fact_cols: list[str], key: str, value: str, name: str,
+                 seq: str = "seq", delete_op: str = "DELETE"):
+        self.fact_cols, self.key, self.value, self.name = fact_cols, key, value, name
+        self.seq, self.delete_op = seq, delete_op
+
+    def init(self, handle) -> None:
+        self.state = handle.getValueState("dim", "present boolean, value string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted_rows(rows, self.seq)
+        present, value = self.state.get() if self.state.exists() else (False, None)
+        names = []
+        for is_change, op, new_value in zip(pdf["is_change"].tolist(), pdf["op"].tolist(),
+                                            pdf[self.value].tolist()):
+            if is_change:
+                present, value = (False, None) if op == self.delete_op else (True, new_value)
+            else:
+                names.append(value if present and key[0] is not None else None)
+        self.state.update((bool(present), value))
+        if names:
+            out = pdf[~pdf["is_change"].astype(bool)][self.fact_cols].reset_index(drop=True)
+            out[self.name] = pd.Series(names, dtype=object)
+            yield out
+
+    def close(self) -> None:
+        return None

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from eventide.plans import ads, custom, games, items, sales, topics
+from eventide.plans import ads, custom, games, items, orders, sales, topics
 from eventide.sinks.keyed_table import KeyedTable
 from eventide.sources.tables import read_table
 
@@ -162,3 +162,21 @@ def test_late_split_stream_equals_batch(spark, sf0001):
 def test_timers_stream_equals_batch(spark, sf0001):
     _stream_equals_batch(spark, sf0001, "item_actions", items.user_timers_stream,
                          items.item_event_time_timers)
+
+
+def test_changelog_join_stream_equals_batch(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    # both tables are cut at the same seq, so each drop holds one span of arrival
+    facts = read_table(spark, sf0001, "order_facts")
+    mid = facts.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    tables = {t: read_table(spark, sf0001, t) for t in ("order_facts", "category_changes")}
+    for name, rows in tables.items():
+        rows.where(F.col("seq") <= mid).coalesce(1).write.parquet(
+            os.path.join(folder, f"{name}.parquet"))
+    orders.order_category_changelog_join_stream(spark, folder, work_dir=work)
+    for name, rows in tables.items():
+        rows.where(F.col("seq") > mid).coalesce(1).write.mode("append").parquet(
+            os.path.join(folder, f"{name}.parquet"))
+    got = orders.order_category_changelog_join_stream(spark, folder, work_dir=work).collect()
+    assert_same(got, orders.order_category_changelog_join(spark, folder).collect())
