@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import duration_us, epoch_us
 from eventide.operators.grouping import pv_uv, pv_uv_approx
 from eventide.operators.ordered import Running, chunk_span, first_occurrence, running
-from eventide.operators.windows import cumulate_aggregate, window_aggregate
+from eventide.operators.windows import cumulate_aggregate, window_aggregate, with_window
 from eventide.session import materialize, new_work_dir
 from eventide.sinks.batch_folder import BatchFolder
 from eventide.sinks.keyed_table import KeyedTable
@@ -290,3 +290,20 @@ def ad_uv_approx_stream(spark: SparkSession, folder: str, work_dir: str | None =
                       F.approx_count_distinct("uid", rsd).alias("uv_approx")],
                      table, f"{work}/checkpoint")
     return read_or_empty(spark, table.read(), "aid string, eid string, pv long, uv_approx long")
+
+
+def window_pv_stream(spark: SparkSession, folder: str, time_col: str = "ts",
+                     size: str = "30 s", slide: str | None = None,
+                     work_dir: str | None = None) -> DataFrame:
+    """Stream form of the windowed pv counts: an update-mode windowed aggregate kept
+    in a table keyed by (aid, eid, window_start).  Every row counts, late or not,
+    so no watermark drops rows; a restart resumes from the saved state."""
+    work = work_dir or new_work_dir(spark, "ad_window_pv")
+    table = KeyedTable(spark, f"{work}/table", ["aid", "eid", "window_start"])
+    events = keyed_ads(stream_table(spark, folder, "ad_events")).select("aid", "eid", time_col)
+    windowed = with_window(events, time_col, size, slide)
+    aggregate_upsert(windowed, ["aid", "eid", "window_start", "window_end"],
+                     [F.count(F.lit(1)).alias("pv")], table, f"{work}/checkpoint")
+    out = read_or_empty(spark, table.read(), "aid string, eid string, "
+                        "window_start timestamp_ntz, window_end timestamp_ntz, pv long")
+    return out.select("aid", "eid", "window_start", "window_end", "pv")

@@ -180,3 +180,10 @@ def test_changelog_join_stream_equals_batch(spark, sf0001):
             os.path.join(folder, f"{name}.parquet"))
     got = orders.order_category_changelog_join_stream(spark, folder, work_dir=work).collect()
     assert_same(got, orders.order_category_changelog_join(spark, folder).collect())
+
+
+def test_sliding_window_stream_equals_batch(spark, sf0001):
+    def stream(spark, folder, work_dir):
+        return ads.window_pv_stream(spark, folder, "ts", "30 s", "10 s", work_dir=work_dir)
+
+    _stream_equals_batch(spark, sf0001, "ad_events", stream, ads.ad_event_time_sliding_pv)
