@@ -16,8 +16,10 @@ from eventide.operators.windows import count_blocks, window_aggregate
 from eventide.session import new_work_dir
 from eventide.sinks.keyed_table import KeyedTable
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming.jobs import aggregate_upsert, read_or_empty, salted_sum_upsert, \
-    top_n_upsert
+from eventide.sinks.batch_folder import BatchFolder
+from eventide.streaming.jobs import aggregate_upsert, append_once, read_or_empty, \
+    salted_sum_upsert, top_n_upsert
+from eventide.streaming.stateful import CountBlocks, keyed_fold
 
 
 def zoned(payments: DataFrame) -> DataFrame:
@@ -333,3 +335,18 @@ def game_income_resumable(spark: SparkSession, folder: str, work_dir: str | None
                                        F.sum("money").alias("money")], table,
                      f"{work}/checkpoint")
     return read_or_empty(spark, table.read(), "gid string, payments long, money double")
+
+
+def game_count_window_sum_stream(spark: SparkSession, folder: str,
+                                 work_dir: str | None = None, size: int = 5) -> DataFrame:
+    """Stream form of the per-game count windows: each game's unfinished block is
+    the only state, and a block is emitted once its fifth payment arrives."""
+    work = work_dir or new_work_dir(spark, "game_count_window_sum")
+    payments = stream_table(spark, folder, "game_payments").where(F.col("gid").isNotNull())
+    schema = "gid string, block long, first_seq long, last_seq long, money double"
+    blocks = keyed_fold(payments.select("seq", "gid", "money"), "gid",
+                        CountBlocks("gid", "money", size), schema)
+    sink = BatchFolder(spark, f"{work}/blocks")
+    append_once(blocks, sink, f"{work}/checkpoint")
+    return read_or_empty(spark, sink.read(), schema).select(
+        "gid", "block", "first_seq", "last_seq", "money")

@@ -188,3 +188,39 @@ class ChangelogJoin(StatefulProcessor):
 
     def close(self) -> None:
         return None
+
+
+class CountBlocks(StatefulProcessor):
+    """Consecutive blocks of ``size`` rows per key in ``seq`` order, emitted when full.
+
+    The state is only the unfinished block: its number, row count, first and
+    last ``seq`` and the running sum of ``value`` (NULL while all are NULL).
+    """
+
+    def __init__(self, key: str, value: str, size: int, seq: str = "seq"):
+        self.key, self.value, self.size, self.seq = key, value, size, seq
+
+    def init(self, handle) -> None:
+        self.state = handle.getValueState(
+            "block", "block long, n int, first long, last long, total double")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted_rows(rows, self.seq)
+        block, n, first, last, total = (self.state.get() if self.state.exists()
+                                        else (1, 0, None, None, None))
+        done = []
+        for seq, value in zip(pdf[self.seq].tolist(), pdf[self.value].tolist()):
+            first = seq if n == 0 else first
+            last, n = seq, n + 1
+            if value is not None and not pd.isna(value):
+                total = value if total is None else total + value
+            if n == self.size:
+                done.append((key[0], block, first, last, total))
+                block, n, first, last, total = block + 1, 0, None, None, None
+        self.state.update((block, n, first, last, total))
+        if done:
+            yield pd.DataFrame(done, columns=[self.key, "block", "first_seq", "last_seq",
+                                              self.value])
+
+    def close(self) -> None:
+        return None

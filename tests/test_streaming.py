@@ -187,3 +187,8 @@ def test_sliding_window_stream_equals_batch(spark, sf0001):
         return ads.window_pv_stream(spark, folder, "ts", "30 s", "10 s", work_dir=work_dir)
 
     _stream_equals_batch(spark, sf0001, "ad_events", stream, ads.ad_event_time_sliding_pv)
+
+
+def test_count_blocks_stream_equals_batch(spark, sf0001):
+    _stream_equals_batch(spark, sf0001, "game_payments", games.game_count_window_sum_stream,
+                         games.game_count_window_sum)
