@@ -17,7 +17,9 @@ from eventide.sinks.keyed_table import KeyedTable
 from eventide.functions.time import duration_us, epoch_us
 from eventide.sinks.batch_folder import BatchFolder
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming.stateful import ExpiringSum, keyed_fold, use_rocksdb_state
+from eventide.streaming.stateful import (
+    ExpiringSubtotals, ExpiringSum, keyed_fold, use_rocksdb_state,
+)
 from eventide.streaming.jobs import aggregate_upsert, append_once, cube_upsert, read_or_empty
 
 
@@ -263,3 +265,23 @@ def sales_ttl_running_sum_stream(spark: SparkSession, folder: str,
     append_once(folded, sink, f"{work}/checkpoint")
     return read_or_empty(spark, sink.read(), schema).select("seq", "pid", "money",
                                                             "running_money")
+
+
+def city_income_ttl_totals_stream(spark: SparkSession, folder: str,
+                                  work_dir: str | None = None) -> DataFrame:
+    """Stream form of the expiring city totals: per province, the live cities'
+    totals are the state, and every row reports its city's and province's total."""
+    work = work_dir or new_work_dir(spark, "city_income_ttl_totals")
+    incomes = (stream_table(spark, folder, "city_incomes")
+               .where(F.col("province").isNotNull() & F.col("city").isNotNull()
+                      & F.col("money").isNotNull())
+               .select("seq", "province", "city", "money", epoch_us("ingest_ts").alias("clock")))
+    schema = "seq long, province string, city string, city_total double, province_total double"
+    folded = keyed_fold(incomes, "province",
+                        ExpiringSubtotals("province", "city", "money", "clock",
+                                          duration_us("30 s"), inner_name="city_total",
+                                          outer_name="province_total"), schema)
+    sink = BatchFolder(spark, f"{work}/out")
+    append_once(folded, sink, f"{work}/checkpoint")
+    return read_or_empty(spark, sink.read(), schema).select(
+        "seq", "province", "city", "city_total", "province_total")

@@ -224,3 +224,44 @@ class CountBlocks(StatefulProcessor):
 
     def close(self) -> None:
         return None
+
+
+class ExpiringSubtotals(StatefulProcessor):
+    """Per outer key, running totals of inner keys that expire after ``ttl_us``
+    without a row, and on every row the sum over the inner keys still live.
+
+    The state is the outer key's live inner keys with (total, clock of last
+    row); an inner key whose last row is ``ttl_us`` or more older than the
+    current row has expired and is dropped.  ``clock`` must not fall as ``seq``
+    rises.
+    """
+
+    def __init__(self, outer: str, inner: str, value: str, clock: str, ttl_us: int,
+                 seq: str = "seq", inner_name: str = "inner_total",
+                 outer_name: str = "outer_total"):
+        self.outer, self.inner, self.value, self.clock, self.ttl = outer, inner, value, clock, ttl_us
+        self.seq, self.inner_name, self.outer_name = seq, inner_name, outer_name
+
+    def init(self, handle) -> None:
+        self.state = handle.getValueState(
+            "live", "items array<struct<k: string, total: double, last: long>>")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted_rows(rows, self.seq)
+        live = ({r["k"]: (r["total"], r["last"]) for r in self.state.get()[0]}
+                if self.state.exists() else {})
+        inner_totals, outer_totals = [], []
+        for inner, value, clock in zip(pdf[self.inner].tolist(), pdf[self.value].tolist(),
+                                       pdf[self.clock].tolist()):
+            live = {k: v for k, v in live.items() if clock - v[1] < self.ttl}
+            total = live[inner][0] + value if inner in live else value
+            live[inner] = (total, clock)
+            inner_totals.append(total)
+            outer_totals.append(sum(t for t, _ in live.values()))
+        self.state.update(([{"k": k, "total": t, "last": c} for k, (t, c) in live.items()],))
+        yield pd.DataFrame({self.seq: pdf[self.seq].to_numpy(), self.outer: key[0],
+                            self.inner: pdf[self.inner].to_numpy(),
+                            self.inner_name: inner_totals, self.outer_name: outer_totals})
+
+    def close(self) -> None:
+        return None

@@ -192,3 +192,8 @@ def test_sliding_window_stream_equals_batch(spark, sf0001):
 def test_count_blocks_stream_equals_batch(spark, sf0001):
     _stream_equals_batch(spark, sf0001, "game_payments", games.game_count_window_sum_stream,
                          games.game_count_window_sum)
+
+
+def test_expiring_subtotals_stream_equals_batch(spark, sf0001):
+    _stream_equals_batch(spark, sf0001, "city_incomes", sales.city_income_ttl_totals_stream,
+                         sales.city_income_ttl_totals)
