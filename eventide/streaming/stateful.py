@@ -147,7 +147,12 @@ class RecentValues(StatefulProcessor):
 
 def keyed_fold(stream: DataFrame, key: str, processor: StatefulProcessor,
                output_schema: str) -> DataFrame:
-    """Apply ``processor`` per ``key`` to a stream; one output row per input row."""
+    """Apply ``processor`` per ``key`` to a stream; one output row per input row.
+
+    ``key`` must be non-null: rows with a NULL key have to be routed around
+    the processor by the caller (with a NULL grouping key, state was seen to
+    mix between keys).
+    """
     return stream.groupBy(key).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=output_schema, outputMode="Append",
         timeMode="None")

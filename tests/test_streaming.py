@@ -197,3 +197,15 @@ def test_count_blocks_stream_equals_batch(spark, sf0001):
 def test_expiring_subtotals_stream_equals_batch(spark, sf0001):
     _stream_equals_batch(spark, sf0001, "city_incomes", sales.city_income_ttl_totals_stream,
                          sales.city_income_ttl_totals)
+
+
+def test_stream_forms_on_odd_tables(spark, odd):
+    """NULL keys, repeated rows and repeated keys in one catch-up run."""
+    pairs = [(sales.city_income_ttl_totals_stream, sales.city_income_ttl_totals),
+             (games.game_count_window_sum_stream, games.game_count_window_sum),
+             (orders.order_category_changelog_join_stream, orders.order_category_changelog_join),
+             (items.user_timers_stream, items.item_event_time_timers),
+             (items.item_user_last_actions_stream, items.item_user_last_actions)]
+    for stream_job, batch_job in pairs:
+        got = stream_job(spark, odd, work_dir=tempfile.mkdtemp(prefix="stream-work-")).collect()
+        assert_same(got, batch_job(spark, odd).collect())
