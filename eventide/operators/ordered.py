@@ -17,6 +17,9 @@ ordering column:
 
 No task ever sees more than one chunk of one key, and the span is chosen so a
 chunk holds a bounded number of rows even if one key owns the whole table.
+When ``running`` sizes the chunks itself, a counting pass first finds the
+keys with more rows than a chunk holds; only those are cut into chunks, and
+all other keys are finished by a plain window over their own rows.
 The same machinery with no key gives global running values (row numbers,
 watermarks) without an unpartitioned window over raw rows.
 
@@ -75,23 +78,50 @@ def _combine(fn: str, carry: Column, local: Column) -> Column:
     return F.greatest(carry, local)
 
 
-def chunk_span(df: DataFrame, order_col: str, rows_per_chunk: int | None = None) -> int:
-    """Width, in units of ``order_col``, of a chunk holding about ``rows_per_chunk`` rows.
-
-    One small aggregate (min, max, count of one column) sizes the chunks.  When
-    ``rows_per_chunk`` is not given it is picked so that the table splits into
-    several chunks per core, capped at ``MAX_ROWS_PER_CHUNK``.
-    """
+def _chunking(df: DataFrame, order_col: str, rows_per_chunk: int | None) -> tuple[int, int]:
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                    F.count(order_col).alias("n")).first()
     if stats is None or not stats["n"]:
-        return 1
+        return 1, rows_per_chunk or MIN_ROWS_PER_CHUNK
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     if rows_per_chunk is None:
         cores = df.sparkSession.sparkContext.defaultParallelism
         rows_per_chunk = min(MAX_ROWS_PER_CHUNK, max(MIN_ROWS_PER_CHUNK, n // (4 * cores)))
     width = hi - lo + 1
-    return max(1, math.ceil(width * rows_per_chunk / n))
+    return max(1, math.ceil(width * rows_per_chunk / n)), rows_per_chunk
+
+
+def chunk_span(df: DataFrame, order_col: str, rows_per_chunk: int | None = None) -> int:
+    """Width, in units of ``order_col``, of a chunk holding about ``rows_per_chunk`` rows.
+
+    One small aggregate (min, max, count of one column) sizes the chunks.  When
+    ``rows_per_chunk`` is not given it is picked so that the table splits into
+    several chunks per core, capped at ``MAX_ROWS_PER_CHUNK``.
+    """
+    return _chunking(df, order_col, rows_per_chunk)[0]
+
+
+# At most this many hot keys are broadcast to tag their rows; beyond it the
+# tagging is a shuffle join.
+HOT_KEYS_BROADCAST_MAX = 200_000
+
+
+def _tag_hot_keys(df: DataFrame, keys: list[str], threshold: int) -> DataFrame:
+    """Add ``_hot``: whether the row's key has more than ``threshold`` rows.
+
+    A grouped count (partial on the map side) finds the hot keys; there are at
+    most ``rows / threshold`` of them, and they are broadcast when that bound
+    is under ``HOT_KEYS_BROADCAST_MAX``.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > threshold).select(
+        *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)], F.lit(True).alias("_hot"))
+    n_hot = hot.count()
+    if n_hot <= HOT_KEYS_BROADCAST_MAX:
+        hot = F.broadcast(hot)
+    cond = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(keys)]
+    tagged = df.join(hot, cond, "left").drop(*[f"_hk{i}" for i in range(len(keys))])
+    return tagged.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
 
 
 def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -125,9 +155,19 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     the result is the one a single ordered pass would give.
     """
     keys, order = list(keys), list(order)
+    hot_aware = span is None and bool(keys)
     if span is None:
-        span = chunk_span(df, order[0], rows_per_chunk)
-    base = df.withColumn(CHUNK, floor_div(F.col(order[0]).cast("long"), span))
+        span, rows_per_chunk = _chunking(df, order[0], rows_per_chunk)
+    if hot_aware:
+        # Only keys with more rows than a chunk holds are cut into chunks;
+        # every other key keeps one chunk, so it needs no carry at all.
+        base = _tag_hot_keys(df, keys, rows_per_chunk)
+        chunk = F.when(F.col("_hot"), floor_div(F.col(order[0]).cast("long"), span)).otherwise(
+            F.lit(0).cast("long"))
+        base = base.withColumn(CHUNK, chunk)
+    else:
+        base = df.withColumn("_hot", F.lit(True)).withColumn(
+            CHUNK, floor_div(F.col(order[0]).cast("long"), span))
     base, ik = _null_safe_keys(base, keys)
     for s in specs:
         base = base.withColumn(f"_v_{s.name}", s.expr)
@@ -140,12 +180,13 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             within.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
         ).alias(f"_l_{s.name}") for s in specs])
 
-    # Chunk totals: Catalyst computes them from a second read of the input,
-    # aggregated on the map side before a small shuffle (one row per key and
-    # chunk).  Chained passes therefore cut lineage first (``materialize``),
-    # so that second read is a plain file scan.  The carry of earlier chunks
-    # is a window over the small totals table.
-    partial = local.groupBy(*ik, CHUNK).agg(
+    # Chunk totals of the chunked (hot) keys: Catalyst computes them from a
+    # second read of the input, aggregated on the map side before a small
+    # shuffle (one row per key and chunk).  Chained passes therefore cut
+    # lineage first (``materialize``), so that second read is a plain file
+    # scan.  The carry of earlier chunks is a window over the small totals
+    # table; rows of keys without a carry row take the identity.
+    partial = local.where(F.col("_hot")).groupBy(*ik, CHUNK).agg(
         *[_PARTIAL[s.fn](f"_v_{s.name}").alias(f"_t_{s.name}") for s in specs])
     earlier = (Window.partitionBy(*ik) if ik else Window).orderBy(CHUNK).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -153,10 +194,10 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         *ik, CHUNK,
         *[_CARRY[s.fn](f"_t_{s.name}").over(earlier).alias(f"_c_{s.name}") for s in specs])
 
-    joined = local.join(carry, on=ik + [CHUNK], how="inner")
+    joined = local.join(carry, on=ik + [CHUNK], how="left")
     cols = [_combine(s.fn, F.col(f"_c_{s.name}"), F.col(f"_l_{s.name}")).alias(s.name)
             for s in specs]
-    drop = ik + [CHUNK] + [f"_{p}_{s.name}" for s in specs for p in "vlc"]
+    drop = ik + [CHUNK, "_hot"] + [f"_{p}_{s.name}" for s in specs for p in "vlc"]
     return joined.select("*", *cols).drop(*drop)
 
 

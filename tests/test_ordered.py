@@ -132,3 +132,23 @@ def test_two_level_ttl_example(spark):
     got = sorted(got, key=lambda r: r["seq"])
     assert [r["province_total"] for r in got] == [10.0, 15.0, 6.0]
     assert [r["city_total"] for r in got] == [10.0, 5.0, 6.0]
+
+
+def test_running_chunks_only_hot_keys(spark):
+    # 'hot' holds about two thirds of the rows and is cut into chunks of ~40
+    # rows; the other keys (and NULL) stay whole.
+    rows = _rows(300, seed=11)
+    df = spark.createDataFrame(rows, "seq long, k string, v double, u string")
+    got = running(df, ["k"], ["seq"], [
+        Running("s", "sum", F.col("v")),
+        Running("c", "count", F.lit(1)),
+        Running("m", "max", F.col("v")),
+        Running("p", "max", F.col("seq"), inclusive=False),
+    ], rows_per_chunk=40)
+    model = _model(rows)
+    result = {r["seq"]: (r["s"], r["c"], r["m"], r["p"]) for r in got.collect()}
+    assert len(result) == len(rows)
+    for seq, want in model.items():
+        have = result[seq]
+        assert have[1:] == want[1:4], (seq, have, want)
+        assert (have[0] is None and want[0] is None) or abs(have[0] - want[0]) < 1e-9
