@@ -17,9 +17,11 @@ ordering column:
 
 No task ever sees more than one chunk of one key, and the span is chosen so a
 chunk holds a bounded number of rows even if one key owns the whole table.
-When ``running`` sizes the chunks itself, a counting pass first finds the
-keys with more rows than a chunk holds; only those are cut into chunks, and
-all other keys are finished by a plain window over their own rows.
+When ``running`` sizes the chunks itself and the keys are many (so that
+per-chunk totals of every key would approach the row count), a counting pass
+first finds the keys with more rows than a chunk holds; only those are cut
+into chunks, and all other keys are finished by a plain window over their
+own rows.
 The same machinery with no key gives global running values (row numbers,
 watermarks) without an unpartitioned window over raw rows.
 
@@ -78,17 +80,23 @@ def _combine(fn: str, carry: Column, local: Column) -> Column:
     return F.greatest(carry, local)
 
 
-def _chunking(df: DataFrame, order_col: str, rows_per_chunk: int | None) -> tuple[int, int]:
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(order_col).alias("n")).first()
+def _chunking(df: DataFrame, order_col: str, rows_per_chunk: int | None,
+              keys: Sequence[str] = ()) -> tuple[int, int, int, int]:
+    """Chunk width, rows per chunk, number of rows and (estimated) distinct keys."""
+    aggs = [F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+            F.count(order_col).alias("n")]
+    if keys:
+        aggs.append(F.approx_count_distinct(F.struct(*keys), 0.05).alias("k"))
+    stats = df.agg(*aggs).first()
     if stats is None or not stats["n"]:
-        return 1, rows_per_chunk or MIN_ROWS_PER_CHUNK
+        return 1, rows_per_chunk or MIN_ROWS_PER_CHUNK, 0, 0
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     if rows_per_chunk is None:
         cores = df.sparkSession.sparkContext.defaultParallelism
         rows_per_chunk = min(MAX_ROWS_PER_CHUNK, max(MIN_ROWS_PER_CHUNK, n // (4 * cores)))
     width = hi - lo + 1
-    return max(1, math.ceil(width * rows_per_chunk / n)), rows_per_chunk
+    distinct = int(stats["k"]) if keys else 1
+    return max(1, math.ceil(width * rows_per_chunk / n)), rows_per_chunk, n, distinct
 
 
 def chunk_span(df: DataFrame, order_col: str, rows_per_chunk: int | None = None) -> int:
@@ -106,18 +114,17 @@ def chunk_span(df: DataFrame, order_col: str, rows_per_chunk: int | None = None)
 HOT_KEYS_BROADCAST_MAX = 200_000
 
 
-def _tag_hot_keys(df: DataFrame, keys: list[str], threshold: int) -> DataFrame:
+def _tag_hot_keys(df: DataFrame, keys: list[str], threshold: int, rows: int) -> DataFrame:
     """Add ``_hot``: whether the row's key has more than ``threshold`` rows.
 
-    A grouped count (partial on the map side) finds the hot keys; there are at
-    most ``rows / threshold`` of them, and they are broadcast when that bound
-    is under ``HOT_KEYS_BROADCAST_MAX``.
+    A grouped count (partial on the map side) finds the hot keys.  There are
+    at most ``rows / threshold`` of them, so they are broadcast when that bound
+    is under ``HOT_KEYS_BROADCAST_MAX`` and shuffle-joined otherwise.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     hot = counts.where(F.col("_rows") > threshold).select(
         *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)], F.lit(True).alias("_hot"))
-    n_hot = hot.count()
-    if n_hot <= HOT_KEYS_BROADCAST_MAX:
+    if rows // max(threshold, 1) <= HOT_KEYS_BROADCAST_MAX:
         hot = F.broadcast(hot)
     cond = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(keys)]
     tagged = df.join(hot, cond, "left").drop(*[f"_hk{i}" for i in range(len(keys))])
@@ -147,21 +154,29 @@ def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             specs: Sequence[Running], span: int | None = None,
-            rows_per_chunk: int | None = None) -> DataFrame:
+            rows_per_chunk: int | None = None, hot_keys: bool | None = None) -> DataFrame:
     """Add one column per spec: its running value per key in ``order``.
 
     ``order[0]`` must be integral (use ``epoch_us`` for times); further order
     columns break ties.  Rows with equal ``order[0]`` always share a chunk, so
-    the result is the one a single ordered pass would give.
+    the result is the one a single ordered pass would give.  ``hot_keys``
+    forces (True) or skips (False) chunking only the hot keys; by default it
+    is chosen from the estimated number of keys when the chunks are sized here.
     """
     keys, order = list(keys), list(order)
-    hot_aware = span is None and bool(keys)
+    hot_aware = False
     if span is None:
-        span, rows_per_chunk = _chunking(df, order[0], rows_per_chunk)
+        span, rows_per_chunk, rows, distinct = _chunking(df, order[0], rows_per_chunk, keys)
+        # With many keys the per-(key, chunk) totals approach the row count;
+        # then only the hot keys are chunked.  With few keys they are tiny and
+        # every key is chunked without a counting pass.
+        chunks = max(1, rows // max(rows_per_chunk, 1))
+        hot_aware = bool(keys) and (distinct * chunks > rows // 10 if hot_keys is None
+                                    else hot_keys)
     if hot_aware:
         # Only keys with more rows than a chunk holds are cut into chunks;
         # every other key keeps one chunk, so it needs no carry at all.
-        base = _tag_hot_keys(df, keys, rows_per_chunk)
+        base = _tag_hot_keys(df, keys, rows_per_chunk, rows)
         chunk = F.when(F.col("_hot"), floor_div(F.col(order[0]).cast("long"), span)).otherwise(
             F.lit(0).cast("long"))
         base = base.withColumn(CHUNK, chunk)

@@ -144,7 +144,7 @@ def test_running_chunks_only_hot_keys(spark):
         Running("c", "count", F.lit(1)),
         Running("m", "max", F.col("v")),
         Running("p", "max", F.col("seq"), inclusive=False),
-    ], rows_per_chunk=40)
+    ], rows_per_chunk=40, hot_keys=True)
     model = _model(rows)
     result = {r["seq"]: (r["s"], r["c"], r["m"], r["p"]) for r in got.collect()}
     assert len(result) == len(rows)
@@ -152,3 +152,18 @@ def test_running_chunks_only_hot_keys(spark):
         have = result[seq]
         assert have[1:] == want[1:4], (seq, have, want)
         assert (have[0] is None and want[0] is None) or abs(have[0] - want[0]) < 1e-9
+
+
+def test_running_chooses_either_path(spark):
+    rows = _rows(200, seed=5)
+    df = spark.createDataFrame(rows, "seq long, k string, v double, u string")
+    spec = [Running("c", "count", F.lit(1))]
+    auto = {r["seq"]: r["c"] for r in running(df, ["k"], ["seq"], spec, rows_per_chunk=20)
+            .collect()}
+    forced = {r["seq"]: r["c"] for r in running(df, ["k"], ["seq"], spec, rows_per_chunk=20,
+                                                hot_keys=False).collect()}
+    hot = {r["seq"]: r["c"] for r in running(df, ["k"], ["seq"], spec, rows_per_chunk=20,
+                                             hot_keys=True).collect()}
+    assert auto == forced == hot
+    assert {seq: c for seq, c in auto.items()} == {seq: want[1] for seq, want in
+                                                   _model(rows).items()}
