@@ -307,3 +307,14 @@ def window_pv_stream(spark: SparkSession, folder: str, time_col: str = "ts",
     out = read_or_empty(spark, table.read(), "aid string, eid string, "
                         "window_start timestamp_ntz, window_end timestamp_ntz, pv long")
     return out.select("aid", "eid", "window_start", "window_end", "pv")
+
+
+def ad_window_history_total_stream(spark: SparkSession, folder: str,
+                                   work_dir: str | None = None) -> DataFrame:
+    """Stream form of the window history: per-window counts on arrival time kept in
+    a table keyed by window (so a replayed micro-batch cannot add a window twice),
+    with each key's all-time total after every window computed on read."""
+    windows = window_pv_stream(spark, folder, "ingest_ts", "30 s", work_dir=work_dir)
+    totals = running(windows.withColumn("_w", epoch_us("window_start")), ["aid", "eid"], ["_w"],
+                     [Running("total_pv", "sum", F.col("pv"))])
+    return totals.select("aid", "eid", "window_start", "window_end", "pv", "total_pv")

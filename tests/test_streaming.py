@@ -209,3 +209,8 @@ def test_stream_forms_on_odd_tables(spark, odd):
     for stream_job, batch_job in pairs:
         got = stream_job(spark, odd, work_dir=tempfile.mkdtemp(prefix="stream-work-")).collect()
         assert_same(got, batch_job(spark, odd).collect())
+
+
+def test_window_history_stream_equals_batch(spark, sf0001):
+    _stream_equals_batch(spark, sf0001, "ad_events", ads.ad_window_history_total_stream,
+                         ads.ad_window_history_total)
