@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 8 << 20
+ODD = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
+LETTER = np.random.default_rng(5).integers(1 << 63, size=256, dtype=np.uint64)
+LETTER[65:91] = LETTER[97:123]
 
 
 def widened(rows: DataFrame, added: str) -> StructType:
@@ -72,3 +76,35 @@ def gather(lists: list, codes: np.ndarray, kind: pa.DataType) -> tuple[np.ndarra
     table = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), pa.array(flat, kind))
     taken = table.take(pa.array(codes))
     return taken.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes[codes])])
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(29))
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, letters: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every word, where each text starts among the words, and first and end byte of each.
+
+    `letters` tells of each of the 256 bytes whether words hold it; A-Z count as a-z.
+    Only the first `most` bytes of a word count, if given.
+    """
+    solid = np.zeros(len(data) + 2, bool)
+    solid[1:-1] = letters[data]
+    begins = solid[1:] & ~solid[:-1]
+    ends = ~solid[1:] & solid[:-1]
+    # A text's end also ends a word.
+    inner = starts[(starts > 0) & (starts < len(data))]
+    split = inner[solid[inner] & solid[inner + 1]]
+    begins[split] = ends[split] = True
+    first, last = np.flatnonzero(begins), np.flatnonzero(ends)
+    power = np.full(len(data) + 1, ODD)
+    power[0] = 1
+    np.multiply.accumulate(power, out=power)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(LETTER[data] * power[:-1], out=total[1:])
+    back = np.full(len(data) + 1, INVERSE)
+    back[0] = 1
+    np.multiply.accumulate(back, out=back)
+    upto = last if most is None else np.minimum(last, first + most)
+    return mixed((total[upto] - total[first]) * back[first]), np.searchsorted(first, starts), np.stack([first, last], 1)

@@ -26,7 +26,7 @@ from eventide.llm.batches import distinct_pieces, gather, slices, utf8, widened
 #: How byte-level tokenizers split text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Words kept by each worker from one batch to the next.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -74,7 +74,7 @@ class TrieEncoder(Vocabulary):
             left, right = (bytes(map(to_byte.__getitem__, x)) for x in (pair.split(" ") if isinstance(pair, str) else pair))
             self.merges[vocab[left], vocab[right]] = (rank, vocab[left + right])
         self.ids = vocab
-        self.side_by_side: dict[tuple[int, int], bool] = {}
+        self.side_by_side: dict[int, bool] = {}  # by left << 20 | right
         self.whole: dict[int, bool] = {}
         self.cached: dict[str, list[int]] = {}
         self.specials = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))) if self.added else None
@@ -90,8 +90,8 @@ class TrieEncoder(Vocabulary):
         return ids
 
     def fits(self, left: int, right: int) -> bool:
-        if (known := self.side_by_side.get((left, right))) is None:
-            known = self.side_by_side[left, right] = self.merged(self.word_of[left] + self.word_of[right]) == [left, right]
+        if (known := self.side_by_side.get(left << 20 | right)) is None:
+            known = self.side_by_side[left << 20 | right] = self.merged(self.word_of[left] + self.word_of[right]) == [left, right]
         return known
 
     def stands(self, token: int) -> bool:
@@ -116,7 +116,7 @@ class TrieEncoder(Vocabulary):
                     if token is None:
                         continue
                     if start:
-                        good = side_by_side.get((last[start - 1], token))
+                        good = side_by_side.get(last[start - 1] << 20 | token)
                         if good is None:
                             good = self.fits(last[start - 1], token)
                     else:
@@ -134,15 +134,11 @@ class TrieEncoder(Vocabulary):
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         """Ids of each piece of text, special tokens included."""
         split = [self.split(piece) for piece in pieces]
-        new = {word for words in split for word in words if word not in self.cached}
-        if len(self.cached) + len(new) > CACHED_WORDS:
-            self.cached = {}
-            new = {word for words in split for word in words}
-        coded = sorted((word.encode(), word) for word in new if word not in self.added)
+        seen = {word for words in split for word in words}
+        coded = sorted((word.encode(), word) for word in seen if word not in self.cached and word not in self.added)
         known = self.cached | {word: [i] for word, i in self.added.items()}
         known.update(zip((word for _, word in coded), self.walk([word for word, _ in coded]), strict=True))
-        if len(known) <= CACHED_WORDS:
-            self.cached = known
+        self.cached = known if len(known) <= CACHED_WORDS else {word: known[word] for word in seen}
         return [known[words[0]] if len(words) == 1 else [i for word in words for i in known[word]] for words in split]
 
     def split(self, piece: str) -> list[str]:
@@ -186,7 +182,7 @@ def encode(documents: DataFrame, tokenizer: str, text: str = "text") -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = coder(TrieEncoder, shared.value)
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, 4 << 20):
             ids, starts = encoder.encode(batch.column(text))
             packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts * 4), pa.py_buffer(np.ascontiguousarray(ids, "<u4"))])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.diff(starts), pa.int64()), packed.cast(pa.binary())],

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import slices, utf8
+from eventide.llm.batches import ODD, mixed, slices, utf8, word_hashes
 from eventide.llm.components import components
 from eventide.session import materialize
 
@@ -38,48 +38,16 @@ FAMILIES = 40
 BLOCK_ELEMENTS = 1 << 20
 #: Ids are sent to all executors up to this number (8 bytes each), and joined by a shuffle beyond it.
 BROADCAST_ROWS = 4_000_000
-ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Words hold all bytes but space and the control characters 9 to 13.
+WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 _rng = np.random.default_rng(11)
 ORDERS = _rng.integers(1 << 62, size=FAMILIES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-LETTER = _rng.integers(1 << 63, size=256, dtype=np.uint64)
-LETTER[65:91] = LETTER[97:123]
-INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(29))
-
-
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and where each text starts among the words.
-
-    Words are split at space and the control characters 9 to 13; A-Z count as a-z.
-    """
-    solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = (data != 32) & ((data < 9) | (data > 13))
-    begins = solid[1:] & ~solid[:-1]
-    ends = ~solid[1:] & solid[:-1]
-    # A text's end also ends a word.
-    inner = starts[(starts > 0) & (starts < len(data))]
-    split = inner[solid[inner] & solid[inner + 1]]
-    begins[split] = ends[split] = True
-    first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    power = np.full(len(data) + 1, ODD)
-    power[0] = 1
-    np.multiply.accumulate(power, out=power)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(LETTER[data] * power[:-1], out=total[1:])
-    back = np.full(len(data) + 1, INVERSE)
-    back[0] = 1
-    np.multiply.accumulate(back, out=back)
-    return mixed((total[last] - total[first]) * back[first]), np.searchsorted(first, starts)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's runs of `words` words; a shorter text is one run."""
     data, starts = utf8(texts)
-    hashes, starts = word_hashes(data, starts)
+    hashes, starts, _ = word_hashes(data, starts, WORD)
     runs = hashes.copy()
     for k in range(1, words):
         runs[: len(runs) - k] = mixed(runs[: len(runs) - k] * ODD + hashes[k:])
