@@ -38,7 +38,7 @@ NOTICES = [
 
 def shingles(text: Column) -> Column:
     """Hashes of each run of three words, in order; a text with fewer words has none."""
-    words = F.split(F.lower(text), "[^a-z0-9]+")
+    words = F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.xxhash64(a, b))
     threes = F.zip_with(pairs, F.slice(words, 3, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.xxhash64(a, b))
     return F.when(F.size(words) >= WORDS, F.slice(threes, 1, F.greatest(F.size(words) - (WORDS - 1), F.lit(0))))
@@ -59,7 +59,7 @@ ORDERS = [((k * 0x9E3779B97F4A7C15 + 0x5851F42D4C957F2D) % (1 << 64)) - (1 << 63
 def scan_licenses(documents: DataFrame, templates: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`key`, `license`, `share` and `word`: each license whose notice a text holds, with the best match.
 
-    Where two notices match the same window, the one that it holds more of counts.
+    Where two notices of like length match nearby, the one that the text holds more of counts.
     `templates` has `license` and `text`; a template shorter than WORDS words finds
     nothing. `share` is the part of the notice's shingles found in one window,
     `word` the number of the window's first word. NULL and empty texts match nothing.
@@ -86,7 +86,8 @@ def scan_licenses(documents: DataFrame, templates: DataFrame, key: str = "doc_id
     banded = F.broadcast(banded) if size <= BROADCAST_ROWS // 100 else banded
     share = F.size(F.array_intersect("window", "notice")) / F.size("notice")
     found = windows.withColumn("band", F.explode(bands(F.col("window")))).join(banded, ["width", "band"]).withColumn("share", share).where(F.col("share") >= LEAST_SHARE)
-    found = found.withColumn("place", F.rank().over(W.partitionBy("key", "width", "word").orderBy(F.desc("share")))).where("place = 1")
+    nearby = W.partitionBy("key", "width").orderBy("word").rangeBetween(-max(widths, default=0), max(widths, default=0))
+    found = found.withColumn("most", F.max("share").over(nearby)).where("share = most")
     best = found.groupBy("key", "license").agg(F.min_by(F.struct("share", "word"), F.struct(-F.col("share"), "word")).alias("best"))
     return best.select(F.col("key").alias(key), "license", "best.share", "best.word")
 
