@@ -15,9 +15,9 @@ from eventide.functions.util import as_col
 
 # An integer literal: optional sign, then decimal digits only.  No spaces,
 # no decimal point, no exponent.
-INT_LITERAL = r"^[+-]?[0-9]+$"
+INT_LITERAL = r"^[+-]?[0-9]+\z"
 # The stricter form used for table rows: optional minus sign, digits only.
-PLAIN_INT_LITERAL = r"^-?[0-9]+$"
+PLAIN_INT_LITERAL = r"^-?[0-9]+\z"
 
 
 def strict_int(col: str | Column, pattern: str = INT_LITERAL) -> Column:

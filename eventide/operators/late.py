@@ -18,6 +18,10 @@ from eventide.functions.time import add_time, duration_us, epoch_us, from_epoch_
 from eventide.operators.ordered import Running, running
 
 
+# Running maxima kept at once; more source partitions take more passes.
+PARTITIONS_PER_PASS = 64
+
+
 def with_watermark_column(df: DataFrame, time_col: str, seq: str, delay: str | int = 0,
                           name: str = "watermark", partition_col: str | None = None
                           ) -> DataFrame:
@@ -42,17 +46,20 @@ def _partitioned_watermark(d: DataFrame, seq: str, partition_col: str) -> DataFr
     # rows, so the minimum over partitions at a row is the minimum, over the
     # partitions seen so far, of the running maximum at their latest row.
     parts = [r[0] for r in d.select(partition_col).distinct().collect()]
-    if len(parts) > 64:
-        raise ValueError("per-partition watermarks support at most 64 source partitions")
-    specs = [Running(f"_m{i}", "max",
-                     F.when(F.col(partition_col).eqNullSafe(F.lit(p)), F.col("_t")),
-                     inclusive=False)
-             for i, p in enumerate(parts)]
-    d = running(d, [], [seq], specs)
-    all_seen = F.greatest(*[F.col(s.name).isNull().cast("int") for s in specs]) == 0 \
-        if len(specs) > 1 else F.col(specs[0].name).isNotNull()
-    low = F.least(*[F.col(s.name) for s in specs]) if len(specs) > 1 else F.col(specs[0].name)
-    return d.withColumn("_wm", F.when(all_seen, low)).drop(*[s.name for s in specs])
+    d = d.withColumns({"_wm": F.lit(None).cast("long"), "_all": F.lit(True)})
+    for first in range(0, len(parts), PARTITIONS_PER_PASS):
+        specs = [Running(f"_m{i}", "max",
+                         F.when(F.col(partition_col).eqNullSafe(F.lit(p)), F.col("_t")),
+                         inclusive=False)
+                 for i, p in enumerate(parts[first:first + PARTITIONS_PER_PASS])]
+        names = [s.name for s in specs]
+        d = running(d, [], [seq], specs)
+        seen = F.col("_all")
+        for name in names:
+            seen = seen & F.col(name).isNotNull()
+        d = d.withColumns({"_all": seen, "_wm": F.least("_wm", F.lit(None).cast("long"), *names)})
+        d = d.drop(*names)
+    return d.withColumn("_wm", F.when(F.col("_all"), F.col("_wm"))).drop("_all")
 
 
 def split_late(df: DataFrame, time_col: str, seq: str, size: str | int,
@@ -75,18 +82,19 @@ def split_late(df: DataFrame, time_col: str, seq: str, size: str | int,
 
 
 def event_time_timers(df: DataFrame, key: str, time_col: str, seq: str,
-                      after: str | int) -> DataFrame:
+                      after: str | int, clock: DataFrame | None = None) -> DataFrame:
     """Timers each row sets for its key at (watermark + ``after``), and which fire.
 
     The first row has no watermark and sets nothing; equal (key, time) timers
     are one timer; a timer fires once the watermark reaches it, and the last
-    watermark is the largest event time seen.  Returns ``(key, fire_time)``.
+    watermark is the largest event time of ``clock`` (by default ``df``), which may
+    have rows that set no timer.  Returns ``(key, fire_time)``.
     """
     after_us = duration_us(after)
     d = df.withColumn("_t", epoch_us(time_col))
     d = running(d, [], [seq], [Running("_wm", "max", F.col("_t"), inclusive=False)])
     timers = (d.where(F.col("_wm").isNotNull())
               .select(key, (F.col("_wm") + after_us).alias("_fire")).distinct())
-    final = df.agg(F.max(epoch_us(time_col))).scalar()
+    final = (df if clock is None else clock).agg(F.max(epoch_us(time_col))).scalar()
     fired = timers.where(F.col("_fire") <= final)
     return fired.select(key, from_epoch_us(F.col("_fire")).alias("fire_time"))

@@ -204,7 +204,7 @@ def hourly_counts(events: DataFrame, ttl: str = "2 h") -> DataFrame:
     keys = ["aid", "eid", "hour"]
     kept = keyed_ads(events).select(
         "seq", "aid", "eid", epoch_us("ingest_ts").alias("_clk"),
-        F.date_format("ts", "yyyy-MM-dd HH").alias("hour"))
+        F.substring(F.col("ts").cast("string"), 1, 13).alias("hour"))
     scanned = running(kept, keys, ["seq"], [
         Running("_prev", "max", F.struct(F.col("seq").alias("s"), F.col("_clk").alias("c")),
                 inclusive=False),
@@ -270,10 +270,11 @@ def ad_non_view_append(spark: SparkSession, folder: str, work_dir: str | None =
 def ad_hourly_counts_kv(spark: SparkSession, folder: str, work_dir: str | None = None
                         ) -> DataFrame:
     """Hourly counts per ad and event type written as key-value hash entries
-    (hash ``aid-eid``, field hour), latest value wins."""
+    (hash ``aid-eid``, field hour), latest value wins; a later run counts anew."""
     work = work_dir or new_work_dir(spark, "ad_hourly_counts_kv")
     store = HashStore(spark, f"{work}/hashes", extra_keys=["aid", "eid"])
-    store.hset(hourly_counts(read_table(spark, folder, "ad_events")), 0)
+    store.hset(hourly_counts(read_table(spark, folder, "ad_events")),
+               max(store.committed(), default=-1) + 1)
     return store.read().select("aid", "eid", "hash_key", "field", "value")
 
 

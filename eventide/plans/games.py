@@ -301,13 +301,13 @@ def game_income_table(spark: SparkSession, folder: str) -> DataFrame:
 def game_income_salted_upsert(spark: SparkSession, folder: str, work_dir: str | None = None
                               ) -> DataFrame:
     """Stream payments into a table keyed by (gid, zid) holding total income, summed
-    first per 30 s arrival window and salt bucket (8), then per key."""
+    first per salt bucket (8), then per key."""
     work = work_dir or new_work_dir(spark, "game_income_salted_upsert")
-    partials = KeyedTable(spark, f"{work}/partials", ["window_start", "gid", "zid", "_salt"])
+    partials = KeyedTable(spark, f"{work}/partials", ["gid", "zid", "_salt"])
     totals = KeyedTable(spark, f"{work}/totals", ["gid", "zid"])
     stream = zoned(stream_table(spark, folder, "game_payments"))
-    salted_sum_upsert(stream, ["gid", "zid"], "money", 8, "ingest_ts", "30 seconds", partials,
-                      totals, f"{work}/checkpoint")
+    salted_sum_upsert(stream, ["gid", "zid"], "money", 8, partials, totals,
+                      f"{work}/checkpoint")
     return read_or_empty(spark, totals.read(), "gid string, zid string, money double")
 
 

@@ -107,7 +107,7 @@ def item_late_rows(spark: SparkSession, folder: str) -> DataFrame:
 def user_timers(actions: DataFrame, after: str = "10 s") -> DataFrame:
     """Per user, timers set at (watermark + ``after``) by each action, as they fire."""
     kept = actions.where(F.col("uid").isNotNull()).select("seq", "ts", "uid")
-    return late.event_time_timers(kept, "uid", "ts", "seq", after)
+    return late.event_time_timers(kept, "uid", "ts", "seq", after, clock=actions)
 
 
 def item_event_time_timers(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,7 +220,7 @@ WITH a AS (SELECT seq, uid, epoch_us(ts) AS us FROM item_actions WHERE uid IS NO
 b AS (SELECT uid, max(us) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                     AS wm FROM a)
 SELECT DISTINCT uid, make_timestamp(wm + 10000000) AS fire_time FROM b
-WHERE wm IS NOT NULL AND wm + 10000000 <= (SELECT max(us) FROM a)
+WHERE wm IS NOT NULL AND wm + 10000000 <= (SELECT max(epoch_us(ts)) FROM item_actions)
 """
 
 ITEM_USER_LAST_ACTIONS_SQL = """

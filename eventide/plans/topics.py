@@ -276,7 +276,11 @@ def user_profiles(messages: DataFrame) -> DataFrame:
     The schema is declared.  A value that is not a complete JSON object is
     skipped; a missing field is NULL and unknown fields are ignored.
     """
-    msgs = topic(messages, "user-profiles").where(F.json_object_keys("value").isNotNull())
+    # Text after the object would end the parsing unseen; inside brackets it breaks them.
+    listed, member = F.concat(F.lit("["), "value", F.lit("]")), F.concat(F.lit('{"v":'), "value", F.lit("}"))
+    msgs = topic(messages, "user-profiles").where(
+        F.json_object_keys("value").isNotNull() & (F.json_array_length(listed) == 1)
+        & F.json_object_keys(member).isNotNull())
     parsed = msgs.select(F.from_json("value", PROFILE_SCHEMA).alias("p"), "msg_ts", "topic",
                          "kafka_partition", "kafka_offset")
     return parsed.select("p.id", "p.name", "p.age", "p.salary",

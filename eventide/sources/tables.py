@@ -56,24 +56,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+# Bytes of files that one micro-batch reads, so that a backlog comes in several.
+MAX_BATCH_BYTES = 16 << 30
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream read of one table: each Parquet file that appears is read once.
 
     The path is given as a one-file glob so that a table stored as a single
     file and a table stored as a folder of files both work as stream sources.
+    A micro-batch takes about MAX_BATCH_BYTES of files, oldest first; jobs that
+    depend on arrival order need the files written in that order.
     """
     path = table_path(folder, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(MAX_BATCH_BYTES))
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
-
-
-def stream_folder(spark: SparkSession, path: str, name: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream read of a folder into which files of table ``name`` keep arriving."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)

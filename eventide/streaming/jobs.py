@@ -55,29 +55,21 @@ def pv_uv_upsert(events: DataFrame, keys: Sequence[str], user: str, table: Keyed
 
 
 def salted_sum_upsert(stream: DataFrame, keys: Sequence[str], value: str, buckets: int,
-                      window_col: str, window: str, partials: KeyedTable,
-                      totals: KeyedTable, checkpoint: str) -> None:
-    """Two-stage salted sum: partial sums per (window, key, salt) in the stream's
-    state, then per key in each micro-batch from the stored partials.
+                      partials: KeyedTable, totals: KeyedTable, checkpoint: str) -> None:
+    """Two-stage salted sum: partial sums per (key, salt) in the stream's state, then
+    per key in each micro-batch from the stored partials.
 
-    The first stage spreads a hot key over ``buckets`` state partitions; the
-    watermark on ``window_col`` lets Spark drop state of finished windows.
+    The first stage spreads a hot key over ``buckets`` state partitions, and keeps
+    that many sums per key.  Rows count whenever they arrive.
     """
     keys = list(keys)
-    # Watermarks need an instant type; the window only bounds state, so its
-    # alignment does not change the totals.
-    timed = stream.withColumn("_wt", F.col(window_col).cast("timestamp"))
-    salted = (timed.withWatermark("_wt", window)
-              .withColumn("_salt", F.pmod(F.xxhash64(F.col("seq")), F.lit(buckets)))
-              .groupBy(F.window("_wt", window).alias("_w"), *keys, "_salt")
-              .agg(F.sum(value).alias("_part"))
-              .select(F.col("_w.start").alias("window_start"), *keys, "_salt", "_part"))
+    salted = (stream.withColumn("_salt", F.pmod(F.xxhash64(F.col("seq")), F.lit(buckets)))
+              .groupBy(*keys, "_salt").agg(F.sum(value).alias("_part")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         partials.upsert(batch, batch_id)
         touched = batch.select(*keys).distinct()
-        current = partials.read()
-        sums = (current.join(touched, keys, "left_semi").groupBy(*keys)
+        sums = (partials.read().join(touched, keys, "left_semi").groupBy(*keys)
                 .agg(F.sum("_part").alias(value)))
         totals.upsert(sums, batch_id)
 

@@ -7,9 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Seconds a catch-up run may take before it is stopped and reported.
-DEFAULT_TIMEOUT_S = 900
-
 # State of every stream (aggregates, deduplication, keyed processors) lives in
 # RocksDB on the executors' disks instead of the JVM heap, so it can outgrow
 # memory.  The provider is recorded in each checkpoint, so a restarted query
@@ -17,24 +14,18 @@ DEFAULT_TIMEOUT_S = 900
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str,
-                  timeout_s: float = DEFAULT_TIMEOUT_S) -> StreamingQuery:
+def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Process everything available now, then stop; progress is saved in ``checkpoint``.
 
     A later run with the same ``checkpoint`` resumes after the last committed
     micro-batch, so stopping, adding input and running again equals one
-    uninterrupted run.  Raises if the query fails or does not finish in time.
+    uninterrupted run.  Waits as long as the input takes, and raises if the query fails.
     """
     spark = SparkSession.active()
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            raise TimeoutError(f"stream did not finish within {timeout_s} s")
-        error = query.exception()
-        if error is not None:
-            raise RuntimeError(str(error))
+        query.awaitTermination()
     finally:
         query.stop()
     return query

@@ -257,3 +257,41 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == other
+
+
+def test_numbers_and_objects_must_end_the_text(spark):
+    rows = [dict(seq=i, topic="numbers", kafka_partition=0, kafka_offset=i, msg_ts=T0, value=v)
+            for i, v in enumerate(["12", "12\n", "+4", " 4"])]
+    main, _ = topics.tagged_numbers(_frame(spark, "topic_records", rows))
+    assert {r["seq"]: r["tag"] for r in main.collect()} == {0: "even", 1: "text", 2: "even", 3: "text"}
+    texts = ['{"id": "1"}', '{"id": "2"} x', '{"id": "3"}}', '{"id": "4"}, {"id": "5"}',
+             '{"id": "6"}]', '[{"id": "7"}]', ' {"id": "8"} ']
+    rows = [dict(seq=i, topic="user-profiles", kafka_partition=0, kafka_offset=i, msg_ts=T0,
+                 value=v) for i, v in enumerate(texts)]
+    got = topics.user_profiles(_frame(spark, "topic_records", rows)).collect()
+    assert sorted(r["id"] for r in got) == ["1", "8"]
+
+
+def test_hour_is_that_of_the_event_in_any_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:  # 02:30 does not exist there on this day
+        rows = [dict(seq=1, ts=datetime(2026, 3, 8, 2, 30), uid="u", aid="a", eid="view", ingest_ts=T0)]
+        got = ads.hourly_counts(_frame(spark, "ad_events", rows)).collect()
+        assert [r["field"] for r in got] == ["2026-03-08 02"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_last_row_without_user_still_moves_the_final_watermark(spark):
+    acts = [dict(seq=i, ts=_at(ms), uid=u) for i, (ms, u) in enumerate([(0, "u"), (1000, "u"), (20000, None)])]
+    got = items.user_timers(_frame(spark, "item_actions", acts)).collect()
+    assert [(r["uid"], r["fire_time"]) for r in got] == [("u", _at(10000))]
+
+
+def test_watermark_over_a_hundred_source_partitions(spark):
+    from eventide.operators.late import with_watermark_column
+    rows = [(i, _at(1000 * i), i % 100) for i in range(250)]
+    frame = spark.createDataFrame(rows, "seq long, ts timestamp_ntz, part int")
+    got = {r["seq"]: r["watermark"] for r in
+           with_watermark_column(frame, "ts", "seq", partition_col="part").collect()}
+    assert all((got[i] is None) if i < 100 else (got[i] == _at(1000 * (i - 100))) for i in range(250))

@@ -13,9 +13,14 @@ from eventide.sources.tables import read_table
 from tests.oracle import assert_same
 
 
-def _drops(spark, source, table, folder):
-    """Split ``table`` at its median seq into two file drops under ``folder``."""
+def _drops(spark, source, table, folder, mixed=False):
+    """Split ``table`` into two file drops under ``folder``: at its median seq, or, if
+    ``mixed``, so that both hold rows of all arrival times."""
     rows = read_table(spark, source, table)
+    target = os.path.join(folder, f"{table}.parquet")
+    if mixed:
+        late = F.pmod(F.xxhash64("seq"), F.lit(2)) == 0
+        return target, rows.where(late), rows.where(~late)
     mid = rows.agg(F.percentile_approx("seq", 0.5)).first()[0]
     target = os.path.join(folder, f"{table}.parquet")
     first = rows.where(F.col("seq") <= mid)
@@ -23,10 +28,10 @@ def _drops(spark, source, table, folder):
     return target, first, second
 
 
-def _restart_case(spark, sf0001, table, job, batch):
+def _restart_case(spark, sf0001, table, job, batch, mixed=False):
     folder = tempfile.mkdtemp(prefix="stream-src-")
     work = tempfile.mkdtemp(prefix="stream-work-")
-    target, first, second = _drops(spark, sf0001, table, folder)
+    target, first, second = _drops(spark, sf0001, table, folder, mixed)
     first.write.parquet(target)
     after_first = job(spark, folder, work_dir=work).collect()
     assert_same(after_first, batch(first).collect())
@@ -39,24 +44,29 @@ def _restart_case(spark, sf0001, table, job, batch):
 
 
 def test_game_income_resumes(spark, sf0001):
-    _restart_case(spark, sf0001, "game_payments", games.game_income_resumable, games.game_income)
+    _restart_case(spark, sf0001, "game_payments", games.game_income_resumable, games.game_income,
+                  mixed=True)
 
 
 def test_pv_uv_upsert_resumes_without_double_counting(spark, sf0001):
-    _restart_case(spark, sf0001, "ad_events", ads.ad_pv_uv_upsert, ads.ad_pv_uv)
+    _restart_case(spark, sf0001, "ad_events", ads.ad_pv_uv_upsert, ads.ad_pv_uv,
+                  mixed=True)
 
 
 def test_top_n_table_revises_ranks(spark, sf0001):
-    _restart_case(spark, sf0001, "game_payments", games.game_income_top_n, games.zone_top_n)
+    _restart_case(spark, sf0001, "game_payments", games.game_income_top_n, games.zone_top_n,
+                  mixed=True)
 
 
 def test_salted_upsert_equals_plain_sum(spark, sf0001):
     _restart_case(spark, sf0001, "game_payments", games.game_income_salted_upsert,
-                  games.salted_zone_income)
+                  games.salted_zone_income,
+                  mixed=True)
 
 
 def test_cube_upsert_resumes(spark, sf0001):
-    _restart_case(spark, sf0001, "product_sales", sales.sales_cube_upsert, sales.sales_cube)
+    _restart_case(spark, sf0001, "product_sales", sales.sales_cube_upsert, sales.sales_cube,
+                  mixed=True)
 
 
 def test_word_count_hash_resumes(spark, sf0001):
@@ -214,3 +224,8 @@ def test_stream_forms_on_odd_tables(spark, odd):
 def test_window_history_stream_equals_batch(spark, sf0001):
     _stream_equals_batch(spark, sf0001, "ad_events", ads.ad_window_history_total_stream,
                          ads.ad_window_history_total)
+
+
+def test_hourly_counts_take_new_input_on_a_second_run(spark, sf0001):
+    _restart_case(spark, sf0001, "ad_events", ads.ad_hourly_counts_kv,
+                  lambda rows: ads.hourly_counts(rows))
