@@ -104,10 +104,14 @@ def fit_toxicity(labelled: DataFrame, label: str = "toxic", key: str = "doc_id",
     rows = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(label).alias("label"), F.col(text).alias("text"))
     sample = about(rows, "key", sample_rows).toPandas()
     y, texts = sample.label.to_numpy(float), pa.array(sample.text, pa.string())
+    parts = [b.column(0) for b in slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", 1 << 20)]
     model = ToxicityModel()
     if len(y) and 0 < y.mean() < 1:
-        hashes, starts, _ = word_hashes(*utf8(texts), WORD, STEM)
-        each = [np.unique(hashes[a:b]) for a, b in zip(starts, starts[1:], strict=False)]
+        each, lengths = [], []
+        for part in parts:
+            hashes, starts, _ = word_hashes(*utf8(part), WORD, STEM)
+            each += [np.unique(hashes[a:b]) for a, b in zip(starts, starts[1:], strict=False)]
+            lengths += np.diff(starts).tolist()
         words, number = np.unique(np.concatenate(each), return_inverse=True)
         toxic = np.repeat(y, [len(e) for e in each])
         counts = np.stack([np.bincount(number, 1 - toxic), np.bincount(number, toxic)])
@@ -118,7 +122,7 @@ def fit_toxicity(labelled: DataFrame, label: str = "toxic", key: str = "doc_id",
         chosen = odds / np.sqrt((1 / used).sum(0)) > LEAST_ERRORS
         model.words, model.scores = words[chosen], np.minimum(odds[chosen], 6.0)
         # Chance of each marking word in clean text gives the decay: the mean of exp(decay * score) is 1.
-        rate = (counts[0, chosen] + 0.5) / max(1, (np.diff(starts) * (1 - y)).sum())
+        rate = (counts[0, chosen] + 0.5) / max(1, (np.array(lengths) * (1 - y)).sum())
         low, high = 0.0, 50.0
         for _ in range(60):
             middle = (low + high) / 2
@@ -126,7 +130,7 @@ def fit_toxicity(labelled: DataFrame, label: str = "toxic", key: str = "doc_id",
             low, high = (middle, high) if mean < 1 else (low, middle)
         model.decay = max(low, 1e-3)
         model.scale = float(rate.sum())  # a segment can only begin at a marking word
-    x = np.array([model.evidence(p) for p in model.passages(texts)])
+    x = np.array([model.evidence(p) for part in parts for p in model.passages(part)])
     model.slope, model.intercept = logistic(x, y)
     return model
 
