@@ -23,8 +23,10 @@ TREES = 6
 LEAF = 300
 #: Vectors on which the trees' thresholds are fitted, at most; every vector is indexed.
 SAMPLE = 8192
-INTRODUCTIONS = 3
-BEAM = 150
+INTRODUCTIONS = 2
+BEAM = 300
+#: Steps of the walk broadcast what they ask for up to this many rows of less than 1 KB, and shuffle beyond.
+BROADCAST_ROWS = 200_000
 FOUND = "node long, near array<struct<distance:float,node:long>>"
 
 
@@ -105,13 +107,39 @@ def leaves(vectors: DataFrame, count: int) -> DataFrame:
     return vectors.select("node", "v").mapInArrow(run, "place long, node long, v binary")
 
 
+def nearest_met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The NEIGHBOURS nearest of all that each node (column `lists`: what it met, list by list) has met, each once."""
+    for batch in batches:
+        outer = batch.column("lists")
+        inner = outer.flatten()
+        met = inner.flatten()
+        row = np.repeat(np.repeat(np.arange(len(outer)), np.diff(outer.offsets)), np.diff(inner.offsets))
+        distance, other = met.field("distance").to_numpy(), met.field("node").to_numpy()
+        # The same pair may differ in the last digit from one meeting to the next: its nearest counts.
+        order = np.lexsort((distance, other, row))
+        row, distance, other = row[order], distance[order], other[order]
+        once = np.flatnonzero(np.diff(row, prepend=-1).astype(bool) | np.diff(other, prepend=-1).astype(bool))
+        once = once[np.lexsort((other[once], distance[once], row[once]))]
+        starts = np.searchsorted(row[once], np.arange(len(outer)))
+        kept = once[np.arange(len(once)) - starts[row[once]] < NEIGHBOURS]
+        near = pa.StructArray.from_arrays([pa.array(distance[kept]), pa.array(other[kept])], ["distance", "node"])
+        ends = np.searchsorted(row[kept], np.arange(len(outer) + 1)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.ListArray.from_arrays(ends, near)], names=["node", "near"])
+
+
 def merged(*found: DataFrame) -> DataFrame:
     """The nearest of all that each node has met."""
     rows = found[0]
     for more in found[1:]:
         rows = rows.union(more)
-    near = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, NEIGHBOURS)
-    return materialize(rows.groupBy("node").agg(near.alias("near")))
+    return materialize(rows.groupBy("node").agg(F.collect_list("near").alias("lists")).mapInArrow(nearest_met, FOUND))
+
+
+def links(graph: DataFrame) -> DataFrame:
+    """`node` and `other`: each node with its neighbours and with the nearest of those whose neighbour it is."""
+    known = graph.select("node", F.explode("near").alias("n")).select("node", F.col("n.node").alias("other"), "n.distance")
+    back = known.withColumn("k", F.row_number().over(W.partitionBy("other").orderBy("distance", "node"))).where(F.col("k") <= NEIGHBOURS // 2)
+    return known.select("node", "other").union(back.select("other", "node")).distinct()
 
 
 def neighbour_graph(vectors: DataFrame) -> DataFrame:
@@ -119,42 +147,71 @@ def neighbour_graph(vectors: DataFrame) -> DataFrame:
     meet = lambda rows, most: rows.repartition("place").sortWithinPartitions("place").mapInArrow(each_group(most), FOUND)
     graph = merged(meet(leaves(vectors, vectors.count()), NEIGHBOURS))
     for _ in range(INTRODUCTIONS):
-        known = graph.select("node", F.explode("near").alias("n")).select("node", F.col("n.node").alias("other"), "n.distance")
-        back = known.withColumn("k", F.row_number().over(W.partitionBy("other").orderBy("distance", "node"))).where(F.col("k") <= NEIGHBOURS // 2)
-        guests = known.select(F.col("node").alias("place"), F.col("other").alias("node")).union(back.select("other", "node")).union(graph.select("node", "node")).distinct()
+        guests = links(graph).select(F.col("node").alias("place"), F.col("other").alias("node")).union(graph.select("node", "node"))
         graph = merged(graph, meet(guests.join(vectors, "node").select("place", "node", "v"), NEIGHBOURS // 4))
     return graph
 
 
+def gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Squared distance of `v` and `q`, where it is no more than `worst`."""
+    for batch in batches:
+        if batch.num_rows:
+            score = np.square(matrix(batch.column("v")) - matrix(batch.column("q"))).sum(1)
+            near = pa.array(score <= batch.column("worst").to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column("own"), batch.column("node"), pa.array(score)], names=["own", "node", "score"]).filter(near)
+
+
+def small(rows: DataFrame, count: int) -> DataFrame:
+    """`rows`, to be broadcast if they are few."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
+def walk(starts: DataFrame, graph: DataFrame, vectors: DataFrame) -> DataFrame:
+    """`own` and `node`: the BEAM nearest nodes found from each node `own` of `starts`.
+
+    In each step, all nodes among the nearest that were not asked before name their
+    neighbours. The walk ends when none is left to ask. Only the nearest BEAM are
+    remembered: a node that once fell out of them is too far to come in again.
+    """
+    edges = materialize(links(graph))
+    places = materialize(starts.join(vectors, starts["own"] == vectors["node"]).select("own", F.col("v").alias("q")))
+    count = places.count()
+    nearest_first = W.partitionBy("own").orderBy("score", "node")
+    beam = places.select("own", F.col("own").alias("node"), F.lit(0.0).cast("float").alias("score"), F.lit(False).alias("asked"))
+    while True:
+        asking = beam.where("NOT asked").select("own", "node")
+        number = asking.count()
+        if not number:
+            return beam.select("own", "node")
+        reached = edges.join(small(asking, number), "node").select("own", F.col("other").alias("node")).repartition("node").distinct()
+        worst = beam.groupBy("own").agg(F.when(F.count("*") >= BEAM, F.max("score")).otherwise(F.lit(float("inf"))).cast("float").alias("worst"))
+        scored = reached.join(vectors, "node").join(small(places.join(worst, "own"), count), "own").select("own", "node", "v", "q", "worst").mapInArrow(gaps, "own long, node long, score float")
+        known = beam.withColumn("asked", F.lit(True)).union(scored.withColumn("asked", F.lit(False)))
+        once = known.groupBy("own", "node").agg(F.min("score").alias("score"), F.max("asked").alias("asked"))
+        beam = materialize(once.withColumn("k", F.row_number().over(nearest_first)).where(F.col("k") <= BEAM).drop("k"))
+
+
 def nearest_vectors(rows: DataFrame, is_query: str, most: int = 10, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score`: for each row that `is_query` holds for, its `most` nearest other rows found.
 
     `score` is the Euclidean distance in double precision; ties go to the smaller
     id. Vectors that are NULL, all zero, or hold a NULL or non-finite component take
-    no part. Equal vectors are one node of the graph.
+    no part; a repeated row counts once. Equal vectors are one node of the graph, and queries with equal vectors
+    share one walk.
     """
     good = usable(rows, key, vector)
     alike = materialize(good.groupBy("v").agg(F.min("id").alias("node")))
     packed = materialize(packed_vectors(alike))
-    graph = neighbour_graph(packed)
-    members = materialize(good.join(alike, "v").select("node", "id"))
-    asked = members.where(F.expr(is_query.replace(key, "id"))).join(alike, "node")
-    queries = materialize(asked.select(F.col("id").alias("query_id"), F.col("v").alias("q"), F.col("node").alias("own")))
+    members = materialize(good.join(alike, "v").select("node", "id").distinct())
+    queries = members.where(F.expr(is_query.replace(key, "id"))).select(F.col("node").alias("own"), F.col("id").alias("query_id"))
+    found = walk(queries.select("own").distinct(), neighbour_graph(packed), packed)
     gap = F.sqrt(F.expr("aggregate(zip_with(q, v, (a, b) -> (double(a) - double(b)) * (double(a) - double(b))), double(0), (s, x) -> s + x)"))
-    seen = materialize(queries.select("query_id", F.col("own").alias("node"), F.lit(0.0).alias("score"), F.lit(0).alias("step")))
-    best = W.partitionBy("query_id").orderBy("score", "node")
-    step = 0
-    while True:
-        edge = seen.withColumn("k", F.row_number().over(best)).where(f"k <= {BEAM} AND step = {step}")
-        if edge.isEmpty():
-            break
-        step += 1
-        new = edge.join(graph, "node").select("query_id", F.explode("near.node").alias("node")).distinct().join(seen, ["query_id", "node"], "left_anti")
-        scored = new.join(alike, "node").join(queries.select("query_id", "q"), "query_id").select("query_id", "node", gap.alias("score"), F.lit(step).alias("step"))
-        seen = materialize(seen.union(scored))
-    near = seen.withColumn("k", F.rank().over(W.partitionBy("query_id").orderBy("score"))).where(F.col("k") <= most + 1).select("query_id", "node", "score")
+    pairs = found.join(alike, "node").join(alike.select(F.col("node").alias("own"), F.col("v").alias("q")), "own").select("own", "node", gap.alias("score"))
+    # One more than asked for, since a query is among its own nearest.
     first = members.withColumn("k", F.row_number().over(W.partitionBy("node").orderBy("id"))).where(F.col("k") <= most + 1).select("node", "id")
-    ranked = near.join(first, "node").where("id != query_id").withColumn("rank", F.row_number().over(W.partitionBy("query_id").orderBy("score", "id")))
+    near = pairs.withColumn("k", F.rank().over(W.partitionBy("own").orderBy("score"))).where(F.col("k") <= most + 1).join(first, "node")
+    near = near.withColumn("k", F.row_number().over(W.partitionBy("own").orderBy("score", "id"))).where(F.col("k") <= most + 1).select("own", "id", "score")
+    ranked = near.join(queries, "own").where("id != query_id").withColumn("rank", F.row_number().over(W.partitionBy("query_id").orderBy("score", "id")))
     return ranked.where(F.col("rank") <= most).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
