@@ -109,7 +109,8 @@ def forest(sets: list[np.ndarray], share: Fraction) -> list[tuple[int, int]]:
     owner = np.repeat(np.arange(len(sets)), sizes)
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     order = np.argsort(codes, kind="stable")
-    lists, begin = owner[order], np.concatenate([[0], np.cumsum(np.bincount(codes))])
+    lists, listed, elements = owner[order], codes[order], codes.max(initial=-1) + 1
+    begin = np.searchsorted(listed, np.arange(elements + 1))
     at, left, out = np.concatenate([[0], np.cumsum(sizes)]), np.ones(len(sets), bool), []
     for root in range(len(sets)):
         if not left[root]:
@@ -117,9 +118,12 @@ def forest(sets: list[np.ndarray], share: Fraction) -> list[tuple[int, int]]:
         left[root] = False
         waiting = [root]
         while waiting and left.any():
+            # Sets already joined need no further count: drop them once they fill half of the lists.
+            if 2 * sizes[left].sum() < len(lists):
+                lists, listed = lists[left[lists]], listed[left[lists]]
+                begin = np.searchsorted(listed, np.arange(elements + 1))
             one = waiting.pop()
             own = codes[at[one] : at[one + 1]]
-            counts = np.zeros(len(sets), np.int64)
             long = begin[own + 1] - begin[own]
             places = np.repeat(begin[own] - np.concatenate([[0], np.cumsum(long)[:-1]]), long) + np.arange(long.sum())
             counts = np.bincount(lists[places], minlength=len(sets))
