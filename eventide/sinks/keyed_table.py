@@ -59,12 +59,15 @@ class KeyedTable:
         """Batch ids whose rows are visible, ascending."""
         return sorted({int(r["batch_id"]) for r in self._log()})
 
-    def _state(self, log: list | None = None) -> tuple[dict[int, int], StructType | None]:
-        """Current version of each bucket, and the table's schema."""
+    def _state(self, log: list | None = None, before: int | None = None
+               ) -> tuple[dict[int, int], StructType | None]:
+        """Version of each bucket, now or before batch ``before``, and the table's schema."""
         versions: dict[int, int] = {}
         schema = None
         for r in self._log() if log is None else log:
             bucket, batch = int(r["bucket"]), int(r["batch_id"])
+            if before is not None and batch >= before:
+                continue
             if bucket >= 0 and batch >= versions.get(bucket, batch):
                 versions[bucket] = batch
             if r["schema"]:
@@ -85,16 +88,20 @@ class KeyedTable:
             out = out.unionByName(part)
         return out
 
-    def read(self) -> DataFrame | None:
-        """The current table, or ``None`` before the first commit."""
-        versions, schema = self._state()
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The current table, or ``None`` before the first commit.
+
+        With ``before``, the table as the batches below that id left it: a batch
+        that reads its own target this way computes the same rows when replayed.
+        """
+        versions, schema = self._state(before=before)
         if schema is None:
             return None
         return self._read_buckets(versions, schema).drop(BUCKET)
 
-    def lookup(self, keys: DataFrame) -> DataFrame | None:
-        """Current rows for the given keys, reading only the buckets they fall in."""
-        versions, schema = self._state()
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame | None:
+        """Rows of the given keys (``before`` as in `read`), from only the buckets they fall in."""
+        versions, schema = self._state(before=before)
         if schema is None:
             return None
         wanted = {r[0] for r in keys.select(self._bucket_of()).distinct().collect()}

@@ -179,13 +179,13 @@ def late_split_stream(stream: DataFrame, key: str, time_col: str, seq: str, size
     ``seq`` order, minus ``delay_us``: the high-water mark stored after the
     previous micro-batch, combined with the chunked running maximum inside
     the batch.  Rows whose tumbling window had closed go to ``late``; on-time
-    rows are counted per (key, window) and added into ``counts``.  The new
-    high-water mark is stored last, under the same batch id, so a replayed
-    batch sees the same mark and changes nothing twice.
+    rows are counted per (key, window) and added into ``counts``.  A batch
+    reads the mark and the counts as the batches before it left them, so a
+    replayed batch writes the same rows again.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = marks.read()
+        stored = marks.read(before=batch_id)
         hwm = stored.first()["hwm"] if stored is not None else None
         rows = batch.withColumn("_t", epoch_us(time_col)).persist()
         tagged = None
@@ -206,7 +206,7 @@ def late_split_stream(stream: DataFrame, key: str, time_col: str, seq: str, size
             added = (tagged.where(~F.col("_late"))
                      .groupBy(key, "window_start", "window_end")
                      .agg(F.count(F.lit(1)).alias("_inc")))
-            before = counts.lookup(added.select(key, "window_start"))
+            before = counts.lookup(added.select(key, "window_start"), before=batch_id)
             if before is not None:
                 added = (added.join(before.select(key, "window_start", "actions"),
                                     [key, "window_start"], "left"))
@@ -237,11 +237,12 @@ def timers_stream(stream: DataFrame, key: str, time_col: str, seq: str, after_us
     high-water mark and earlier rows of the batch).  Timers wait in
     ``pending`` (keyed by key and time, so a timer set twice is one timer);
     when a micro-batch raises the high-water mark to or past a timer, the
-    timer is written to ``fired`` once and removed from ``pending``.
+    timer is written to ``fired`` once and removed from ``pending``.  A replayed
+    batch reads mark and timers as they were before it, and so fires the same.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = marks.read()
+        stored = marks.read(before=batch_id)
         hwm = stored.first()["hwm"] if stored is not None else None
         rows = batch.withColumn("_t", epoch_us(time_col)).persist()
         try:
@@ -252,7 +253,7 @@ def timers_stream(stream: DataFrame, key: str, time_col: str, seq: str, after_us
             seen = F.greatest(F.col("_in"), F.lit(hwm).cast("long"))
             new = (scanned.where(seen.isNotNull())
                    .select(key, (seen + after_us).alias("fire")).distinct())
-            waiting = pending.read()
+            waiting = pending.read(before=batch_id)
             due = F.col("fire") <= F.lit(new_mark).cast("long")
             old = (waiting.select(key, "fire") if waiting is not None
                    else new.where(F.lit(False)))

@@ -166,6 +166,21 @@ def test_remote_lookup_keeps_rows_and_times_out(spark):
     assert len(slow) == 20 and all(r["name"] is None for r in slow)
 
 
+class _PartlyHungStore(KeyValueStore):
+    """A made-up store that hangs on keys below 2."""
+
+    def lookup(self, keys):
+        time.sleep(30 if min(keys) < 2 else 0)
+        return {k: f"name{k}" for k in keys}
+
+
+def test_remote_lookup_answers_keys_behind_hung_requests(spark):
+    facts = spark.range(7).select(F.col("id").alias("cid")).coalesce(1)
+    got = remote_lookup(facts, _PartlyHungStore(), "cid", "name", batch_keys=1, in_flight=2,
+                        timeout_s=0.5).collect()
+    assert [r["name"] for r in got] == [None, None] + [f"name{k}" for k in range(2, 7)]
+
+
 # ------------------------------------------------------------- table laws
 
 def test_repartition_by_product_colocates(spark, sf001):

@@ -4,11 +4,14 @@ one uninterrupted run, and a rerun without new input changes nothing."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import ads, custom, games, items, orders, sales, topics
 from eventide.sinks.keyed_table import KeyedTable
 from eventide.sources.tables import read_table
+from eventide.streaming import jobs
+from eventide.streaming.runner import foreach_batch
 
 from tests.oracle import assert_same
 
@@ -229,3 +232,24 @@ def test_window_history_stream_equals_batch(spark, sf0001):
 def test_hourly_counts_take_new_input_on_a_second_run(spark, sf0001):
     _restart_case(spark, sf0001, "ad_events", ads.ad_hourly_counts_kv,
                   lambda rows: ads.hourly_counts(rows))
+
+
+@pytest.mark.parametrize("stream_job", [items.late_actions_stream, items.user_timers_stream])
+def test_replayed_batches_change_nothing(spark, sf0001, monkeypatch, stream_job):
+    """Every batch handler runs twice, as after a stop just before Spark records the batch."""
+    def tables(out):
+        return [t.collect() for t in (out if isinstance(out, tuple) else (out,))]
+
+    want = tables(stream_job(spark, sf0001, work_dir=tempfile.mkdtemp(prefix="stream-work-")))
+
+    def twice(stream, mode, handle):
+        def run(batch, batch_id):
+            handle(batch, batch_id)
+            handle(batch, batch_id)
+        return foreach_batch(stream, mode, run)
+
+    monkeypatch.setattr(jobs, "foreach_batch", twice)
+    got = tables(stream_job(spark, sf0001, work_dir=tempfile.mkdtemp(prefix="stream-work-")))
+    for mine, theirs in zip(got, want, strict=True):
+        assert theirs
+        assert_same(mine, theirs)
