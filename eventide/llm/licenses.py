@@ -36,12 +36,16 @@ NOTICES = [
 ]
 
 
-def shingles(text: Column) -> Column:
-    """Hashes of each run of three words, in order; a text with fewer words has none."""
-    words = F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.xxhash64(a, b))
-    threes = F.zip_with(pairs, F.slice(words, 3, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.xxhash64(a, b))
-    return F.when(F.size(words) >= WORDS, F.slice(threes, 1, F.greatest(F.size(words) - (WORDS - 1), F.lit(0))))
+def shingled(rows: DataFrame, text: str) -> DataFrame:
+    """`text` replaced by `all`: hashes of each run of three words, in order. A text with fewer words has none.
+
+    Each step is a column of its own, so that no text is split more than once.
+    """
+    words = rows.withColumn("words", F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")).drop(text)
+    sized = words.withColumn("runs", F.greatest(F.size("words") - (WORDS - 1), F.lit(0)))
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.col("runs") + 1), lambda a, b: F.xxhash64(a, b))
+    threes = F.zip_with(F.slice(pairs, F.lit(1), F.col("runs")), F.slice("words", F.lit(3), F.col("runs")), lambda a, b: F.xxhash64(a, b))
+    return sized.withColumn("all", threes).drop("words", "runs")
 
 
 def bands(values: Column) -> Column:
@@ -64,24 +68,25 @@ def scan_licenses(documents: DataFrame, templates: DataFrame, key: str = "doc_id
     nothing. `share` is the part of the notice's shingles found in one window,
     `word` the number of the window's first word. NULL and empty texts match nothing.
     """
-    known = templates.select("license", F.array_distinct(shingles(F.col("text"))).alias("notice")).where(F.size("notice") > 0).distinct()
+    known = shingled(templates.select("license", "text"), "text").select("license", F.array_distinct("all").alias("notice")).where(F.size("notice") > 0).distinct()
     known = known.withColumn("width", F.pow(F.lit(2), F.ceil(F.log2(F.size("notice"))) + 1).cast("int"))
     parts = known.select(F.explode("notice").alias("shingle")).distinct()
     size = parts.count()
     widths = [r["width"] for r in known.select("width").distinct().orderBy("width").collect()]
-    rows = documents.select(F.col(key).alias("key"), shingles(F.col(text)).alias("all")).where("all IS NOT NULL")
+    rows = shingled(documents.select(F.col(key).alias("key"), F.col(text).alias("text")), "text")
+    places = F.sequence(F.lit(0), F.size("all") - 1)
     if size <= BROADCAST_ROWS // 100:
         # Windows without any template's shingle can't match, and most texts have no other windows.
-        marks = F.array(*[F.lit(r["shingle"]) for r in parts.collect()]) if size else F.array().cast("array<long>")
-        rows = materialize(rows.where(F.arrays_overlap("all", marks)))
-        held = lambda window: F.arrays_overlap(window, marks)
-    else:
-        held = lambda window: F.lit(True)
-    steps = F.array(*[F.struct(F.lit(w).alias("width"), F.lit(w // 2).alias("step")) for w in widths]) if widths else F.expr("array(named_struct('width', 1, 'step', 1))")
-    windows = rows.select("key", "all", F.explode(steps).alias("s")).select(
-        "key", "all", "s.width", F.explode(F.sequence(F.lit(0), F.size("all") - 1, F.col("s.step"))).alias("word")).select(
-        "key", "width", "word", F.array_distinct(F.slice("all", F.col("word") + 1, F.col("width"))).alias("window")).where(held(F.col("window")))
-    windows = materialize(windows)
+        marks = [r["shingle"] for r in parts.collect()]
+        places = F.array_compact(F.transform("all", lambda shingle, place: F.when(shingle.isin(marks), place)))
+    rows = rows.withColumn("places", F.when(F.size("all") > 0, places))
+    # Windows begin at each half of their width, so that two of each width hold a place.
+    begins = F.array_distinct(F.flatten(F.transform("places", lambda place: F.array(*[
+        F.struct(F.lit(w).alias("width"), ((F.floor(place / (w // 2)) - back) * (w // 2)).cast("int").alias("word")) for w in widths for back in (0, 1)]))))
+    begins = begins if widths else F.expr("cast(NULL AS array<struct<width:int,word:int>>)")
+    # An outer explode keeps the filter above it: below, Spark would compute the shingles once more for it.
+    windows = materialize(rows.withColumn("w", F.explode_outer(begins)).where("w.word >= 0").select(
+        "key", "w.width", "w.word", F.array_distinct(F.slice("all", F.col("w.word") + 1, F.col("w.width"))).alias("window")))
     banded = known.select("license", "notice", "width", F.explode(bands(F.col("notice"))).alias("band"))
     banded = F.broadcast(banded) if size <= BROADCAST_ROWS // 100 else banded
     share = F.size(F.array_intersect("window", "notice")) / F.size("notice")
