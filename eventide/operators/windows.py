@@ -37,25 +37,38 @@ def with_window(df: DataFrame, time_col: str, size: str | int,
 
 
 def window_aggregate(df: DataFrame, time_col: str, size: str | int, keys: Sequence[str],
-                     aggs: Sequence[Column], slide: str | int | None = None) -> DataFrame:
+                     aggs: Sequence[Column], slide: str | int | None = None,
+                     combine: Sequence[Column] = ()) -> DataFrame:
     """Aggregate per key and time window (tumbling, or sliding when ``slide`` is given).
 
     The aggregate is a plain ``groupBy``: Spark combines partial results on the
     map side, so a hot key only costs one partial row per task.
+
+    ``combine`` adds up the columns that ``aggs`` makes.  When it is given and
+    ``slide`` divides ``size``, rows are aggregated once per pane of ``slide``, and
+    the panes rather than the rows are copied into the windows that hold them.
     """
+    if combine and slide is not None and duration_us(size) % duration_us(slide) == 0:
+        df = df.groupBy(*keys, floor_time(time_col, slide).alias("_pane")).agg(*aggs)
+        time_col, aggs = "_pane", combine
     windowed = with_window(df, time_col, size, slide)
     return windowed.groupBy(*keys, "window_start", "window_end").agg(*aggs)
 
 
 def cumulate_aggregate(df: DataFrame, time_col: str, step: str | int, max_size: str | int,
-                       keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
+                       keys: Sequence[str], aggs: Sequence[Column],
+                       combine: Sequence[Column]) -> DataFrame:
     """Cumulating windows: within each period of ``max_size`` the windows share a start
-    and end at every ``step``; a row counts in each window of its period ending after it."""
+    and end at every ``step``; a row counts in each window of its period ending after it.
+
+    Rows are aggregated once per step; ``combine`` adds up the steps' columns.
+    """
     step_us, max_us = duration_us(step), duration_us(max_size)
     if max_us % step_us:
         raise ValueError("max_size must be a multiple of step")
     steps = max_us // step_us
-    us = epoch_us(time_col)
+    df = df.groupBy(*keys, floor_time(time_col, step).alias("_pane")).agg(*aggs)
+    us = epoch_us("_pane")
     period_start = us - F.pmod(us, F.lit(max_us))
     first = F.floor((us - period_start) / F.lit(step_us)).cast("int") + 1
     exploded = (df.withColumn("_p", period_start)
@@ -63,7 +76,7 @@ def cumulate_aggregate(df: DataFrame, time_col: str, step: str | int, max_size:
     exploded = (exploded.withColumn("window_start", from_epoch_us(F.col("_p")))
                 .withColumn("window_end",
                             from_epoch_us(F.col("_p") + F.col("_k").cast("long") * step_us)))
-    return exploded.groupBy(*keys, "window_start", "window_end").agg(*aggs)
+    return exploded.groupBy(*keys, "window_start", "window_end").agg(*combine)
 
 
 def sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap: str | int,

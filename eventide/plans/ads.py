@@ -46,7 +46,8 @@ def window_pv(events: DataFrame, time_col: str, size: str, slide: str | None = N
               ) -> DataFrame:
     """Rows per ad, event type and time window on ``time_col``."""
     counts = window_aggregate(keyed_ads(events).select("aid", "eid", time_col), time_col, size,
-                              ["aid", "eid"], [F.count(F.lit(1)).alias("pv")], slide=slide)
+                              ["aid", "eid"], [F.count(F.lit(1)).alias("pv")], slide=slide,
+                              combine=[F.sum("pv").alias("pv")])
     return counts.select("aid", "eid", "window_start", "window_end", "pv")
 
 
@@ -80,7 +81,8 @@ def cumulate_pv(events: DataFrame, step: str = "10 s", max_size: str = "60 s") -
     """Cumulating counts: within each minute of arrival time, the count so far at
     every 10 s step, per ad and event type."""
     out = cumulate_aggregate(keyed_ads(events).select("aid", "eid", "ingest_ts"), "ingest_ts",
-                             step, max_size, ["aid", "eid"], [F.count(F.lit(1)).alias("pv")])
+                             step, max_size, ["aid", "eid"], [F.count(F.lit(1)).alias("pv")],
+                             [F.sum("pv").alias("pv")])
     return out.select("aid", "eid", "window_start", "window_end", "pv")
 
 
@@ -231,16 +233,6 @@ FROM c WHERE seq >= restart GROUP BY aid, eid, hour
 """
 
 
-def ad_hourly_counts_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly key-value entries as a full replay leaves them."""
-    return hourly_counts(read_table(spark, folder, "ad_events"))
-
-
-def ad_non_view_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-view event log as a full replay leaves it."""
-    return non_view_events(read_table(spark, folder, "ad_events"))
-
-
 # ------------------------------------------------------------ stream jobs
 
 def ad_pv_uv_upsert(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import new_work_dir
+from eventide.session import new_work_dir, qualified
 from eventide.sinks.batch_folder import BatchFolder
 from eventide.sinks.fan_out import console_target, fan_out
 from eventide.sinks.row_writer import JsonLinesWriter
@@ -24,7 +24,7 @@ def custom_source(spark: SparkSession, folder: str) -> DataFrame:
     (one input partition per Parquet row group)."""
     message_log.register(spark)
     return spark.read.format("message_log").option(
-        "path", table_path(folder, "topic_records")).load()
+        "path", qualified(spark, table_path(folder, "topic_records"))).load()
 
 
 def custom_source_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
@@ -33,7 +33,7 @@ def custom_source_stream(spark: SparkSession, folder: str, work_dir: str | None
     message_log.register(spark)
     work = work_dir or new_work_dir(spark, "custom_source")
     reader = spark.readStream.format("message_log").option(
-        "path", table_path(folder, "topic_records"))
+        "path", qualified(spark, table_path(folder, "topic_records")))
     if topics:
         reader = reader.option("topics", topics)
     sink = BatchFolder(spark, f"{work}/messages")
@@ -55,7 +55,7 @@ def custom_sink(spark: SparkSession, folder: str, work_dir: str | None = None) -
     out = f"{work}/rows"
     events = stream_table(spark, folder, "ad_events").select(
         "seq", F.col("ts").cast("string").alias("ts"), "uid", "aid", "eid")
-    run_available(events.writeStream.foreach(JsonLinesWriter(out)), f"{work}/checkpoint")
+    run_available(events.writeStream.foreach(JsonLinesWriter(qualified(spark, out))), f"{work}/checkpoint")
     return spark.read.schema("seq long, ts string, uid string, aid string, eid string").json(
         out).withColumn("ts", F.col("ts").cast("timestamp_ntz"))
 
@@ -65,16 +65,15 @@ CUSTOM_SINK_SQL = "SELECT seq, ts, uid, aid, eid FROM ad_events"
 
 # ------------------------------------------------------------------- fan-out
 
-def sink_fan_out(spark: SparkSession, folder: str, work_dir: str | None = None,
-                 show_rows: int = 3) -> DataFrame:
-    """Send the ad event stream to a console, a Parquet table and a JSON folder,
-    computing each micro-batch once; returns what the two stored outputs hold,
-    labelled by output."""
+def sink_fan_out(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Send the ad event stream to a Parquet table and a JSON folder, with a line on
+    the console for each batch, computing each micro-batch once; returns what the two
+    outputs hold, labelled by output."""
     work = work_dir or new_work_dir(spark, "sink_fan_out")
     table = BatchFolder(spark, f"{work}/table")
     files = BatchFolder(spark, f"{work}/folder", fmt="json")
     events = stream_table(spark, folder, "ad_events").select("seq", "uid", "aid", "eid")
-    handler = fan_out({"console": console_target("ad_events", show_rows),
+    handler = fan_out({"console": console_target("ad_events"),
                        "table": table.write, "folder": files.write})
     run_available(foreach_batch(events, "append", handler), f"{work}/checkpoint")
     schema = "seq long, uid string, aid string, eid string, batch_id long"

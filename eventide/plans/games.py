@@ -78,7 +78,8 @@ def window_zone_top_n(payments: DataFrame, size: str, slide: str | None = None,
                       n: int = 3, time_col: str = "ingest_ts") -> DataFrame:
     """Per game and time window, the ``n`` zones with the highest income."""
     sums = window_aggregate(zoned(payments).select("gid", "zid", "money", time_col), time_col,
-                            size, ["gid", "zid"], [F.sum("money").alias("money")], slide=slide)
+                            size, ["gid", "zid"], [F.sum("money").alias("money")], slide=slide,
+                            combine=[F.sum("money").alias("money")])
     ranked = top_n(sums, ["window_start", "gid"], zone_order(), n)
     return ranked.select("window_start", "window_end", "gid", "rank", "zid", "money")
 
@@ -291,11 +292,6 @@ FROM game_payments
 """
 
 
-def game_income_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Payments and income per game over all payments."""
-    return game_income(read_table(spark, folder, "game_payments"))
-
-
 # ------------------------------------------------------------ stream jobs
 
 def game_income_salted_upsert(spark: SparkSession, folder: str, work_dir: str | None = None

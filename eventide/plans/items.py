@@ -37,7 +37,8 @@ def hot_items(actions: DataFrame, size: str = "60 s", slide: str = "10 s",
     kept = actions.where(F.col("pid").isNotNull() & F.col("cid").isNotNull()
                          & F.col("event").isNotNull()).select("ts", "cid", "event", "pid")
     counts = window_aggregate(kept, "ts", size, ["cid", "event", "pid"],
-                              [F.count(F.lit(1)).alias("counts")], slide=slide)
+                              [F.count(F.lit(1)).alias("counts")], slide=slide,
+                              combine=[F.sum("counts").alias("counts")])
     ranked = top_n(counts, ["window_start", "cid", "event"],
                    [F.col("counts").desc(), F.col("pid").asc()], n, "ord")
     return ranked.select("window_start", "window_end", "cid", "event", "ord", "pid", "counts")

@@ -69,11 +69,6 @@ def brand_totals(sales: DataFrame) -> DataFrame:
                                       F.sum("money").alias("money"))
 
 
-def sales_brand_totals_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Total sales and count per brand."""
-    return brand_totals(read_table(spark, folder, "product_sales"))
-
-
 SALES_BRAND_TOTALS_SQL = """
 SELECT brand, count(*) AS sales, sum(money) AS money FROM product_sales GROUP BY brand
 """

@@ -326,23 +326,6 @@ WHERE topic = 'lines' AND value IS NOT NULL AND NOT starts_with(value, 'error')
 """
 
 
-def word_count_kv_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The WordCount hash entries as a full replay leaves them."""
-    return word_count_hash(read_table(spark, folder, "topic_records"))
-
-
-def user_rows_valid_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid user rows, one per message, as the user table holds them after a full run."""
-    valid, _ = valid_user_rows(read_table(spark, folder, "topic_records"))
-    return valid
-
-
-def text_relay_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The relayed messages, one per delivered message."""
-    out, _ = relay_messages(read_table(spark, folder, "topic_records"))
-    return out
-
-
 # ------------------------------------------------------------ stream jobs
 
 def word_count_kv(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:

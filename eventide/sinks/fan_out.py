@@ -29,11 +29,10 @@ def fan_out(targets: Mapping[str, Target]) -> Callable[[DataFrame, int], None]:
     return handle
 
 
-def console_target(label: str, rows: int = 5) -> Target:
-    """A console output printing the batch id, its row count and a few rows."""
+def console_target(label: str) -> Target:
+    """A progress line on the console: label, batch id and row count of each batch."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"[{label}] batch {batch_id}: {batch.count()} rows")
-        batch.show(rows, truncate=False)
 
     return show
