@@ -46,13 +46,19 @@ class WordTokenizer:
         self.whole.no_truncation()
         self.whole.no_padding()
         spec = json.loads(source)
-        self.added = [t["content"] for t in spec["added_tokens"]]
+        added = [t["content"] for t in spec["added_tokens"]]
+        self.added = regex.compile("|".join(map(regex.escape, added)) or r"(?!)")
+        self.letters_are_words = not any(a.strip().isalpha() for a in added)
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = {b: c for c, b in byte_characters().items()}
         self.cached: dict[str, list[int]] = {}
+        self.pieces: dict[str, list[int]] = {}
 
     def words(self, piece: str) -> list[str] | None:
-        if not self.plain.fullmatch(piece) or any(a in piece for a in self.added):
+        """Words of a piece; None if the whole tokenizer has to see it."""
+        if self.letters_are_words and piece.isascii() and (word := piece.lstrip(" ")).isalpha():
+            return [word.lower()]
+        if not self.plain.fullmatch(piece) or self.added.search(piece):
             return None
         return self.pattern.findall(piece.lower())
 
@@ -60,15 +66,20 @@ class WordTokenizer:
         """Ids of all texts, and where each text starts among them."""
         pieces, codes, starts = distinct_pieces(texts)
         pieces = pieces.to_pylist()
-        split = [self.words(piece) for piece in pieces]
-        other = iter(self.whole.encode_batch([p for p, words in zip(pieces, split, strict=True) if words is None], add_special_tokens=False))
+        new = [piece for piece in pieces if piece not in self.pieces]
+        split = [self.words(piece) for piece in new]
+        other = iter(self.whole.encode_batch([p for p, words in zip(new, split, strict=True) if words is None], add_special_tokens=False))
         seen = {word for words in split if words for word in words}
-        known = self.cached
+        known, whole = self.cached, self.pieces
         for word in seen - known.keys():
             known[word] = [t.id for t in self.whole.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
-        ids = [next(other).ids if words is None else known[words[0]] if len(words) == 1 else [i for word in words for i in known[word]] for words in split]
+        for piece, words in zip(new, split, strict=True):
+            whole[piece] = next(other).ids if words is None else known[words[0]] if len(words) == 1 else [i for word in words for i in known[word]]
+        ids = [whole[piece] for piece in pieces]
         if len(known) > CACHED_WORDS:
             self.cached = {word: known[word] for word in seen}
+        if len(whole) > CACHED_WORDS:
+            self.pieces = dict(zip(pieces, ids, strict=True))
         flat, places = gather(ids, codes, pa.uint32())
         return flat, places[starts]
 
