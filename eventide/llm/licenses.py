@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
+from eventide.llm.notices import NOTICES
 from eventide.session import materialize
 
 WORDS = 3
@@ -20,21 +20,6 @@ LEAST_SHARE = 0.8
 BANDS = 24
 BROADCAST_ROWS = 1_000_000
 
-#: Common notices of public licenses, by SPDX identifier.
-NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-]
-
 
 def shingled(rows: DataFrame, text: str) -> DataFrame:
     """`text` replaced by `all`: hashes of each run of three words, in order. A text with fewer words has none.
@@ -60,16 +45,34 @@ def bands(values: Column) -> Column:
 ORDERS = [((k * 0x9E3779B97F4A7C15 + 0x5851F42D4C957F2D) % (1 << 64)) - (1 << 63) for k in range(1, BANDS + 1)]
 
 
+def variants(known: DataFrame) -> DataFrame:
+    """`id` and `variants`: for each notice, the shingles that tell it (`own`) and another license's like notice (`other`) apart."""
+    one = known.select("id", "license", "notice")
+    two = one.select(*[F.col(c).alias(f"{c}_2") for c in one.columns])
+    parts = one.select("id", "license", F.size("notice").alias("size"), F.explode("notice").alias("shingle"))
+    others = parts.select(*[F.col(c).alias(f"{c}_2") for c in ("id", "license", "size")], "shingle")
+    alike = parts.join(others, "shingle").where("license != license_2").groupBy("id", "id_2").agg(F.count("*").alias("common"), F.min(F.least("size", "size_2")).alias("least"))
+    pairs = alike.where("2 * common >= least").select("id", "id_2").join(one, "id").join(two, "id_2")
+    apart = F.struct(F.array_except("notice", "notice_2").alias("own"), F.array_except("notice_2", "notice").alias("other"))
+    return pairs.groupBy("id").agg(F.collect_list(apart).alias("variants"))
+
+
+def told_apart(window: Column, own: Column, other: Column) -> Column:
+    """Whether a window holds half of `own`, or at least follows it in most places where it and `other` differ."""
+    held, missing = F.size(F.array_intersect(window, own)), F.size(other) - F.size(F.array_intersect(window, other))
+    return ((F.size(own) > 0) & (2 * held >= F.size(own))) | (2 * (held + missing) > F.size(own) + F.size(other))
+
+
 def scan_licenses(documents: DataFrame, templates: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`key`, `license`, `share` and `word`: each license whose notice a text holds, with the best match.
 
-    Where two notices of like length match nearby, the one that the text holds more of counts.
+    Of two licenses' notices that share most of their words, one counts where the text holds what tells it from the other.
     `templates` has `license` and `text`; a template shorter than WORDS words finds
     nothing. `share` is the part of the notice's shingles found in one window,
     `word` the number of the window's first word. NULL and empty texts match nothing.
     """
     known = shingled(templates.select("license", "text"), "text").select("license", F.array_distinct("all").alias("notice")).where(F.size("notice") > 0).distinct()
-    known = known.withColumn("width", F.pow(F.lit(2), F.ceil(F.log2(F.size("notice"))) + 1).cast("int"))
+    known = known.withColumn("id", F.xxhash64("license", "notice")).withColumn("width", F.pow(F.lit(2), F.ceil(F.log2(F.size("notice"))) + 1).cast("int"))
     parts = known.select(F.explode("notice").alias("shingle")).distinct()
     size = parts.count()
     widths = [r["width"] for r in known.select("width").distinct().orderBy("width").collect()]
@@ -87,12 +90,12 @@ def scan_licenses(documents: DataFrame, templates: DataFrame, key: str = "doc_id
     # An outer explode keeps the filter above it: below, Spark would compute the shingles once more for it.
     windows = materialize(rows.withColumn("w", F.explode_outer(begins)).where("w.word >= 0").select(
         "key", "w.width", "w.word", F.array_distinct(F.slice("all", F.col("w.word") + 1, F.col("w.width"))).alias("window")))
-    banded = known.select("license", "notice", "width", F.explode(bands(F.col("notice"))).alias("band"))
-    banded = F.broadcast(banded) if size <= BROADCAST_ROWS // 100 else banded
+    few = F.broadcast if size <= BROADCAST_ROWS // 100 else lambda rows: rows
+    banded = few(known.select("id", "width", F.explode(bands(F.col("notice"))).alias("band")))
     share = F.size(F.array_intersect("window", "notice")) / F.size("notice")
-    found = windows.withColumn("band", F.explode(bands(F.col("window")))).join(banded, ["width", "band"]).withColumn("share", share).where(F.col("share") >= LEAST_SHARE)
-    nearby = W.partitionBy("key", "width").orderBy("word").rangeBetween(-max(widths, default=0), max(widths, default=0))
-    found = found.withColumn("most", F.max("share").over(nearby)).where("share = most")
+    met = windows.withColumn("band", F.explode(bands(F.col("window")))).join(banded, ["width", "band"]).drop("band", "width")
+    found = met.join(few(known.join(variants(known), "id", "left").drop("width")), "id").withColumn("share", share).where(F.col("share") >= LEAST_SHARE)
+    found = found.where(F.coalesce(F.forall("variants", lambda v: told_apart(F.col("window"), v["own"], v["other"])), F.lit(True)))
     best = found.groupBy("key", "license").agg(F.min_by(F.struct("share", "word"), F.struct(-F.col("share"), "word")).alias("best"))
     return best.select(F.col("key").alias(key), "license", "best.share", "best.word")
 

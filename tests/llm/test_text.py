@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventide.llm import bpe, jaccard_join, language, licenses, mixing, neighbours, quality, token_files, toxicity, winnowing
+from eventide.llm import bpe, jaccard_join, language, licenses, mixing, neighbours, notices, quality, token_files, toxicity, winnowing
 
 # Invented prose, junk and odd rows.
 SENTENCE = "the quick brown fox jumps over the lazy dog and runs far away from the old stone mill near the river bank today"
@@ -188,3 +188,25 @@ def test_licenses(spark, documents, nothing):
     assert found == {(i, name) for i, (name, _) in enumerate(licenses.NOTICES)}
     assert licenses.scan_licenses(documents, known).count() == licenses.scan_licenses(nothing, known).count() == 0
     assert licenses.scan_licenses(frame, known.limit(0)).count() == 0
+
+
+def test_licenses_of_common_headers_and_variants(spark):
+    terms = "under the terms of the GNU {} General Public License as published by the Free Software Foundation{} of the License, or (at your option) any later version."
+    clause = "* Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    texts = {
+        "GPL-3.0": "This program is free software: you can redistribute it and/or modify it " + terms.format("", ", either version 3"),
+        "GPL-2.0": "This file is free software; you can redistribute it and/or modify # it " + terms.format("", "; either version 2"),
+        "LGPL-2.1": "This library is free software; you can redistribute it and/or modify it " + terms.format("Lesser", "; either version 2.1"),
+        "AGPL-3.0": "This program is free software: you can redistribute it and/or modify it " + terms.format("Affero", ", either version 3"),
+        "ISC": f"Copyright (c) 2011 {notices.ISC}, provided that the above copyright notice and this permission notice appear in all copies. {notices.ISC_END}",
+        "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "BSD-2-Clause": f"Copyright 2009. All rights reserved. {notices.BSD_2} {notices.AS_IS}",
+        "BSD-3-Clause": f"Copyright 2009. All rights reserved. {notices.BSD_2} {clause} {notices.AS_IS}",
+    }
+    texts["BSD-2-Clause+BSD-3-Clause"] = texts["BSD-2-Clause"] + texts["BSD-3-Clause"]
+    known = spark.createDataFrame(licenses.NOTICES, "license string, text string")
+    frame = spark.createDataFrame([(name, f"{SENTENCE}. {text} {SENTENCE}") for name, text in texts.items()], "doc_id string, text string")
+    found = sorted((r.doc_id, r.license) for r in licenses.scan_licenses(frame, known).collect())
+    assert found == sorted((name, one) for name in texts for one in name.split("+"))
