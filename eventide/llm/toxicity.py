@@ -10,20 +10,26 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import slices, utf8, widened, word_hashes
+from eventide.llm.batches import mixed, slices, utf8, widened, word_hashes
 from eventide.llm.linear import logistic, sigmoid
 from eventide.llm.sampling import about, fold
 
-#: Words hold letters only; all bytes of characters beyond ASCII count as letters.
+#: Words hold letters only; bytes beyond ASCII count as letters where `BREAK` and `UNSPACED` don't say otherwise.
 WORD = np.array([chr(b).isalpha() and b < 128 or b >= 128 for b in range(256)])
-#: Words are told apart by so many first bytes, so that inflected forms count together.
-STEM = 4
+#: Characters that end a word, and characters of scripts that put no spaces between words.
+BREAK, UNSPACED = 1, 2
+#: Thai to Lao, Burmese, Khmer, kana, Han, and kana of half width.
+SCRIPTS = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F)]
+KIND = np.array([BREAK if category(chr(c))[0] in "PZ" else 0 for c in range(1 << 16)], np.uint8)
+for low, high in SCRIPTS:
+    KIND[low : high + 1][KIND[low : high + 1] == 0] = UNSPACED
 FOLDS, HELD_OUT = 4, 2
 FLAG_SCORE = 0.3
 #: Words with log-odds this many standard errors above zero mark toxic text.
@@ -37,6 +43,37 @@ CHANCE = 0.05
 PASSAGES = "passages array<struct<start:long,end:long,score:double,chance:double>>"
 
 
+def text_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every whole word, where each text starts among the words, and first and end byte of each.
+
+    In scripts without spaces, each pair of neighbouring characters is a word, and so is a character without neighbours.
+    """
+    if not (data >= 0xC2).any():
+        return word_hashes(data, starts, WORD)
+    padded = np.append(data, np.zeros(3, np.uint8))
+    first = np.flatnonzero(data >= 0xC2)
+    size = 2 + (data[first] >= 0xE0) + (data[first] >= 0xF0)
+    code = data[first].astype(np.int64) & (0x7F >> size)
+    for k in (1, 2, 3):
+        code = np.where(size > k, code << 6 | padded[first + k] & 0x3F, code)
+    kind = np.where(code < 1 << 16, KIND[np.minimum(code, 0xFFFF)], np.where(code >= 0x20000, UNSPACED, 0))
+    spaced = data.copy()
+    for k in range(4):
+        spaced[first[(kind > 0) & (size > k)] + k] = 32
+    hashes, _, places = word_hashes(spaced, starts, WORD)
+    first, size, code = (x[kind == UNSPACED] for x in (first, size, code))
+    if len(first):
+        follows = (first[1:] == first[:-1] + size[:-1]) & ~np.isin(first[1:], starts)
+        pair, after = np.append(follows, False), np.append(False, follows)
+        kept = np.flatnonzero(pair | ~after)
+        other = np.minimum(kept + pair[kept], len(first) - 1)
+        grams = mixed(((code[kept] << 21) + np.where(pair[kept], code[other], 0)).astype(np.uint64))
+        hashes, places = np.concatenate([hashes, grams]), np.concatenate([places, np.stack([first[kept], first[other] + size[other]], 1)])
+        order = np.argsort(places[:, 0], kind="stable")
+        hashes, places = hashes[order], places[order]
+    return hashes, np.searchsorted(places[:, 0], starts), places
+
+
 def segments(scores: list[float], before: list[float]) -> list[tuple[int, int, float]]:
     """All maximal segments, as (first, last, score), of a row of gains with losses between them.
 
@@ -72,7 +109,7 @@ class ToxicityModel:
     def passages(self, texts: pa.Array) -> list[list[dict]]:
         """Passages of each whole text with the chance of each, as byte positions in UTF-8."""
         data, origin = utf8(texts)
-        hashes, starts, places = word_hashes(data, origin, WORD, STEM)
+        hashes, starts, places = text_words(data, origin)
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         if not len(self.words):
             return out
@@ -109,7 +146,7 @@ def fit_toxicity(labelled: DataFrame, label: str = "toxic", key: str = "doc_id",
     if len(y) and 0 < y.mean() < 1:
         each, lengths = [], []
         for part in parts:
-            hashes, starts, _ = word_hashes(*utf8(part), WORD, STEM)
+            hashes, starts, _ = text_words(*utf8(part))
             each += [np.unique(hashes[a:b]) for a, b in zip(starts, starts[1:], strict=False)]
             lengths += np.diff(starts).tolist()
         words, number = np.unique(np.concatenate(each), return_inverse=True)

@@ -158,6 +158,19 @@ def test_mix_meets_weights_and_budget(spark, documents, nothing):
     assert sum(weights.values()) == pytest.approx(1) and weights["tiny"] > 200 / 6000
     out = mixing.mix(rows, plan, blocks=8)
     used = {r.source: r.t for r in out.groupBy("source").agg(F.sum("tokens").alias("t")).collect()}
+def test_toxic_words_count_whole_and_in_scripts_without_spaces(spark):
+    # Made up for the test: mild insults among clean words that begin alike.
+    clean, filler = "this idiom is “common” and the salon is open", "今天天气很好我们一起去公园散步然后回家吃饭"
+    rows = [(2 * i, f"{clean} {i} " + "you idiot, " * (i % 4 == 0), int(i % 4 == 0)) for i in range(200)]
+    rows += [(2 * i + 1, filler + "你是笨蛋" * (i % 4 == 0) + filler, int(i % 4 == 0)) for i in range(200)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    texts = ["idiom idiom idiom", "“idiot” idiot", filler + "笨蛋笨蛋" + filler, filler]
+    found = model.passages(pa.array(texts))
+    assert [bool(f) and f[0]["score"] > 0 for f in found] == [False, True, True, False]
+    passage = texts[2].encode()[found[2][0]["start"] : found[2][0]["end"]].decode()
+    assert "笨蛋笨蛋" in passage and len(passage) <= 6
+
+
     assert all(0 <= weights[s] * total - used[s] < 10 for s in weights)
     assert out.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 3 and "note" in out.columns
     part = [r.t for r in out.where("source = 'big'").groupBy("block").agg(F.sum("tokens").alias("t")).collect()]
