@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from eventide.llm.batches import ODD, mixed, slices, widened
 
-GRAM, WINDOW = 16, 85
+#: Texts that share 31 characters in a row share a hash; about one character in eight has one.
+GRAM, WINDOW = 16, 16
 #: Ordered ranges of documents for each shuffle partition; more of them even out what partitions get.
 RANGES = 8
 FINGERPRINT = "fingerprint array<struct<hash:long,position:long>>"

@@ -108,7 +108,7 @@ def test_winnowing_keeps_a_hash_of_every_shared_passage(documents, nothing):
     text = SENTENCE * 3
     values, places = winnowing.kept_grams([text])[0]
     every = [winnowing.kept_grams([text[k : k + 16]])[0][0][0] for k in range(len(text) - 15)]
-    want = sorted({max(range(k, k + 85), key=lambda p: (-int(every[p]), p)) for k in range(len(every) - 84)})
+    want = sorted({max(range(k, k + winnowing.WINDOW), key=lambda p: (-int(every[p]), p)) for k in range(len(every) - winnowing.WINDOW + 1)})
     assert places.tolist() == want and values.tolist() == [every[p] for p in want]
     rows = winnowing.fingerprints(documents).collect()
     assert rows[5].fingerprint == rows[6].fingerprint and rows[0].fingerprint == rows[1].fingerprint == []
@@ -117,6 +117,14 @@ def test_winnowing_keeps_a_hash_of_every_shared_passage(documents, nothing):
     assert winnowing.compare_with_edits(nothing).count() == 0
 
 
+def test_short_texts_and_passages_keep_enough_hashes():
+    letters = np.random.default_rng(4).integers(97, 123, 300, np.uint8).tobytes().decode()
+    for k in range(100):
+        text, shared = letters[k : k + 90], letters[k : k + 31]
+        (one, _), (edited, _), (other, _) = winnowing.kept_grams([text, text[:60] + "-" * 30, f"{'+' * 40}{shared}{'=' * 40}"])
+        assert 0 < winnowing.likeness(one, edited) < 1 and set(one) & set(other)
+
+
 def test_segments_are_maximal():
     rng = np.random.default_rng(1)
     for _ in range(50):
