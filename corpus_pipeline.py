@@ -40,7 +40,7 @@ def without_near_copies(spark: SparkSession, documents: DataFrame, folder: str)
 def mixed_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the weight of their source asks; a small source may come up to four times."""
     sizes = materialize(documents.select("doc_id", "source", mixing.words("text").alias("tokens")))
-    return mixing.mix(documents, mixing.mixing_plan(sizes)).select(*documents.columns)
+    return mixing.mix(documents, mixing.mixing_plan(sizes), tokens=mixing.words("text")).select(*documents.columns)
 
 
 def token_ids(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

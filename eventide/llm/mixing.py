@@ -58,21 +58,24 @@ def place(key: str, seed: int, epoch: Column) -> Column:
 
 def mixing_plan(rows: DataFrame, budget: int | None = None, evenness: float = 0.95, most_repeats: float = 4.0,
                 key: str = "doc_id", seed: int = 0) -> DataFrame:
-    """One row per source: its `weight`, full `passes`, and the `cut` at which its last pass ends.
+    """One row per source: its `weight`, full `passes`, the `cut` at which its last pass ends, and the `longest` row in that.
 
     `rows` has `key`, `source` and `tokens`; `budget` is the number of tokens of
     the mix, by default as many as there are. The last pass of a source takes rows
-    in their order while they fit into what its weight leaves of the budget.
+    in their order up to what its weight leaves of the budget, and ends before or after the
+    row that crosses it, whichever is nearer. It passes over rows so long that leaving them out
+    is always nearer. A source gets one row at least. A source without tokens has weight 0 and one pass.
     """
-    totals = materialize(rows.where("tokens > 0").groupBy("source").agg(F.sum("tokens").alias("tokens")))
+    totals = materialize(rows.where("tokens > 0").groupBy("source").agg(F.sum("tokens").alias("tokens"), F.min("tokens").alias("shortest")))
     tokens = totals.agg(F.sum("tokens")).first()[0] or 0
     budget = tokens if budget is None else budget
     weight = F.pow(F.col("tokens") / F.lit(max(1, tokens)), F.lit(exponent(totals, budget, evenness, most_repeats)))
     total = totals.agg(F.sum(weight)).first()[0] or 1.0
     quota = F.floor(weight / F.lit(total) * F.lit(budget) + F.lit(1e-6))
     plan = totals.select("source", (weight / F.lit(total)).alias("weight"), F.floor(quota / F.col("tokens")).cast("int").alias("passes"),
-                         F.pmod(quota, F.col("tokens")).alias("rest"))
-    placed = joined(rows.where("tokens > 0"), plan, plan.count()).withColumn("place", place(key, seed, F.col("passes")))
+                         F.pmod(quota, F.col("tokens")).alias("rest"), "shortest")
+    plan = plan.withColumn("longest", F.greatest(2 * F.col("rest") - 1, "shortest")).drop("shortest")
+    placed = joined(rows.where("tokens > 0"), plan, plan.count()).where("tokens <= longest").withColumn("place", place(key, seed, F.col("passes")))
     part = F.floor(F.col("place") / F.lit(SPAN // SLICES))
     parts = placed.groupBy("source", "rest", part.alias("part")).agg(F.sum("tokens").alias("tokens"))
     upto = F.sum("tokens").over(W.partitionBy("source").orderBy("part"))
@@ -80,11 +83,17 @@ def mixing_plan(rows: DataFrame, budget: int | None = None, evenness: float = 0.
                        .where("before <= rest AND rest < upto").select(F.col("source").alias("end_source"), F.col("part").alias("end_part"), "before"))
     last = placed.withColumn("part", part).join(F.broadcast(ends) if ends.count() <= BROADCAST_ROWS else ends,
                                                 [F.col("source").eqNullSafe(F.col("end_source")), F.col("part") == F.col("end_part")])
-    running = F.col("before") + F.sum("tokens").over(W.partitionBy("source").orderBy("place").rangeBetween(W.unboundedPreceding, 0))
-    cuts = last.withColumn("upto", running).where("upto > rest").groupBy("source").agg(F.min("place").alias("cut"))
-    cuts = cuts.withColumnRenamed("source", "cut_source")
-    return plan.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(
-        "source", "weight", "passes", F.coalesce("cut", F.lit(0)).alias("cut"))
+    order = W.partitionBy("source").orderBy("place")
+    upto = F.col("before") + F.sum("tokens").over(order.rangeBetween(W.unboundedPreceding, 0))
+    under = F.col("before") + F.coalesce(F.sum("tokens").over(order.rangeBetween(W.unboundedPreceding, -1)), F.lit(0))
+    nearer = (F.col("upto") - F.col("rest") < F.col("rest") - F.col("under")) | ((F.col("passes") == 0) & (F.col("under") == 0) & F.lit(budget > 0))
+    cuts = last.withColumns({"upto": upto, "under": under}).where("upto > rest").groupBy("source").agg(F.min(F.struct("place", (F.col("place") + nearer.cast("int")).alias("cut"))).alias("end"))
+    cuts = cuts.select(F.col("source").alias("cut_source"), "end.cut")
+    # Without a cut, all rows that the last pass doesn't pass over fit.
+    planned = plan.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(
+        "source", "weight", "passes", F.coalesce("cut", F.lit(SPAN)).alias("cut"), "longest")
+    blank = rows.groupBy("source").agg(F.coalesce(F.max("tokens"), F.lit(0)).alias("most")).where("most <= 0")
+    return planned.union(blank.select("source", F.lit(0.0), F.lit(1), F.lit(0).cast("long"), F.lit(0).cast("long")))
 
 
 def joined(rows: DataFrame, plan: DataFrame, sources: int) -> DataFrame:
@@ -93,22 +102,23 @@ def joined(rows: DataFrame, plan: DataFrame, sources: int) -> DataFrame:
     return rows.join(F.broadcast(named) if sources <= BROADCAST_ROWS else named, F.col("source").eqNullSafe(F.col("planned_source"))).drop("planned_source")
 
 
-def mix(rows: DataFrame, plan: DataFrame, key: str = "doc_id", seed: int = 0, blocks: int = 64) -> DataFrame:
+def mix(rows: DataFrame, plan: DataFrame, key: str = "doc_id", seed: int = 0, blocks: int = 64,
+        tokens: str | Column = "tokens") -> DataFrame:
     """Every row as often as its source's plan says, dealt into blocks of like composition.
 
     Adds `epoch` (which pass over its source), `block` (0 to blocks - 1) and
     `place`. Read block by block, and by `place` within, the rows are in training
     order: each block has the sources in the plan's weights. A source's order is
-    another in every pass. Rows without tokens come along with full passes.
+    another in every pass. Rows without tokens come along. `tokens` is as in the plan.
     """
     plan = materialize(plan)
-    chosen = joined(rows.drop("epoch", "block", "place", "weight", "passes", "cut"), plan, plan.count())
-    times = F.col("passes") + (place(key, seed, F.col("passes")) < F.col("cut")).cast("int")
+    chosen = joined(rows.drop("epoch", "block", "place", "weight", "passes", "cut", "longest"), plan, plan.count())
+    times = F.col("passes") + ((place(key, seed, F.col("passes")) < F.col("cut")) & (F.coalesce(tokens, F.lit(0)) <= F.col("longest"))).cast("int")
     copies = chosen.withColumn("times", times).where("times > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
     at = place(key, seed, F.col("epoch"))
     whole = F.col("passes") + F.col("cut") / F.lit(SPAN)
     block = F.floor((F.col("epoch") + at / F.lit(SPAN)) / whole * blocks).cast("int")
-    return copies.withColumns({"block": F.least(block, F.lit(blocks - 1)), "place": at}).drop("times", "passes", "cut", "weight")
+    return copies.withColumns({"block": F.least(block, F.lit(blocks - 1)), "place": at}).drop("times", "passes", "cut", "longest", "weight")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

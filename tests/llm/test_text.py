@@ -158,14 +158,6 @@ def test_models_learn_and_take_odd_rows(spark, documents, nothing):
         assert quality.score_quality(nothing, quality.fit_quality(table)).count() == 0
 
 
-def test_mix_meets_weights_and_budget(spark, documents, nothing):
-    rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 4000, "big").when(F.col("id") < 5800, "small").otherwise("tiny").alias("source"), (F.col("id") % 9 + 1).alias("tokens"), F.lit("own").alias("note"))
-    total = rows.agg(F.sum("tokens")).first()[0]
-    plan = mixing.mixing_plan(rows, evenness=0.9, most_repeats=3.0)
-    weights = {r.source: r.weight for r in plan.collect()}
-    assert sum(weights.values()) == pytest.approx(1) and weights["tiny"] > 200 / 6000
-    out = mixing.mix(rows, plan, blocks=8)
-    used = {r.source: r.t for r in out.groupBy("source").agg(F.sum("tokens").alias("t")).collect()}
 def test_toxic_words_count_whole_and_in_scripts_without_spaces(spark):
     # Made up for the test: mild insults among clean words that begin alike.
     clean, filler = "this idiom is “common” and the salon is open", "今天天气很好我们一起去公园散步然后回家吃饭"
@@ -179,7 +171,15 @@ def test_toxic_words_count_whole_and_in_scripts_without_spaces(spark):
     assert "笨蛋笨蛋" in passage and len(passage) <= 6
 
 
-    assert all(0 <= weights[s] * total - used[s] < 10 for s in weights)
+def test_mix_meets_weights_and_budget(spark, documents, nothing):
+    rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 4000, "big").when(F.col("id") < 5800, "small").otherwise("tiny").alias("source"), (F.col("id") % 9 + 1).alias("tokens"), F.lit("own").alias("note"))
+    total = rows.agg(F.sum("tokens")).first()[0]
+    plan = mixing.mixing_plan(rows, evenness=0.9, most_repeats=3.0)
+    weights = {r.source: r.weight for r in plan.collect()}
+    assert sum(weights.values()) == pytest.approx(1) and weights["tiny"] > 200 / 6000
+    out = mixing.mix(rows, plan, blocks=8)
+    used = {r.source: r.t for r in out.groupBy("source").agg(F.sum("tokens").alias("t")).collect()}
+    assert all(abs(weights[s] * total - used[s]) <= 5 for s in weights)
     assert out.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 3 and "note" in out.columns
     part = [r.t for r in out.where("source = 'big'").groupBy("block").agg(F.sum("tokens").alias("t")).collect()]
     assert len(part) == 8 and max(part) < 1.3 * min(part)
@@ -188,6 +188,19 @@ def test_toxic_words_count_whole_and_in_scripts_without_spaces(spark):
         assert mixing.mix(sized, mixing.mixing_plan(sized)).count() >= 0
 
 
+def test_mix_keeps_sources_with_long_or_blank_texts(spark):
+    rows = [(i, "big", 10) for i in range(1000)] + [(2000, "single", 40_000), (3000, "blank", 0), (3001, "blank", None)]
+    rows += [(4000 + i, "mostly one", 10) for i in range(3000)] + [(9000, "mostly one", 60_000)]
+    rows = spark.createDataFrame(rows, "doc_id long, source string, tokens long")
+    for seed in range(2):
+        plan = mixing.mixing_plan(rows, budget=30_000, seed=seed)
+        weights = {r.source: r.weight for r in plan.collect()}
+        used = {r.source: (r.n, r.t) for r in mixing.mix(rows, plan, seed=seed).groupBy("source").agg(F.count("*").alias("n"), F.sum("tokens").alias("t")).collect()}
+        assert used["single"] == (1, 40_000) and used["blank"][0] == 2
+        # Half a row of 10 tokens, and the fraction of a token that a quota leaves out.
+        assert {s: used[s][1] for s in ("big", "mostly one")} == {s: pytest.approx(weights[s] * 30_000, abs=6) for s in ("big", "mostly one")}
+
+
 def test_neighbours_equal_brute_force_on_a_small_table(spark):
     x = np.random.default_rng(2).normal(size=(150, 8)).round(3)
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(150, x[0].tolist()), (151, None), (152, [0.0] * 8), (153, [float("nan")] * 8), (154, [1.0, None] * 4), (155, [1.0])]
