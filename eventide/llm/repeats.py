@@ -127,7 +127,7 @@ def without_repeats(documents: DataFrame, window: int = WINDOW, key: str = "doc_
         added = [pa.array(words, pa.int64()), pa.array(words - left, pa.int64()), found.joined(kept).cast(pa.string())]
         return pa.Table.from_arrays([*(table.column(name) for name in own), *added], schema=result_schema)
 
-    counted = sliced.select("_slice", text).groupBy("_slice").applyInArrow(send, entries).groupBy("_group").applyInArrow(count, entries)
+    counted = sliced.groupBy("_slice").applyInArrow(send, entries).groupBy("_group").applyInArrow(count, entries)
     return sliced.groupBy("_slice").cogroup(counted.groupBy("_slice")).applyInArrow(cut, result)
 
 
