@@ -3,8 +3,9 @@
 Neither tokenizer lets a token reach from a visible character over the space
 after it. Both therefore end a token there, before one that is marked with a
 space, and such a place is an anchor: between two anchors lies a window of ids
-that is the same wherever these words stand. Each distinct window is aligned
-once; a text is a row of window numbers.
+that is the same wherever these words stand. Each distinct window of a block of
+documents is encoded and cut into groups once, and each distinct group of ids is
+looked into once; a text is a row of group numbers.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,31 +27,43 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from eventide.llm.batches import distinct_pieces, slices
+from eventide.llm.batches import ODD, distinct_pieces, mixed, slices, utf8
 from eventide.llm.bpe import byte_characters, read_tokenizer
+from eventide.llm.words import distinct
 from eventide.session import new_work_dir
 
 SPACE = "▁"
-#: Windows that a worker remembers, and text that makes one row of the stored table.
-REMEMBERED, BLOCK_BYTES = 200_000, 8 << 20
-#: A block of documents: their window numbers one after the other, the block's windows and its linked id pairs.
-BLOCK = """block long, keys array<long>, ends array<long>, places binary, n_a array<long>, n_b array<long>, n_groups array<int>, groups array<string>,
+#: Groups that a task remembers, and text that makes one row of the stored table.
+REMEMBERED, BLOCK_BYTES = 200_000, 4 << 20
+#: A block of documents: the group numbers of all texts, one after the other, the block's distinct groups and its linked id pairs.
+BLOCK = """block long, keys array<long>, ends array<long>, places binary, n_a array<long>, n_b array<long>, groups array<string>,
     link_ends array<long>, link_pairs binary, link_times binary, pairs array<struct<a:int,b:int,documents:long>>"""
 RESULT = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
-class Window(NamedTuple):
-    """Ids between two anchors, cut into groups where both tokenizers end a token."""
+class Group(NamedTuple):
+    """Tokens between two places where both tokenizers end one."""
 
     n_a: int
     n_b: int
-    n_groups: int
-    groups: str  # a1,a2|b1;a3|b2,b3; with the ids of both sides in order
-    links: dict[tuple[int, int], int]  # times that two ids stand in one group
+    text: str  # a1,a2|b1; with the ids of both sides in order
+    links: dict[int, int]  # times that two ids (a << 32 | b) stand in the group together
+
+
+class Encoded(NamedTuple):
+    """Ids of some windows, one after the other, how many each has, and their bytes."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    raw: pa.LargeBinaryArray  # bytes of each token
+
+    def window_bytes(self) -> np.ndarray:
+        """Bytes up to the end of each window."""
+        return np.frombuffer(self.raw.buffers()[1], np.int64)[: len(self.raw) + 1][np.cumsum(self.sizes)]
 
 
 class Aligner:
-    """Both tokenizers, and the windows met so far."""
+    """Both tokenizers, and the groups met so far."""
 
     def __init__(self, byte_bpe: str, pieces: bytes):
         self.a = Tokenizer.from_str(byte_bpe)
@@ -58,113 +71,142 @@ class Aligner:
         self.a.no_padding()
         self.a.encode_special_tokens = True
         letters, vocabulary = byte_characters(), self.a.get_vocab()
-        self.a_bytes = {i: bytes(map(letters.get, word)) if all(c in letters for c in word) else word.encode() for word, i in vocabulary.items()}
+        a_bytes = {i: bytes(map(letters.get, word)) if all(c in letters for c in word) else word.encode() for word, i in vocabulary.items()}
+        self.a_bytes = pa.array([a_bytes.get(i) for i in range(max(a_bytes) + 1)], pa.large_binary())
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        if any(SPACE in piece.lstrip(SPACE) for piece in names):
+        if any(SPACE in name.lstrip(SPACE) for name in names):
             raise ValueError("a piece reaches over a space, so words can't be aligned one by one")
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(names)]
+        self.b_bytes = pa.array([bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace(SPACE, " ").encode() for i, name in enumerate(names)], pa.large_binary())
         self.lone_space = self.b.piece_to_id(SPACE)
-        self.windows: dict[tuple[tuple[int, ...], tuple[int, ...]], Window] = {}
-        self.known: dict[str, Window | None] = {}
-
-    def align(self, a: tuple[int, ...], b: tuple[int, ...]) -> Window:
-        """Cut a window where both sides end at the same byte."""
-        if (found := self.windows.get((a, b))) is not None:
-            return found
-        a_ends, b_ends = (list(accumulate(len(of[i]) for i in ids)) for of, ids in ((self.a_bytes, a), (self.b_bytes, b)))
-        shared = sorted(set(a_ends) & set(b_ends))
-        a_cut, b_cut = ({end: k + 1 for k, end in enumerate(ends)} for ends in (a_ends, b_ends))
-        groups, links, i, j = [], Counter(), 0, 0
-        for end in shared:
-            left, right = a[i : a_cut[end]], b[j : b_cut[end]]
-            i, j = a_cut[end], b_cut[end]
-            groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))};")
-            if len(left) == len(right) == 1:
-                links[left[0], right[0]] += 1
-                continue
-            others = Counter(right)
-            for one, n in Counter(left).items():
-                for other, m in others.items():
-                    links[one, other] += n * m
-        found = self.windows[a, b] = Window(len(a), len(b), len(groups), "".join(groups), dict(links))
+        self.known: dict[tuple[tuple[int, ...], tuple[int, ...]], Group] = {}
+
+    def encode(self, windows: list[str]) -> tuple[Encoded, Encoded]:
+        """Ids of windows, all of which begin with a space, by both tokenizers."""
+        a = [found.ids for found in self.a.encode_batch_fast(windows, add_special_tokens=False)]
+        b = self.b.encode([window[1:] for window in windows], num_threads=1)  # it adds the first space itself
+        b = [ids if window != " " else [self.lone_space] for window, ids in zip(windows, b, strict=True)]
+        out = []
+        for lists, table in ((a, self.a_bytes), (b, self.b_bytes)):
+            sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+            ids = np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum()))
+            out.append(Encoded(ids, sizes, table.take(pa.array(ids))))
+        return out[0], out[1]
+
+    def group(self, a: tuple[int, ...], b: tuple[int, ...]) -> Group:
+        if (found := self.known.get((a, b))) is None:
+            links = {one << 32 | other: n * m for one, n in Counter(a).items() for other, m in Counter(b).items()}
+            found = self.known[a, b] = Group(len(a), len(b), f"{','.join(map(str, a))}|{','.join(map(str, b))};", links)
         return found
 
-    def of(self, pieces: list[str]) -> list[Window | None]:
-        """The window of each piece of text, all of which begin with a space; None if a tokenizer changes its bytes."""
-        if len(self.known) > REMEMBERED:
-            self.known, self.windows = {}, {}
-        known = self.known
-        new = [piece for piece in pieces if piece not in known]
-        a = self.a.encode_batch_fast(new, add_special_tokens=False)
-        b = self.b.encode([piece[1:] for piece in new], num_threads=1)  # it adds the first space itself
-        for piece, one, other in zip(new, a, b, strict=True):
-            left, right, raw = tuple(one.ids), tuple(other) if piece != " " else (self.lone_space,), piece.encode()
-            same = b"".join(map(self.a_bytes.__getitem__, left)) == raw == b"".join(map(self.b_bytes.__getitem__, right))
-            known[piece] = self.align(left, right) if same else None
-        return [known[piece] for piece in pieces]
 
+def same_bytes(windows: pa.Array, encoded: Encoded) -> np.ndarray:
+    """Which windows the tokens give back byte for byte."""
+    data, starts = utf8(windows)
+    ends = encoded.window_bytes()
+    good = np.diff(ends, prepend=0) == np.diff(starts)
+    if not good.all():
+        return np.array([one == b"".join(tokens) for one, tokens in zip(windows.cast(pa.large_binary()).to_pylist(), np.split(np.array(encoded.raw.to_pylist(), object), np.cumsum(encoded.sizes)[:-1]), strict=True)])
+    wrong = np.flatnonzero(np.frombuffer(encoded.raw.buffers()[2] or b"", np.uint8)[: len(data)] != data)
+    good[np.searchsorted(starts, wrong, "right") - 1] = False
+    return good
 
-def one_row(value: object, kind: pa.DataType) -> pa.Array:
-    """A column of one row."""
-    if not pa.types.is_list(kind):
-        return pa.array([value], kind)
-    values = value if isinstance(value, pa.Array) else pa.array(value, kind.value_type)
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values).cast(kind)
+
+def cut_windows(aligner: Aligner, windows: pa.Array) -> tuple[np.ndarray, np.ndarray, list[Group], np.ndarray]:
+    """Align distinct windows of text.
+
+    Returns the group numbers of all windows one after the other, where each
+    window starts among them, the distinct groups, and which windows a tokenizer
+    changes; these have no groups.
+    """
+    a, b = aligner.encode(windows.to_pylist())
+    good = same_bytes(windows, a) & same_bytes(windows, b)
+    ends, cuts, sides = [], [], []
+    for one in (a, b):
+        kept = np.repeat(good, one.sizes)
+        sides.append(one.ids[kept])
+        ends.append(np.cumsum(np.diff(np.frombuffer(one.raw.buffers()[1], np.int64)[: len(one.raw) + 1])[kept]))
+    number = np.zeros(len(ends[0]), np.uint64)
+    for ids, own, other in ((sides[0], *ends), (sides[1], *ends[::-1])):
+        # A token of no bytes would end where the one before it does; neither vocabulary has one.
+        cut = np.flatnonzero(other[np.minimum(np.searchsorted(other, own), len(other) - 1)] == own) if len(own) else own
+        first = np.append(0, cut[:-1] + 1)[: len(cut)]
+        sizes = cut + 1 - first
+        place = np.arange(len(ids)) - np.repeat(first, sizes)
+        mixed_ids = mixed((ids << 24 | place).astype(np.uint64) * ODD + np.uint64(len(cuts)))
+        number = mixed(number[: len(cut)] * ODD + (np.add.reduceat(mixed_ids, first) if len(cut) else mixed_ids))
+        cuts.append((first, cut + 1))
+    _, sample, number = np.unique(number, return_index=True, return_inverse=True)
+    (a_first, a_end), (b_first, b_end) = ([x[sample].tolist() for x in pair] for pair in cuts)
+    left, right = (side.tolist() for side in sides)
+    if len(aligner.known) > REMEMBERED:
+        aligner.known = {}
+    groups = [aligner.group(tuple(left[i:j]), tuple(right[k:m])) for i, j, k, m in zip(a_first, a_end, b_first, b_end, strict=True)]
+    upto = np.cumsum(np.where(good, a.sizes, 0))  # tokens of A up to the end of each window
+    return number, np.append(0, np.searchsorted(cuts[0][1], upto, "right")), groups, ~good
+
+
+def spread(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Members of the chosen lists, which lie one after the other from `starts` on, and how many each list has."""
+    sizes = np.diff(starts)[chosen]
+    return np.arange(int(sizes.sum())) + np.repeat(starts[:-1][chosen] - np.cumsum(sizes) + sizes, sizes), sizes
 
 
 def block_of(aligner: Aligner, batch: pa.RecordBatch) -> dict:
-    """One row of the stored table. Texts whose bytes a tokenizer changes keep no places."""
+    """One row of the stored table. Texts whose bytes a tokenizer changes have no groups."""
     texts = pc.fill_null(batch.column("text"), "").cast(pa.large_string())
-    pieces, codes, starts = distinct_pieces(pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string()))))
-    windows = aligner.of([piece for piece in pieces.to_pylist() if piece]) if len(codes) else []
-    lost = np.array([w is None for w in windows], bool)
-    text = np.repeat(np.arange(batch.num_rows), np.diff(starts))
-    changed = np.zeros(batch.num_rows, bool)
-    changed[text[lost[codes]]] = True
-    codes, text = codes[~changed[text]], text[~changed[text]]
-    windows = [w or Window(0, 0, 0, "", {}) for w in windows]
-    link_ends = np.cumsum([0, *(len(w.links) for w in windows)])
-    pairs = np.array([a << 32 | b for w in windows for a, b in w.links], np.int64)
-    pairs, link_pairs = np.unique(pairs, return_inverse=True)
-    # Each text counts a pair once: first once for each window, then once for each pair.
-    used = np.unique(text * len(windows) + codes)
-    text_of, window = np.divmod(used, max(1, len(windows)))
-    sizes = np.diff(link_ends)[window]
-    at = np.arange(int(sizes.sum())) + np.repeat(link_ends[:-1][window] - np.cumsum(sizes) + sizes, sizes)
-    held = np.unique(np.repeat(text_of, sizes) * len(pairs) + link_pairs[at])
+    nothing = pa.scalar("", pa.large_string())
+    pieces, codes, starts = distinct_pieces(pc.if_else(pc.equal(texts, nothing), texts, pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, nothing)))
+    text, number, window_starts, groups = np.repeat(np.arange(batch.num_rows), np.diff(starts)), codes, np.zeros(1, np.int64), []
+    if len(codes):
+        number, window_starts, groups, changed = cut_windows(aligner, pieces)
+        lost = np.zeros(batch.num_rows, bool)
+        lost[text[changed[codes]]] = True
+        codes, text = codes[~lost[text]], text[~lost[text]]
+        at, sizes = spread(window_starts, codes)
+        number, text = number[at], np.repeat(text, sizes)
+    link_ends = np.cumsum([0, *(len(group.links) for group in groups)])
+    pairs, link_pairs = np.unique(np.fromiter((pair for group in groups for pair in group.links), np.int64, int(link_ends[-1])), return_inverse=True)
+    # Each text counts a pair once: first once for each group, then once for each pair.
+    text_of, group = np.divmod(distinct(text * len(groups) + number), max(1, len(groups)))
+    at, sizes = spread(link_ends, group)
+    held = distinct(np.repeat(text_of, sizes) * len(pairs) + link_pairs[at])
     documents = np.bincount(held % max(1, len(pairs)), minlength=len(pairs))
     return {
-        "keys": batch.column("key"), "ends": np.searchsorted(text, np.arange(1, batch.num_rows + 1)), "places": codes.astype("<u4").tobytes(),
-        "n_a": [w.n_a for w in windows], "n_b": [w.n_b for w in windows], "n_groups": [w.n_groups for w in windows], "groups": [w.groups for w in windows],
-        "link_ends": link_ends, "link_pairs": link_pairs.astype("<u4").tobytes(), "link_times": np.array([n for w in windows for n in w.links.values()], "<u4").tobytes(),
+        "keys": batch.column("key"), "ends": np.searchsorted(text, np.arange(1, batch.num_rows + 1)), "places": number.astype("<u4").tobytes(),
+        "n_a": [g.n_a for g in groups], "n_b": [g.n_b for g in groups], "groups": [g.text for g in groups],
+        "link_ends": link_ends, "link_pairs": link_pairs.astype("<u4").tobytes(), "link_times": np.array([n for g in groups for n in g.links.values()], "<u4").tobytes(),
         "pairs": pa.StructArray.from_arrays([pa.array(x) for x in ((pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), documents.astype(np.int64))], names=["a", "b", "documents"]),
     }
 
 
+def one_row(value: object, kind: pa.DataType) -> pa.Array:
+    """A column of one row."""
+    if not pa.types.is_list(kind):
+        return pa.array([value], kind)
+    values = value if isinstance(value, pa.Array) else pa.array(value, kind.value_type)
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values).cast(kind)
+
+
 def aligned_documents(block: dict) -> list[pa.Array]:
     """Keys and results of a block's documents, once `told` has the corpus-wide count of each of its pairs."""
-    def numbers(name: str) -> np.ndarray:
-        return np.array(block[name].values if hasattr(block[name], "values") else block[name])
-
-    ends = np.concatenate([[0], numbers("ends")])
-    codes = np.frombuffer(block["places"].as_py(), "<u4").astype(np.int64)
+    ends, n_a, n_b, link_ends = (np.array(block[name].values) for name in ("ends", "n_a", "n_b", "link_ends"))
+    ends, codes = np.append(0, ends), np.frombuffer(block["places"].as_py(), "<u4").astype(np.int64)
     pairs, times = (np.frombuffer(block[name].as_py(), "<u4").astype(np.int64) for name in ("link_pairs", "link_times"))
-    count, best = np.zeros(len(block["pairs"].values) + 1, np.int64), np.zeros(len(block["pairs"].values) + 1, np.int64)
+    count, best = np.zeros((2, len(block["pairs"].values)), np.int64)
     if block["told"].is_valid:
         told = block["told"].values
         place = told.field("place").to_numpy()
-        count[place], best[place] = told.field("total").to_numpy(), told.field("best").to_numpy(zero_copy_only=False)
-    cuts = numbers("link_ends")
+        count[place], best[place] = told.field("total").to_numpy(), told.field("best").to_numpy()
 
-    def of_windows(values: np.ndarray) -> np.ndarray:  # sum over the links of each window
-        return np.diff(np.concatenate([[0], np.cumsum(values)])[cuts])
+    def of_groups(values: np.ndarray) -> np.ndarray:  # sum over the links of each group
+        return np.diff(np.append(0, np.cumsum(values))[link_ends])
 
-    each = [numbers("n_a"), numbers("n_b"), numbers("n_groups"), of_windows(times), of_windows(times * best[pairs]), of_windows(times * count[pairs])]
-    sums = [np.diff(np.concatenate([[0], np.cumsum(values[codes])])[ends]) for values in each]
+    each = [n_a, n_b, np.ones(len(n_a), np.int64), of_groups(times), of_groups(times * best[pairs]), of_groups(times * count[pairs])]
+    sums = [np.diff(np.append(0, np.cumsum(values[codes]))[ends]) for values in each]
     groups = block["groups"].values.cast(pa.large_string()).take(pa.array(codes))
-    at = np.frombuffer(groups.buffers()[1], np.int64)[: len(groups) + 1][ends] if len(groups) else np.zeros(len(ends), np.int64)
-    whole = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(at), groups.buffers()[2] or pa.py_buffer(b""))
+    at = np.frombuffer(groups.buffers()[1], np.int64)[: len(groups) + 1][ends] if len(groups) else ends
+    whole = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(at.astype(np.int64)), groups.buffers()[2] or pa.py_buffer(b""))
     return [block["keys"].values, *(pa.array(s, pa.int64()) for s in sums), pc.utf8_rtrim(whole, ";").cast(pa.string())]
 
 

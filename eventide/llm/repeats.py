@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eventide.llm.batches import widened
-from eventide.llm.words import passages, split_words
+from eventide.llm.words import distinct, passages, split_words
 
 WINDOW = 13
 #: Text in a slice, and text whose windows meet in one group of hashes.
@@ -87,7 +87,7 @@ def without_repeats(documents: DataFrame, window: int = WINDOW, key: str = "doc_
 
     def send(number: tuple, table: pa.Table) -> pa.Table:
         _, hashes, at = window_hashes(table)
-        hashes = np.unique(hashes[at])
+        hashes = distinct(hashes[at])
         group = (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
         starts = np.flatnonzero(np.diff(group, prepend=-1))
         parts = [packed(part) for part in np.split(hashes, starts[1:])] if len(hashes) else []

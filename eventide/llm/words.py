@@ -75,6 +75,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, first, np.flatnonzero(ends), np.searchsorted(first, starts))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in ascending order; on large arrays, sorting is much faster than numpy's own hashing."""
+    ranked = np.sort(values)
+    return ranked[np.append(np.ones(min(1, len(ranked)), bool), ranked[1:] != ranked[:-1])]
+
+
 def passages(codes: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Rabin-Karp hash of the `size` words from each place on, and which of these places have so many left in their text."""
     room = np.zeros(len(codes) + 1, np.int64)
