@@ -34,7 +34,9 @@ from eventide.session import new_work_dir
 
 SPACE = "▁"
 #: Groups that a task remembers, and text that makes one row of the stored table.
-REMEMBERED, BLOCK_BYTES = 200_000, 4 << 20
+REMEMBERED, BLOCK_BYTES = 100_000, 4 << 20
+#: Windows that the tokenizers get at a time.
+ENCODED = 8192
 #: A block of documents: the group numbers of all texts, one after the other, the block's distinct groups and its linked id pairs.
 BLOCK = """block long, keys array<long>, ends array<long>, places binary, n_a array<long>, n_b array<long>, groups array<string>,
     link_ends array<long>, link_pairs binary, link_times binary, pairs array<struct<a:int,b:int,documents:long>>"""
@@ -83,14 +85,18 @@ class Aligner:
 
     def encode(self, windows: list[str]) -> tuple[Encoded, Encoded]:
         """Ids of windows, all of which begin with a space, by both tokenizers."""
-        a = [found.ids for found in self.a.encode_batch_fast(windows, add_special_tokens=False)]
-        b = self.b.encode([window[1:] for window in windows], num_threads=1)  # it adds the first space itself
-        b = [ids if window != " " else [self.lone_space] for window, ids in zip(windows, b, strict=True)]
+        ids, sizes = ([], []), ([], [])
+        for at in range(0, len(windows), ENCODED):  # the libraries keep far more than ids of each text
+            part = windows[at : at + ENCODED]
+            a = [found.ids for found in self.a.encode_batch_fast(part, add_special_tokens=False)]
+            b = self.b.encode([window[1:] for window in part], num_threads=1)  # it adds the first space itself
+            b = [ids if window != " " else [self.lone_space] for window, ids in zip(part, b, strict=True)]
+            for side, lists in enumerate((a, b)):
+                sizes[side].append(np.fromiter(map(len, lists), np.int64, len(lists)))
+                ids[side].append(np.fromiter(chain.from_iterable(lists), np.int64, int(sizes[side][-1].sum())))
         out = []
-        for lists, table in ((a, self.a_bytes), (b, self.b_bytes)):
-            sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-            ids = np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum()))
-            out.append(Encoded(ids, sizes, table.take(pa.array(ids))))
+        for table, own, of_each in zip((self.a_bytes, self.b_bytes), map(np.concatenate, ids), map(np.concatenate, sizes), strict=True):
+            out.append(Encoded(own, of_each, table.take(pa.array(own))))
         return out[0], out[1]
 
     def group(self, a: tuple[int, ...], b: tuple[int, ...]) -> Group:
