@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from eventide.llm.batches import ODD, distinct_pieces, mixed, slices, utf8
+from eventide.llm.batches import ODD, distinct_pieces, mixed, slices, tidy, utf8
 from eventide.llm.bpe import byte_characters, read_tokenizer
 from eventide.llm.words import distinct
 from eventide.session import new_work_dir
@@ -68,6 +68,7 @@ class Aligner:
     """Both tokenizers, and the groups met so far."""
 
     def __init__(self, byte_bpe: str, pieces: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         self.a = Tokenizer.from_str(byte_bpe)
         self.a.no_truncation()
         self.a.no_padding()
@@ -243,7 +244,7 @@ def align_tokenizers(documents: DataFrame, byte_bpe: str, pieces: bytes, key: st
             yield pa.RecordBatch.from_arrays([one_row(row[f.name], f.type) for f in kinds], schema=kinds)
 
     path = new_work_dir(spark, "aligned_tokens")
-    rows.mapInArrow(encode, BLOCK).write.parquet(path)
+    rows.mapInArrow(tidy(encode), BLOCK).write.parquet(path)
     blocks = spark.read.parquet(path)
     pairs = blocks.select("block", F.posexplode("pairs").alias("place", "pair")).select("block", "place", "pair.*")
     totals = pairs.groupBy("a", "b").agg(F.sum("documents").alias("total"))
@@ -255,7 +256,7 @@ def align_tokenizers(documents: DataFrame, byte_bpe: str, pieces: bytes, key: st
             for i in range(batch.num_rows):
                 yield pa.RecordBatch.from_arrays(aligned_documents({name: batch.column(name)[i] for name in batch.schema.names}), names=[key, *(f.split(" ")[0] for f in RESULT.split(", "))])
 
-    return blocks.join(told, "block", "left").mapInArrow(finish, f"`{key}` long, {RESULT}")
+    return blocks.join(told, "block", "left").mapInArrow(tidy(finish), f"`{key}` long, {RESULT}")
 
 
 def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import distinct_pieces, gather, slices, utf8, widened
+from eventide.llm.batches import distinct_pieces, gather, slices, tidy, utf8, widened
 
 #: How byte-level tokenizers split text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -188,7 +188,7 @@ def encode(documents: DataFrame, tokenizer: str, text: str = "text") -> DataFram
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.diff(starts), pa.int64()), packed.cast(pa.binary())],
                                              names=[*batch.schema.names, "n_tokens", "token_ids"])
 
-    return kept.mapInArrow(run, widened(kept, "n_tokens long, token_ids binary"))
+    return kept.mapInArrow(tidy(run), widened(kept, "n_tokens long, token_ids binary"))
 
 
 def decode(rows: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataFrame:
@@ -201,7 +201,7 @@ def decode(rows: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataFrame
         for batch in slices(batches, ids):
             yield pa.RecordBatch.from_arrays([*batch.columns, words.decode(batch.column(ids))], names=[*batch.schema.names, "decoded"])
 
-    return kept.mapInArrow(run, widened(kept, "decoded string"))
+    return kept.mapInArrow(tidy(run), widened(kept, "decoded string"))
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import ODD, mixed, slices, utf8, word_hashes
+from eventide.llm.batches import ODD, mixed, slices, tidy, utf8, word_hashes
 from eventide.llm.components import components
 from eventide.session import materialize
 
@@ -168,7 +168,7 @@ def links(documents: DataFrame, sets: DataFrame, key: str, text: str, words: int
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(values, pa.binary())], names=["id", "elements"])
 
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
-    values = texts.mapInArrow(run, "id long, elements binary")
+    values = texts.mapInArrow(tidy(run), "id long, elements binary")
     # Block i of a long list meets every block j; both i and j have the members of either.
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))

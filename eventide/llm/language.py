@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import slices, utf8, widened
+from eventide.llm.batches import slices, tidy, utf8, widened
 from eventide.llm.linear import sigmoid, support_vectors
 from eventide.llm.sampling import about, fold
 
@@ -148,7 +148,7 @@ def predict_language(documents: DataFrame, model: LanguageModel, text: str = "te
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(language, pa.string()), pa.array(score)],
                                              names=[*batch.schema.names, "lang_pred", "lang_score"])
 
-    found = kept.mapInArrow(run, widened(kept, "lang_pred string, lang_score double"))
+    found = kept.mapInArrow(tidy(run), widened(kept, "lang_pred string, lang_score double"))
     letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     return found.withColumns({"lang_pred": F.when(letters, F.col("lang_pred")).otherwise(UNKNOWN),
                               "lang_score": F.when(letters, F.col("lang_score")).otherwise(0.0)})

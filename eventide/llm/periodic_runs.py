@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import ODD, slices, widened
+from eventide.llm.batches import ODD, slices, tidy, widened
 from eventide.llm.words import Words, passages, split_words
 
 LEAST_WORDS, LEAST_REPEATS = 24, 3
@@ -169,7 +169,7 @@ def periodic_runs(documents: DataFrame, text: str = "text", least_words: int = L
             found = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, fields=list(kind.value_type)))
             yield pa.RecordBatch.from_arrays([*batch.columns, found, collapsed], names=[*batch.schema.names, "runs", "collapsed"])
 
-    return kept.mapInArrow(run, widened(kept, f"{RUNS}, collapsed string"))
+    return kept.mapInArrow(tidy(run), widened(kept, f"{RUNS}, collapsed string"))
 
 
 def summary(found: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -11,9 +11,10 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import slices, utf8, widened
+from eventide.llm.batches import slices, tidy, utf8, widened
 from eventide.llm.linear import logistic, sigmoid
 from eventide.llm.sampling import about, fold
+from eventide.session import materialize
 
 BLOCK_BYTES = 4096
 FOLDS = 5
@@ -51,38 +52,62 @@ class QualityModel:
         return out
 
 
-def dictionary(texts: list[bytes], size: int) -> bytes:
-    """A trained dictionary, or the end of the texts where there are too few to train on."""
-    blocks = [text[at : at + BLOCK_BYTES] for text in texts for at in range(0, len(text), BLOCK_BYTES)]
+def dictionary(blocks: list[bytes], size: int) -> bytes:
+    """A trained dictionary, or the end of the blocks where there are too few to train on."""
     try:
         return zstandard.train_dictionary(size, blocks).as_bytes()
     except zstandard.ZstdError:
         return b"".join(blocks)[-size:]
 
 
+def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut whole texts into blocks, with the label and a number of each."""
+    for batch in slices(batches):
+        for key, label, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            raw = text.encode()
+            blocks = [raw[at : at + BLOCK_BYTES] for at in range(0, len(raw), BLOCK_BYTES)]
+            yield pa.RecordBatch.from_arrays([pa.array([key] * len(blocks), pa.int64()), pa.array(range(len(blocks)), pa.int64()), pa.array([label] * len(blocks), pa.int32()), pa.array(blocks, pa.binary())],
+                                             names=["key", "place", "label", "block"])
+
+
 def fit_quality(labelled: DataFrame, label: str = "quality", key: str = "doc_id", text: str = "text",
-                sample_rows: int = 4000, sample_chars: int = 16_384, dictionary_bytes: int = 65_536) -> QualityModel:
+                sample_rows: int = 4000, sample_blocks: int = 4000, dictionary_bytes: int = 65_536) -> QualityModel:
     """Learn from rows with `label` 1 (good) or 0 (bad); others are left out.
 
-    The fit sees about `sample_rows` rows and at most `sample_chars` characters of
-    each, whatever the size of the table: half of them build the dictionaries and
-    half calibrate the score. Without rows of both kinds every text scores the
-    share of good rows.
+    About `sample_rows` whole texts take part, whatever the size of the table.
+    Half of them build the dictionaries, from about `sample_blocks` blocks of 4096
+    bytes out of all their parts; the other half calibrate the score. The driver
+    gets these blocks and one number for each calibrating text. Without rows of
+    both kinds every text scores the share of good rows.
     """
     rows = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull()).select(
-        F.col(key).alias("key"), F.col(label).alias("label"), F.left(F.col(text), F.lit(sample_chars)).alias("text"))
-    sample = about(rows, "key", sample_rows).withColumn("half", F.pmod(F.xxhash64("key"), F.lit(2))).toPandas()
-    first = sample[sample.half == 0]
-    made = [dictionary([t.encode() for t in first[first.label == kind].text], dictionary_bytes) for kind in (1, 0)]
-    model, rest = QualityModel(*made), sample[sample.half == 1]
-    if all(made):
-        x = model.differences(pa.array(rest.text, pa.string()))
+        F.xxhash64(key).alias("key"), F.col(label).cast("int").alias("label"), F.col(text).alias("text"))
+    sample = materialize(about(rows, "key", sample_rows))
+    first, rest = (sample.where(F.pmod(F.xxhash64("key"), F.lit(2)) == half) for half in (0, 1))
+    blocks = materialize(first.mapInArrow(tidy(in_blocks), "key long, place long, label int, block binary").withColumn("key", F.xxhash64("key", "place")))
+    chosen = about(blocks, "key", sample_blocks).select("label", "block").collect()
+    model = QualityModel(*(dictionary([bytes(r["block"]) for r in chosen if r["label"] == kind], dictionary_bytes) for kind in (1, 0)))
+    if not (model.good and model.bad):
+        y = [r["label"] for r in sample.select("label").collect()]
+        x = [0.0] * len(y)
     else:
-        x, rest = np.zeros(len(sample)), sample
-    model.slope, model.intercept = logistic(x, rest.label.to_numpy(float))
+        found = compressed_differences(rest.select("label", "text"), model).select("label", "difference").collect()
+        x, y = [r["difference"] for r in found], [r["label"] for r in found]
+    model.slope, model.intercept = logistic(np.array(x, float), np.array(y, float))
     return model
 
 
+def compressed_differences(documents: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
+    """Add `difference`, how much better each whole text packs beside good text than beside bad text."""
+    kept = documents.drop("difference")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.differences(batch.column(text)))], names=[*batch.schema.names, "difference"])
+
+    return kept.mapInArrow(tidy(run), widened(kept, "difference double"))
+
+
 def score_quality(documents: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
     """Add `quality_score`, from 0 (bad) to 1 (good), of each whole text.
 
@@ -96,7 +121,7 @@ def score_quality(documents: DataFrame, model: QualityModel, text: str = "text")
             score = sigmoid(model.slope * model.differences(batch.column(text)) + model.intercept)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], names=[*batch.schema.names, "quality_score"])
 
-    return kept.mapInArrow(run, widened(kept, "quality_score double"))
+    return kept.mapInArrow(tidy(run), widened(kept, "quality_score double"))
 
 
 def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from eventide.llm.batches import widened
+from eventide.llm.batches import give_back, widened
 from eventide.llm.words import distinct, passages, split_words
 
 WINDOW = 13
 #: Text in a slice, and text whose windows meet in one group of hashes.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 #: Slices are weighed in steps of this many bytes of text.
 STEP_BYTES = 1 << 14
 
@@ -81,6 +81,7 @@ def without_repeats(documents: DataFrame, window: int = WINDOW, key: str = "doc_
     result_schema = to_arrow_schema(result)
 
     def window_hashes(table: pa.Table) -> tuple:
+        give_back()  # what the slice before this one used
         found = split_words(table.column(text).combine_chunks())
         hashes, whole = passages(found.codes(), found.starts, window)
         return found, hashes, np.flatnonzero(whole)
