@@ -71,6 +71,13 @@ def split_late(df: DataFrame, time_col: str, seq: str, size: str | int,
     ``watermark`` columns.  The two come from one tagged DataFrame, so they
     partition the input exactly.
     """
+    tagged = tag_late(df, time_col, seq, size, delay, partition_col)
+    return tagged.where(~F.col("is_late")), tagged.where(F.col("is_late"))
+
+
+def tag_late(df: DataFrame, time_col: str, seq: str, size: str | int, delay: str | int = 0,
+             partition_col: str | None = None) -> DataFrame:
+    """Add ``window_start``, ``window_end``, ``watermark`` and ``is_late`` to every row."""
     size_us = duration_us(size)
     tagged = with_watermark_column(df, time_col, seq, delay, partition_col=partition_col)
     us = epoch_us(time_col)
@@ -78,7 +85,7 @@ def split_late(df: DataFrame, time_col: str, seq: str, size: str | int,
               .withColumn("window_end", add_time("window_start", size_us))
               .withColumn("is_late", F.coalesce(F.col("window_end") <= F.col("watermark"),
                                                 F.lit(False))))
-    return tagged.where(~F.col("is_late")), tagged.where(F.col("is_late"))
+    return tagged
 
 
 def event_time_timers(df: DataFrame, key: str, time_col: str, seq: str,

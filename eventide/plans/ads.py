@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from eventide.functions.time import duration_us, epoch_us
 from eventide.operators.grouping import pv_uv, pv_uv_approx
@@ -12,10 +13,12 @@ from eventide.operators.ordered import Running, chunk_span, first_occurrence, ru
 from eventide.operators.windows import cumulate_aggregate, window_aggregate, with_window
 from eventide.session import materialize, new_work_dir
 from eventide.sinks.batch_folder import BatchFolder
-from eventide.sinks.keyed_table import KeyedTable
+from eventide.sinks.latest_rows import LatestRows
 from eventide.sinks.kv_hash import HashStore
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming.jobs import aggregate_upsert, append_once, pv_uv_upsert, read_or_empty
+from eventide.streaming.jobs import (
+    aggregate_upsert, append_once, parts_upsert, pv_uv_upsert, read_or_empty,
+)
 
 
 def keyed_ads(events: DataFrame) -> DataFrame:
@@ -133,7 +136,7 @@ def ad_pv_uv(events: DataFrame) -> DataFrame:
 
 
 def ad_pv_uv_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Final pv and uv per (aid, eid), as the keyed table holds them after a full run."""
+    """Final pv and uv per (aid, eid), as the upserted table holds them after a full run."""
     return ad_pv_uv(read_table(spark, folder, "ad_events"))
 
 
@@ -193,33 +196,40 @@ WHERE eid IS NOT NULL AND eid <> 'view'
 
 # ------------------------------------------------------ hourly key-value counts
 
-def hourly_counts(events: DataFrame, ttl: str = "2 h") -> DataFrame:
-    """Count per (hour, aid, eid) since the key's state last expired, as hash entries.
+HOURLY_KEYS = ["aid", "eid", "hour"]
 
-    ``hour`` is the event time as 'yyyy-MM-dd HH'.  A key's count restarts when
-    a row arrives ``ttl`` or more (arrival time) after the key's previous row.
-    One ordered pass gives each row its key's previous arrival time and its
-    running count; the entry is then the key's row count minus the running
-    count at its last restart, plus one.  Returns one entry per key: hash
-    ``aid-eid``, field ``hour``, value ``count``.
-    """
-    keys = ["aid", "eid", "hour"]
+
+def hourly_parts(events: DataFrame) -> DataFrame:
+    """Ad events per ad, event type, hour of event time ('yyyy-MM-dd HH') and minute of arrival,
+    with the first and last arrival of each minute."""
+    clock = epoch_us("ingest_ts")
     kept = keyed_ads(events).select(
-        "seq", "aid", "eid", epoch_us("ingest_ts").alias("_clk"),
-        F.substring(F.col("ts").cast("string"), 1, 13).alias("hour"))
-    scanned = running(kept, keys, ["seq"], [
-        Running("_prev", "max", F.struct(F.col("seq").alias("s"), F.col("_clk").alias("c")),
-                inclusive=False),
-        Running("_n", "count", F.lit(1))])
-    restart = (F.col("_prev").isNull()
-               | (F.col("_clk") - F.col("_prev.c") >= duration_us(ttl)))
-    per_key = scanned.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.max(F.when(restart, F.struct(F.col("seq").alias("s"), F.col("_n").alias("n"))))
-        .alias("_last"))
-    return per_key.select("aid", "eid", F.concat_ws("-", "aid", "eid").alias("hash_key"),
-                          F.col("hour").alias("field"),
-                          (F.col("_rows") - F.col("_last.n") + 1).alias("value"))
+        "aid", "eid", F.substring(F.col("ts").cast("string"), 1, 13).alias("hour"),
+        F.floor(clock / duration_us("1 min")).alias("minute"), clock.alias("_clk"))
+    return kept.groupBy(*HOURLY_KEYS, "minute").agg(
+        F.min("_clk").alias("first"), F.max("_clk").alias("last"), F.count(F.lit(1)).alias("n"))
+
+
+def hourly_entries(parts: DataFrame, ttl: str = "2 h") -> DataFrame:
+    """Entries of key-value hashes from the minutes of `hourly_parts`: hash ``aid-eid``, field hour.
+
+    A key's count restarts when a row arrives ``ttl`` or more after the key's
+    row before it.  Such a gap can only lie between two minutes, so the value is
+    the sum over the minutes since the last one that follows a gap.
+    """
+    by_minute = W.partitionBy(*HOURLY_KEYS).orderBy("minute")
+    before = F.lag("last").over(by_minute)
+    restart = before.isNull() | (F.col("first") - before >= duration_us(ttl))
+    marked = parts.withColumn("_restart", F.when(restart, F.col("minute")))
+    live = marked.withColumn("_since", F.max("_restart").over(W.partitionBy(*HOURLY_KEYS)))
+    counts = live.where(F.col("minute") >= F.col("_since")).groupBy(*HOURLY_KEYS).agg(F.sum("n").alias("value"))
+    return counts.select("aid", "eid", F.concat_ws("-", "aid", "eid").alias("hash_key"),
+                         F.col("hour").alias("field"), "value")
+
+
+def hourly_counts(events: DataFrame) -> DataFrame:
+    """The hash entries that `ad_hourly_counts_kv` stores, from all events at once."""
+    return hourly_entries(hourly_parts(events))
 
 
 AD_HOURLY_COUNTS_SQL = """
@@ -242,7 +252,7 @@ def ad_pv_uv_upsert(spark: SparkSession, folder: str, work_dir: str | None = Non
     leaves one row per key with the totals, never counting a row twice.
     """
     work = work_dir or new_work_dir(spark, "ad_pv_uv_upsert")
-    table = KeyedTable(spark, f"{work}/table", ["aid", "eid"])
+    table = LatestRows(spark, f"{work}/table", ["aid", "eid"])
     events = keyed_ads(stream_table(spark, folder, "ad_events"))
     pv_uv_upsert(events, ["aid", "eid"], "uid", table, f"{work}/checkpoint")
     return read_or_empty(spark, table.read(), "aid string, eid string, pv long, uv long")
@@ -261,13 +271,16 @@ def ad_non_view_append(spark: SparkSession, folder: str, work_dir: str | None =
 
 def ad_hourly_counts_kv(spark: SparkSession, folder: str, work_dir: str | None = None
                         ) -> DataFrame:
-    """Hourly counts per ad and event type written as key-value hash entries
-    (hash ``aid-eid``, field hour), latest value wins; a later run counts anew."""
+    """Hourly counts per ad and event type kept as key-value hash entries (hash ``aid-eid``,
+    field hour) while the events stream in; a micro-batch rewrites the entries it touches."""
     work = work_dir or new_work_dir(spark, "ad_hourly_counts_kv")
+    parts = LatestRows(spark, f"{work}/minutes", [*HOURLY_KEYS, "minute"])
     store = HashStore(spark, f"{work}/hashes", extra_keys=["aid", "eid"])
-    store.hset(hourly_counts(read_table(spark, folder, "ad_events")),
-               max(store.committed(), default=-1) + 1)
-    return store.read().select("aid", "eid", "hash_key", "field", "value")
+    parts_upsert(hourly_parts(stream_table(spark, folder, "ad_events")), HOURLY_KEYS,
+                 hourly_entries, parts, store, f"{work}/checkpoint")
+    out = read_or_empty(spark, store.read(), "aid string, eid string, hash_key string, "
+                        "field string, value long")
+    return out.select("aid", "eid", "hash_key", "field", "value")
 
 
 def ad_uv_approx_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
@@ -276,7 +289,7 @@ def ad_uv_approx_stream(spark: SparkSession, folder: str, work_dir: str | None =
     fixed-size HyperLogLog++ sketch, however many users the key has; results are
     upserted into a table keyed by (aid, eid)."""
     work = work_dir or new_work_dir(spark, "ad_uv_approx")
-    table = KeyedTable(spark, f"{work}/table", ["aid", "eid"])
+    table = LatestRows(spark, f"{work}/table", ["aid", "eid"])
     events = keyed_ads(stream_table(spark, folder, "ad_events"))
     aggregate_upsert(events, ["aid", "eid"],
                      [F.count(F.lit(1)).alias("pv"),
@@ -292,7 +305,7 @@ def window_pv_stream(spark: SparkSession, folder: str, time_col: str = "ts",
     in a table keyed by (aid, eid, window_start).  Every row counts, late or not,
     so no watermark drops rows; a restart resumes from the saved state."""
     work = work_dir or new_work_dir(spark, "ad_window_pv")
-    table = KeyedTable(spark, f"{work}/table", ["aid", "eid", "window_start"])
+    table = LatestRows(spark, f"{work}/table", ["aid", "eid", "window_start"])
     events = keyed_ads(stream_table(spark, folder, "ad_events")).select("aid", "eid", time_col)
     windowed = with_window(events, time_col, size, slide)
     aggregate_upsert(windowed, ["aid", "eid", "window_start", "window_end"],

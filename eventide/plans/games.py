@@ -14,7 +14,7 @@ from eventide.operators.partitioning import partition_custom, with_partition_id
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import count_blocks, window_aggregate
 from eventide.session import new_work_dir
-from eventide.sinks.keyed_table import KeyedTable
+from eventide.sinks.latest_rows import LatestRows
 from eventide.sources.tables import read_table, stream_table
 from eventide.sinks.batch_folder import BatchFolder
 from eventide.streaming.jobs import aggregate_upsert, append_once, read_or_empty, \
@@ -299,8 +299,8 @@ def game_income_salted_upsert(spark: SparkSession, folder: str, work_dir: str |
     """Stream payments into a table keyed by (gid, zid) holding total income, summed
     first per salt bucket (8), then per key."""
     work = work_dir or new_work_dir(spark, "game_income_salted_upsert")
-    partials = KeyedTable(spark, f"{work}/partials", ["gid", "zid", "_salt"])
-    totals = KeyedTable(spark, f"{work}/totals", ["gid", "zid"])
+    partials = LatestRows(spark, f"{work}/partials", ["gid", "zid", "_salt"])
+    totals = LatestRows(spark, f"{work}/totals", ["gid", "zid"])
     stream = zoned(stream_table(spark, folder, "game_payments"))
     salted_sum_upsert(stream, ["gid", "zid"], "money", 8, partials, totals,
                       f"{work}/checkpoint")
@@ -312,8 +312,8 @@ def game_income_top_n(spark: SparkSession, folder: str, work_dir: str | None = N
     """Stream payments into a ranking table keyed by (gid, rank): the three zones with
     the highest all-time income per game, revised as totals change."""
     work = work_dir or new_work_dir(spark, "game_income_top_n")
-    totals = KeyedTable(spark, f"{work}/totals", ["gid", "zid"])
-    ranking = KeyedTable(spark, f"{work}/ranking", ["gid", "rank"])
+    totals = LatestRows(spark, f"{work}/totals", ["gid", "zid"])
+    ranking = LatestRows(spark, f"{work}/ranking", ["gid", "rank"])
     stream = zoned(stream_table(spark, folder, "game_payments"))
     top_n_upsert(stream, "gid", "zid", "money", 3, totals, ranking, f"{work}/checkpoint")
     out = read_or_empty(spark, ranking.read(), "gid string, rank int, zid string, money double")
@@ -325,7 +325,7 @@ def game_income_resumable(spark: SparkSession, folder: str, work_dir: str | None
     """Income per game from a stream whose progress and state are saved in ``work_dir``;
     stopping, adding input and running again equals one uninterrupted run."""
     work = work_dir or new_work_dir(spark, "game_income_resumable")
-    table = KeyedTable(spark, f"{work}/table", ["gid"])
+    table = LatestRows(spark, f"{work}/table", ["gid"])
     stream = stream_table(spark, folder, "game_payments").where(F.col("gid").isNotNull())
     aggregate_upsert(stream, ["gid"], [F.count(F.lit(1)).alias("payments"),
                                        F.sum("money").alias("money")], table,

@@ -12,12 +12,13 @@ from eventide.operators.partitioning import rebalance, repartition_by_key, with_
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import sessions, window_aggregate
 from eventide.functions.time import duration_us, epoch_us
-from eventide.session import new_work_dir
+from eventide.session import materialize, new_work_dir
 from eventide.sinks.batch_folder import BatchFolder
 from eventide.sources.tables import read_table, stream_table
-from eventide.sinks.keyed_table import KeyedTable
+from eventide.sinks.latest_rows import LatestRows
 from eventide.streaming.jobs import (
-    append_once, late_split_stream, ranked_upsert, read_or_empty, timers_stream,
+    append_once, late_split_stream, ranked_upsert, read_or_empty, sessions_upsert,
+    timers_stream,
 )
 from eventide.streaming.stateful import (
     LastValues, RecentValues, RunningCount, keyed_fold, use_rocksdb_state,
@@ -87,11 +88,24 @@ def item_watermarked_window_counts(spark: SparkSession, folder: str) -> DataFram
 
 def late_actions(actions: DataFrame, size: str = "5 s", delay: str = "0 s",
                  partition_col: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split actions into per-window on-time counts (main output) and late rows (side output)."""
-    kept = actions.where(F.col("pid").isNotNull())
+    """Split actions into per-window on-time counts (main output) and late rows (side output).
+
+    Rows with a NULL pid move the watermark and appear in neither output.
+    """
+    return late_outputs(tagged_actions(actions, size, delay, partition_col), partition_col)
+
+
+def tagged_actions(actions: DataFrame, size: str = "5 s", delay: str = "0 s",
+                   partition_col: str | None = None) -> DataFrame:
+    """Actions with a pid, each with its window and whether that had closed on arrival."""
     cols = ["seq", "ts", "pid"] + ([partition_col] if partition_col else [])
-    on_time, late_rows = late.split_late(kept.select(*cols), "ts", "seq", size, delay,
-                                         partition_col=partition_col)
+    tagged = late.tag_late(actions.select(*cols), "ts", "seq", size, delay, partition_col)
+    return tagged.where(F.col("pid").isNotNull())
+
+
+def late_outputs(tagged: DataFrame, partition_col: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """On-time counts per pid and window, and the late rows."""
+    on_time, late_rows = (tagged.where(F.col("is_late") == is_late) for is_late in (False, True))
     counts = (on_time.groupBy("pid", "window_start", "window_end")
               .agg(F.count(F.lit(1)).alias("actions")))
     side = late_rows.select("seq", "pid", "ts", "window_start", "watermark",
@@ -99,10 +113,18 @@ def late_actions(actions: DataFrame, size: str = "5 s", delay: str = "0 s",
     return counts, side
 
 
-def item_late_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Actions whose 5 s event-time window had already closed on arrival (zero delay)."""
-    _, side = late_actions(read_table(spark, folder, "item_actions"))
-    return side
+def item_late_rows(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Actions whose 5 s event-time window had already closed on arrival (zero delay).
+
+    The actions are judged once; both outputs are written below ``work_dir``: the
+    on-time counts per pid and window to ``on_time``, the late rows, which are
+    returned, to ``late``.
+    """
+    work = work_dir or new_work_dir(spark, "item_late_rows")
+    tagged = materialize(tagged_actions(read_table(spark, folder, "item_actions")))
+    for name, output in zip(("on_time", "late"), late_outputs(tagged), strict=True):
+        output.write.mode("overwrite").parquet(f"{work}/{name}")
+    return spark.read.parquet(f"{work}/late")
 
 
 def user_timers(actions: DataFrame, after: str = "10 s") -> DataFrame:
@@ -201,16 +223,16 @@ def actions_rebalance(spark: SparkSession, folder: str, partitions: int = 8,
 # ------------------------------------------------------------ expected-result SQL
 
 _WATERMARKED = """
-WITH a AS (SELECT seq, pid, ts, epoch_us(ts) AS us FROM item_actions WHERE pid IS NOT NULL),
+WITH a AS (SELECT seq, pid, ts, epoch_us(ts) AS us FROM item_actions {where}),
 b AS (SELECT *, max(us) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                   - {delay} AS wm,
              us - ((us % 5000000) + 5000000) % 5000000 AS ws FROM a)
 """
-ITEM_LATE_ROWS_SQL = _WATERMARKED.format(delay=0) + """
+ITEM_LATE_ROWS_SQL = _WATERMARKED.format(delay=0, where="") + """
 SELECT seq, pid, ts, make_timestamp(ws) AS window_start, make_timestamp(wm) AS watermark
-FROM b WHERE ws + 5000000 <= wm
+FROM b WHERE pid IS NOT NULL AND ws + 5000000 <= wm
 """
-ITEM_WATERMARKED_WINDOW_COUNTS_SQL = _WATERMARKED.format(delay=2000000) + """
+ITEM_WATERMARKED_WINDOW_COUNTS_SQL = _WATERMARKED.format(delay=2000000, where="WHERE pid IS NOT NULL") + """
 SELECT pid, make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end,
        count(*) AS actions
 FROM b WHERE wm IS NULL OR ws + 5000000 > wm GROUP BY pid, ws
@@ -319,8 +341,8 @@ def hot_items_top_n_stream(spark: SparkSession, folder: str, work_dir: str | Non
                               ["cid", "event", "pid"], [F.count(F.lit(1)).alias("counts")],
                               slide=slide)
     groups = ["window_start", "cid", "event"]
-    totals = KeyedTable(spark, f"{work}/counts", groups + ["pid"])
-    ranking = KeyedTable(spark, f"{work}/ranking", groups + ["ord"])
+    totals = LatestRows(spark, f"{work}/counts", groups + ["pid"])
+    ranking = LatestRows(spark, f"{work}/ranking", groups + ["ord"])
     ranked_upsert(counts.select(*groups, "pid", "window_end", "counts"), groups, ["pid"],
                   [F.col("counts").desc(), F.col("pid").asc()], n, "ord", totals, ranking,
                   f"{work}/checkpoint")
@@ -330,6 +352,21 @@ def hot_items_top_n_stream(spark: SparkSession, folder: str, work_dir: str | Non
     return out.select("window_start", "window_end", "cid", "event", "ord", "pid", "counts")
 
 
+def item_user_sessions_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
+                              gap: str = "5 s") -> DataFrame:
+    """Stream form of the per-user sessions: a table of sessions, in which a late row that
+    closes a gap makes one session of two.  Every row counts, however late."""
+    work = work_dir or new_work_dir(spark, "item_user_sessions")
+    table = LatestRows(spark, f"{work}/sessions", ["uid", "session_start"])
+    acts = stream_table(spark, folder, "item_actions").where(F.col("uid").isNotNull())
+    sessions_upsert(acts, "uid", "ts", duration_us(gap),
+                    {"actions": F.lit(1), "views": (F.col("event") == "view").cast("int")}, table,
+                    f"{work}/checkpoint")
+    out = read_or_empty(spark, table.read(), "uid string, session_start timestamp_ntz, "
+                        "session_end timestamp_ntz, actions long, views long")
+    return out.select("uid", "session_start", "session_end", "actions", "views")
+
+
 def late_actions_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
                         size: str = "5 s", delay: str = "0 s") -> tuple[DataFrame, DataFrame]:
     """Stream form of the late-row split: (on-time counts per pid and window, late rows).
@@ -339,10 +376,10 @@ def late_actions_stream(spark: SparkSession, folder: str, work_dir: str | None =
     into micro-batches gives the batch result.
     """
     work = work_dir or new_work_dir(spark, "late_actions")
-    counts = KeyedTable(spark, f"{work}/counts", ["pid", "window_start"])
+    counts = LatestRows(spark, f"{work}/counts", ["pid", "window_start"])
     late_rows = BatchFolder(spark, f"{work}/late")
-    marks = KeyedTable(spark, f"{work}/watermark", ["k"])
-    acts = stream_table(spark, folder, "item_actions").where(F.col("pid").isNotNull())
+    marks = LatestRows(spark, f"{work}/watermark", ["k"])
+    acts = stream_table(spark, folder, "item_actions")
     late_split_stream(acts.select("seq", "ts", "pid"), "pid", "ts", "seq", duration_us(size),
                       duration_us(delay), counts, late_rows, marks, f"{work}/checkpoint")
     on_time = read_or_empty(spark, counts.read(), "pid string, window_start timestamp_ntz, "
@@ -358,9 +395,9 @@ def user_timers_stream(spark: SparkSession, folder: str, work_dir: str | None =
     """Stream form of the per-user event-time timers: each timer is reported once,
     in the micro-batch whose rows move the watermark to or past it."""
     work = work_dir or new_work_dir(spark, "item_event_time_timers")
-    pending = KeyedTable(spark, f"{work}/pending", ["uid", "fire"])
+    pending = LatestRows(spark, f"{work}/pending", ["uid", "fire"])
     fired = BatchFolder(spark, f"{work}/fired")
-    marks = KeyedTable(spark, f"{work}/watermark", ["k"])
+    marks = LatestRows(spark, f"{work}/watermark", ["k"])
     acts = stream_table(spark, folder, "item_actions").where(F.col("uid").isNotNull())
     timers_stream(acts.select("seq", "ts", "uid"), "uid", "ts", "seq", duration_us(after),
                   pending, fired, marks, f"{work}/checkpoint")

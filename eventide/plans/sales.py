@@ -13,7 +13,7 @@ from eventide.operators.ranking import top_values_partial
 from eventide.operators.state import ttl_running_sum, ttl_two_level_totals
 from eventide.operators.windows import window_aggregate, with_window
 from eventide.session import materialize, new_work_dir
-from eventide.sinks.keyed_table import KeyedTable
+from eventide.sinks.latest_rows import LatestRows
 from eventide.functions.time import duration_us, epoch_us
 from eventide.sinks.batch_folder import BatchFolder
 from eventide.sources.tables import read_table, stream_table
@@ -222,7 +222,7 @@ def sales_cube_upsert(spark: SparkSession, folder: str, work_dir: str | None = N
                       ) -> DataFrame:
     """Stream sales into a table keyed by (brand, cid, grouping_id) holding the cube totals."""
     work = work_dir or new_work_dir(spark, "sales_cube_upsert")
-    table = KeyedTable(spark, f"{work}/table", ["brand", "cid", "grouping_id"])
+    table = LatestRows(spark, f"{work}/table", ["brand", "cid", "grouping_id"])
     stream = stream_table(spark, folder, "product_sales").select("brand", "cid", "money")
     cube_upsert(stream, ["brand", "cid"], [F.sum("money").alias("money")], table,
                 f"{work}/checkpoint")
@@ -235,7 +235,7 @@ def sales_brand_totals(spark: SparkSession, folder: str, work_dir: str | None =
                        ) -> DataFrame:
     """Continuously updated sales count and amount per brand, from the sales stream."""
     work = work_dir or new_work_dir(spark, "sales_brand_totals")
-    table = KeyedTable(spark, f"{work}/table", ["brand"])
+    table = LatestRows(spark, f"{work}/table", ["brand"])
     stream = stream_table(spark, folder, "product_sales")
     aggregate_upsert(stream, ["brand"], [F.count(F.lit(1)).alias("sales"),
                                          F.sum("money").alias("money")], table,

@@ -4,7 +4,7 @@ CSV and JSON user records."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import PLAIN_INT_LITERAL, field, split_fields, strict_int, \
@@ -13,9 +13,11 @@ from eventide.operators.windows import count_blocks, count_sliding
 from eventide.session import new_work_dir
 from eventide.sinks.batch_folder import BatchFolder
 from eventide.sinks.kv_hash import HashStore
+from eventide.sinks.latest_rows import LatestRows
 from eventide.sources.tables import read_table, stream_table
 from eventide.sources.text_folder import text_line_stream
 from eventide.streaming.jobs import append_once, hash_counts, read_or_empty
+from eventide.streaming.runner import foreach_batch, run_available
 
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
@@ -72,10 +74,17 @@ def tagged_numbers(messages: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]
     return main, sides
 
 
-def numbers_side_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    """Every message of the numbers topic tagged odd, even or text (the main output)."""
+def numbers_side_outputs(spark: SparkSession, folder: str, work_dir: str | None = None
+                         ) -> DataFrame:
+    """Every message of the numbers topic tagged odd, even or text (the main output).
+
+    One write below ``work_dir`` makes all outputs: ``numbers/tag=odd``, ``tag=even``
+    and ``tag=text`` are the side outputs, and the folder above them is the main one.
+    """
+    work = work_dir or new_work_dir(spark, "numbers_side_outputs")
     main, _ = tagged_numbers(read_table(spark, folder, "topic_records"))
-    return main
+    main.write.mode("overwrite").partitionBy("tag").parquet(f"{work}/numbers")
+    return spark.read.schema(main.schema).parquet(f"{work}/numbers")
 
 
 NUMBERS_SIDE_OUTPUTS_SQL = """
@@ -270,17 +279,21 @@ WHERE nf >= 3 AND id IS NOT NULL AND age IS NOT NULL
 PROFILE_SCHEMA = "id STRING, name STRING, age INT, salary DOUBLE"
 
 
+def is_json_object(value: str) -> Column:
+    """Whether a text is one complete JSON object, with nothing after it; NULL may count as no."""
+    # Text after the object would end the parsing unseen; inside brackets it breaks them.
+    listed, member = F.concat(F.lit("["), value, F.lit("]")), F.concat(F.lit('{"v":'), value, F.lit("}"))
+    return (F.json_object_keys(value).isNotNull() & (F.json_array_length(listed) == 1)
+            & F.json_object_keys(member).isNotNull())
+
+
 def user_profiles(messages: DataFrame) -> DataFrame:
     """User profile messages as a typed table with broker metadata and yearly income.
 
     The schema is declared.  A value that is not a complete JSON object is
     skipped; a missing field is NULL and unknown fields are ignored.
     """
-    # Text after the object would end the parsing unseen; inside brackets it breaks them.
-    listed, member = F.concat(F.lit("["), "value", F.lit("]")), F.concat(F.lit('{"v":'), "value", F.lit("}"))
-    msgs = topic(messages, "user-profiles").where(
-        F.json_object_keys("value").isNotNull() & (F.json_array_length(listed) == 1)
-        & F.json_object_keys(member).isNotNull())
+    msgs = topic(messages, "user-profiles").where(is_json_object("value"))
     parsed = msgs.select(F.from_json("value", PROFILE_SCHEMA).alias("p"), "msg_ts", "topic",
                          "kafka_partition", "kafka_offset")
     return parsed.select("p.id", "p.name", "p.age", "p.salary",
@@ -413,6 +426,83 @@ def user_profiles_json_stream(spark: SparkSession, folder: str, work_dir: str |
     return out.select(*cols)
 
 
+def user_profile_table(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """A table with each user's latest profile, kept up to date from the profile messages.
+
+    The message with the largest ``seq`` replaces the user's whole row, whenever
+    it is read, so an older one that arrives later changes nothing.  Messages that
+    are no complete JSON object or name no id go to ``quarantine`` with their
+    topic, partition and offset.
+    """
+    work = work_dir or new_work_dir(spark, "user_profile_table")
+    users = LatestRows(spark, f"{work}/users", ["id"], newest="seq")
+    quarantine = BatchFolder(spark, f"{work}/quarantine")
+    messages = topic(stream_table(spark, folder, "topic_records"), "user-profiles")
+    parsed = messages.withColumn("profile", F.when(is_json_object("value"), F.from_json("value", PROFILE_SCHEMA)))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        good = batch.where(F.col("profile.id").isNotNull())
+        last = good.groupBy("profile.id").agg(F.max(F.struct("seq", "profile", "msg_ts")).alias("last"))
+        users.upsert(last.select("last.profile.*", F.col("last.msg_ts").alias("event_time"), "last.seq"), batch_id)
+        bad = batch.where(F.col("profile.id").isNull())
+        quarantine.write(bad.select(*MESSAGE_KEY, "value").distinct(), batch_id)
+
+    run_available(foreach_batch(parsed, "append", handle), f"{work}/checkpoint")
+    columns = f"{PROFILE_SCHEMA}, event_time timestamp_ntz"
+    return read_or_empty(spark, users.read(), columns).select("id", "name", "age", "salary", "event_time")
+
+
+def numbers_count_windows_stream(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """After every fifth integer of the numbers topic, the sums of the last five and last ten.
+
+    Positions follow ``seq`` over the whole stream.  A micro-batch numbers its rows
+    from the count of all stored integers before its smallest ``seq``, with the
+    unfinished window and the whole one before it; integers that arrive out of
+    order renumber the windows after them.
+    """
+    work, size = work_dir or new_work_dir(spark, "numbers_count_windows"), 5
+    log, windows = BatchFolder(spark, f"{work}/numbers"), LatestRows(spark, f"{work}/windows", ["end_row"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch, batch_id)
+        stored = log.read().where(F.col("batch_id") <= batch_id)
+        first = stored.where(F.col("batch_id") == batch_id).agg(F.min("seq")).first()[0]
+        if first is None:
+            return
+        before = stored.where(F.col("seq") < first)
+        count = before.count()
+        carried = count % size + (size if count >= size else 0)
+        rows = stored.where(F.col("seq") >= first)
+        if carried:
+            rows = rows.unionByName(before.orderBy(F.desc("seq")).limit(carried))
+        blocks = count_blocks(rows.select("seq", "n"), [], "seq", size, [F.sum("n").alias("sum_5")])
+        earlier = blocks.select((F.col("block") + 1).alias("block"), F.col("sum_5").alias("earlier"))
+        new = blocks.join(earlier, "block", "left").where(F.lit(count == carried) | (F.col("block") > 1))
+        windows.upsert(new.select((F.col("block") * size + (count - carried)).alias("end_row"), "sum_5",
+                                  (F.col("sum_5") + F.coalesce("earlier", F.lit(0))).alias("sum_10")), batch_id)
+
+    integers = numbers(stream_table(spark, folder, "topic_records")).select("seq", F.col("n").cast("long").alias("n"))
+    run_available(foreach_batch(integers, "append", handle), f"{work}/checkpoint")
+    out = read_or_empty(spark, windows.read(), "end_row long, sum_5 long, sum_10 long")
+    return out.select("end_row", "sum_5", "sum_10")
+
+
+USER_PROFILE_TABLE_SQL = """
+WITH good AS (
+  SELECT seq, msg_ts, value->>'id' AS id, value->>'name' AS name,
+         CASE WHEN json_type(value, '$.age') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(value->>'age' AS INTEGER) END AS age,
+         CASE WHEN json_type(value, '$.salary') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(value->>'salary' AS DOUBLE) END AS salary
+  FROM topic_records WHERE topic = 'user-profiles' AND json_valid(value) AND json_type(value) = 'OBJECT'),
+last AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM good WHERE id IS NOT NULL)
+SELECT id, name, age, salary, msg_ts AS event_time FROM last WHERE rn = 1
+"""
+NUMBERS_COUNT_WINDOWS_SQL = _NUMBERED + """,
+e AS (SELECT rn AS end_row FROM q WHERE rn % 5 = 0)
+SELECT e.end_row, sum(q.n) FILTER (WHERE q.rn > e.end_row - 5) AS sum_5, sum(q.n) AS sum_10
+FROM e JOIN q ON q.rn BETWEEN e.end_row - 9 AND e.end_row
+GROUP BY e.end_row
+"""
+
 TOPIC_STREAM_READ_SQL = """
 SELECT topic, kafka_partition, kafka_offset, msg_ts, msg_key, value FROM topic_records
 """

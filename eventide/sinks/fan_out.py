@@ -15,7 +15,7 @@ def fan_out(targets: Mapping[str, Target]) -> Callable[[DataFrame, int], None]:
 
     Each target gets the same cached rows, so the batch's upstream plan runs
     once however many outputs there are.  Targets should be idempotent per
-    batch id (e.g. ``BatchFolder`` or ``KeyedTable``).
+    batch id (e.g. ``BatchFolder`` or ``LatestRows``).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:

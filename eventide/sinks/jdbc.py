@@ -3,7 +3,7 @@
 Rows are inserted in batches of ``batch_size`` by each task, with
 ``partitions`` parallel connections at most.  Plain inserts keep duplicates
 and a replayed micro-batch inserts again; jobs that need one row per key
-write to a keyed table (``sinks.keyed_table``) instead.  Needs the database's
+keep the latest row of each key in files (``sinks.latest_rows``) instead.  Needs the database's
 JDBC driver on the classpath.
 """
 

@@ -9,23 +9,24 @@ uninterrupted run, and a replayed micro-batch never counts twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from eventide.functions.time import epoch_us, from_epoch_us
 from eventide.operators.grouping import labelled_cube
 from eventide.operators.ordered import Running, running
 from eventide.operators.ranking import top_n
 from eventide.sinks.batch_folder import BatchFolder
-from eventide.sinks.keyed_table import DELETE_FLAG, KeyedTable
+from eventide.sinks.latest_rows import DELETE_FLAG, LatestRows
 from eventide.sinks.kv_hash import HashStore
 from eventide.streaming.runner import foreach_batch, run_available
 
 
 def aggregate_upsert(stream: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
-                     table: KeyedTable, checkpoint: str) -> None:
+                     table: LatestRows, checkpoint: str) -> None:
     """Grouped aggregate over the whole stream, upserted into ``table`` by key.
 
     Update mode emits only the keys a micro-batch changed, with their new
@@ -35,7 +36,7 @@ def aggregate_upsert(stream: DataFrame, keys: Sequence[str], aggs: Sequence[Colu
     run_available(foreach_batch(agg, "update", table.upsert), checkpoint)
 
 
-def pv_uv_upsert(events: DataFrame, keys: Sequence[str], user: str, table: KeyedTable,
+def pv_uv_upsert(events: DataFrame, keys: Sequence[str], user: str, table: LatestRows,
                  checkpoint: str) -> None:
     """Exact pv and uv per key, kept in ``table``.
 
@@ -54,8 +55,21 @@ def pv_uv_upsert(events: DataFrame, keys: Sequence[str], user: str, table: Keyed
                                   F.sum("uv").cast("long").alias("uv")], table, checkpoint)
 
 
+def parts_upsert(parts: DataFrame, groups: Sequence[str], finish: Callable[[DataFrame], DataFrame],
+                 partials: LatestRows, totals: LatestRows, checkpoint: str) -> None:
+    """Keep an update-mode aggregate in ``partials``, and what ``finish`` makes of the parts
+    of each group in ``totals``; a micro-batch finishes only the groups it touched."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        partials.upsert(batch, batch_id)
+        touched = partials.changed(batch_id).select(*groups)
+        totals.upsert(finish(partials.read(of=touched)), batch_id)
+
+    run_available(foreach_batch(parts, "update", handle), checkpoint)
+
+
 def salted_sum_upsert(stream: DataFrame, keys: Sequence[str], value: str, buckets: int,
-                      partials: KeyedTable, totals: KeyedTable, checkpoint: str) -> None:
+                      partials: LatestRows, totals: LatestRows, checkpoint: str) -> None:
     """Two-stage salted sum: partial sums per (key, salt) in the stream's state, then
     per key in each micro-batch from the stored partials.
 
@@ -65,20 +79,13 @@ def salted_sum_upsert(stream: DataFrame, keys: Sequence[str], value: str, bucket
     keys = list(keys)
     salted = (stream.withColumn("_salt", F.pmod(F.xxhash64(F.col("seq")), F.lit(buckets)))
               .groupBy(*keys, "_salt").agg(F.sum(value).alias("_part")))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        partials.upsert(batch, batch_id)
-        touched = batch.select(*keys).distinct()
-        sums = (partials.read().join(touched, keys, "left_semi").groupBy(*keys)
-                .agg(F.sum("_part").alias(value)))
-        totals.upsert(sums, batch_id)
-
-    run_available(foreach_batch(salted, "update", handle), checkpoint)
+    parts_upsert(salted, keys, lambda parts: parts.groupBy(*keys).agg(F.sum("_part").alias(value)),
+                 partials, totals, checkpoint)
 
 
 def ranked_upsert(agg: DataFrame, groups: Sequence[str], items: Sequence[str],
-                  order: Sequence[Column], n: int, rank_col: str, totals: KeyedTable,
-                  ranking: KeyedTable, checkpoint: str) -> None:
+                  order: Sequence[Column], n: int, rank_col: str, totals: LatestRows,
+                  ranking: LatestRows, checkpoint: str) -> None:
     """Keep an update-mode aggregate in ``totals`` and its Top-N per group in
     ``ranking`` (keyed by the groups and ``rank_col``).
 
@@ -91,8 +98,8 @@ def ranked_upsert(agg: DataFrame, groups: Sequence[str], items: Sequence[str],
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         totals.upsert(batch, batch_id)
-        touched = batch.select(*groups).distinct()
-        current = totals.read().join(touched, groups, "left_semi")
+        touched = totals.changed(batch_id).select(*groups).distinct()
+        current = totals.read(of=touched)
         ranked = top_n(current, groups, order, n, rank_col)
         slots = touched.withColumn(rank_col, F.explode(F.sequence(F.lit(1), F.lit(n))))
         rows = slots.join(ranked, groups + [rank_col], "left").withColumn(
@@ -104,7 +111,7 @@ def ranked_upsert(agg: DataFrame, groups: Sequence[str], items: Sequence[str],
 
 
 def top_n_upsert(stream: DataFrame, group: str, item: str, value: str, n: int,
-                 totals: KeyedTable, ranking: KeyedTable, checkpoint: str) -> None:
+                 totals: LatestRows, ranking: LatestRows, checkpoint: str) -> None:
     """Totals per (group, item) and a ranking table keyed by (group, rank):
     value descending, NULL last, then item."""
     agg = stream.groupBy(group, item).agg(F.sum(value).alias(value))
@@ -113,14 +120,14 @@ def top_n_upsert(stream: DataFrame, group: str, item: str, value: str, n: int,
 
 
 def cube_upsert(stream: DataFrame, dims: Sequence[str], aggs: Sequence[Column],
-                table: KeyedTable, checkpoint: str) -> None:
+                table: LatestRows, checkpoint: str) -> None:
     """Labelled cube over the stream, kept in a table keyed by the dimensions and
     ``grouping_id`` so a real NULL never overwrites a subtotal."""
     cube = labelled_cube(stream, dims, aggs)
     run_available(foreach_batch(cube, "update", table.upsert), checkpoint)
 
 
-def changelog_merge(changes: DataFrame, key: str, op: str, value: str, table: KeyedTable,
+def changelog_merge(changes: DataFrame, key: str, op: str, value: str, table: LatestRows,
                     checkpoint: str, delete_op: str = "DELETE") -> None:
     """Apply a change log to a keyed dimension table: per micro-batch, the latest
     change of each key (by ``seq``) upserts its value or deletes the key."""
@@ -170,8 +177,15 @@ def append_once(stream: DataFrame, folder: BatchFolder, checkpoint: str,
     run_available(foreach_batch(rows, "append", handle), checkpoint)
 
 
+def stored_mark(marks: LatestRows, batch_id: int) -> int | None:
+    """The largest event time that the batches before this one saw."""
+    stored = marks.read(before=batch_id)
+    row = stored.first() if stored is not None else None
+    return row["hwm"] if row is not None else None
+
+
 def late_split_stream(stream: DataFrame, key: str, time_col: str, seq: str, size_us: int,
-                      delay_us: int, counts: KeyedTable, late: BatchFolder, marks: KeyedTable,
+                      delay_us: int, counts: LatestRows, late: BatchFolder, marks: LatestRows,
                       checkpoint: str) -> None:
     """Per-row late-data split in a stream, equal to the batch rule.
 
@@ -179,14 +193,14 @@ def late_split_stream(stream: DataFrame, key: str, time_col: str, seq: str, size
     ``seq`` order, minus ``delay_us``: the high-water mark stored after the
     previous micro-batch, combined with the chunked running maximum inside
     the batch.  Rows whose tumbling window had closed go to ``late``; on-time
-    rows are counted per (key, window) and added into ``counts``.  A batch
+    rows are counted per (key, window) and added into ``counts``.  Rows with a
+    NULL key only move the watermark.  A batch
     reads the mark and the counts as the batches before it left them, so a
     replayed batch writes the same rows again.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = marks.read(before=batch_id)
-        hwm = stored.first()["hwm"] if stored is not None else None
+        hwm = stored_mark(marks, batch_id)
         rows = batch.withColumn("_t", epoch_us(time_col)).persist()
         tagged = None
         try:
@@ -200,13 +214,14 @@ def late_split_stream(stream: DataFrame, key: str, time_col: str, seq: str, size
                       .withColumn("window_start", from_epoch_us(F.col("_ws")))
                       .withColumn("window_end", from_epoch_us(F.col("_ws") + size_us))
                       .persist())
-            late.write(tagged.where(F.col("_late")).select(
+            kept = tagged.where(F.col(key).isNotNull())
+            late.write(kept.where(F.col("_late")).select(
                 seq, key, time_col, "window_start",
                 from_epoch_us(F.col("_wm")).alias("watermark")), batch_id)
-            added = (tagged.where(~F.col("_late"))
+            added = (kept.where(~F.col("_late"))
                      .groupBy(key, "window_start", "window_end")
                      .agg(F.count(F.lit(1)).alias("_inc")))
-            before = counts.lookup(added.select(key, "window_start"), before=batch_id)
+            before = counts.read(before=batch_id, of=added.select(key, "window_start"))
             if before is not None:
                 added = (added.join(before.select(key, "window_start", "actions"),
                                     [key, "window_start"], "left"))
@@ -228,7 +243,7 @@ def late_split_stream(stream: DataFrame, key: str, time_col: str, seq: str, size
 
 
 def timers_stream(stream: DataFrame, key: str, time_col: str, seq: str, after_us: int,
-                  pending: KeyedTable, fired: BatchFolder, marks: KeyedTable,
+                  pending: LatestRows, fired: BatchFolder, marks: LatestRows,
                   checkpoint: str) -> None:
     """Event-time timers in a stream, equal to the batch rule.
 
@@ -242,8 +257,7 @@ def timers_stream(stream: DataFrame, key: str, time_col: str, seq: str, after_us
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = marks.read(before=batch_id)
-        hwm = stored.first()["hwm"] if stored is not None else None
+        hwm = stored_mark(marks, batch_id)
         rows = batch.withColumn("_t", epoch_us(time_col)).persist()
         try:
             top = rows.agg(F.max("_t")).first()[0]
@@ -270,6 +284,57 @@ def timers_stream(stream: DataFrame, key: str, time_col: str, seq: str, after_us
     run_available(foreach_batch(stream, "append", handle), checkpoint)
 
 
+def sessions_upsert(stream: DataFrame, key: str, time_col: str, gap_us: int,
+                    sums: dict[str, Column], table: LatestRows, checkpoint: str) -> None:
+    """Keep sessions in ``table``, keyed by ``key`` and ``session_start``.
+
+    A session ends ``gap_us`` after its last row; a row later than that starts a
+    new one.  ``sums`` are added up over its rows.  A micro-batch first joins its
+    own rows that are less than a gap apart, then merges these pieces with the
+    stored sessions of the same keys, and writes only sessions that changed.
+    """
+    clock = epoch_us(time_col)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        pieces = batch.groupBy(key, F.floor(clock / gap_us).alias("_part")).agg(
+            F.min(clock).alias("_first"), F.max(clock).alias("_last"),
+            *(F.sum(F.coalesce(value, F.lit(0))).cast("long").alias(name) for name, value in sums.items()))
+        pieces = pieces.drop("_part").withColumn("_new", F.lit(True)).persist()
+        merged = None
+        try:
+            stored = table.read(before=batch_id, of=pieces.select(key))
+            if stored is not None:
+                pieces_and_stored = pieces.unionByName(stored.select(
+                    key, epoch_us("session_start").alias("_first"),
+                    (epoch_us("session_end") - gap_us).alias("_last"), *sums, F.lit(False).alias("_new")))
+            else:
+                pieces_and_stored = pieces
+            in_order = W.partitionBy(key).orderBy("_first", "_last")
+            seen = F.max("_last").over(in_order.rowsBetween(W.unboundedPreceding, -1))
+            starts = F.coalesce(F.col("_first") - seen > gap_us, F.lit(True))
+            numbered = (pieces_and_stored.withColumn("_starts", starts.cast("int"))
+                        .withColumn("_number", F.sum("_starts").over(in_order)))
+            whole = W.partitionBy(key, "_number")
+            merged = (numbered.withColumns({"_start": F.min("_first").over(whole),
+                                            "_changed": F.max("_new").over(whole)})
+                      .where("_changed").persist())
+            sessions = merged.groupBy(key, F.col("_start")).agg(
+                F.max("_last").alias("_last"), *(F.sum(name).alias(name) for name in sums))
+            absorbed = merged.where(~F.col("_new") & (F.col("_first") != F.col("_start")))
+            times = [from_epoch_us(F.col("_start")).alias("session_start"),
+                     from_epoch_us(F.col("_last") + gap_us).alias("session_end")]
+            table.upsert(
+                sessions.select(key, *times, *sums, F.lit(False).alias(DELETE_FLAG)).unionByName(
+                    absorbed.withColumn("_start", F.col("_first")).select(
+                        key, *times, *sums, F.lit(True).alias(DELETE_FLAG))), batch_id)
+        finally:
+            if merged is not None:
+                merged.unpersist()
+            pieces.unpersist()
+
+    run_available(foreach_batch(stream, "append", handle), checkpoint)
+
+
 def hash_counts(stream: DataFrame, field: str, hash_key: str, store: HashStore,
                 checkpoint: str) -> None:
     """Running count per ``field`` value, written as entries of one hash."""

@@ -1,4 +1,4 @@
-"""Running stream queries to completion and wiring them to keyed tables."""
+"""Running stream queries to completion and handing over micro-batches."""
 
 from __future__ import annotations
 

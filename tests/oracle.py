@@ -17,7 +17,9 @@ def duck(folder: str, sql: str) -> list[tuple]:
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
+        if os.path.isdir(path):
+            path += "/*.parquet"
+        if os.path.exists(os.path.join(folder, f"{t}.parquet")):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rows = con.execute(sql).fetchall()
     con.close()

@@ -7,13 +7,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import ads, custom, games, items, orders, sales, topics
-from eventide.sinks.keyed_table import KeyedTable
+from eventide.plans import ads, custom, games, items, order_streams, orders, sales, topics
+from eventide.sinks.latest_rows import LatestRows
 from eventide.sources.tables import read_table
 from eventide.streaming import jobs
 from eventide.streaming.runner import foreach_batch
 
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck
 
 
 def _drops(spark, source, table, folder, mixed=False):
@@ -95,16 +95,75 @@ def test_user_rows_inserted_once_despite_redelivery(spark, sf0001):
     assert len(keys) == len(set(keys))
 
 
-def test_keyed_table_skips_replayed_batch(spark):
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), ["k"])
-    assert table.upsert(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), 0)
-    assert table.upsert(spark.createDataFrame([("a", 5), (None, 7)], "k string, v int"), 1)
-    # the same batch id again, as after a failure: nothing changes
-    assert not table.upsert(spark.createDataFrame([("a", 99)], "k string, v int"), 1)
-    deletes = spark.createDataFrame([("b", None, True)], "k string, v int, _delete boolean")
-    table.upsert(deletes, 2)
-    assert sorted(table.read().collect(), key=lambda r: str(r["k"])) == sorted(
-        [("a", 5), (None, 7)], key=lambda r: str(r[0]))
+def test_latest_rows_survive_replays_and_deletes(spark):
+    table = LatestRows(spark, tempfile.mkdtemp(prefix="latest-"), ["k"])
+    assert table.read() is None
+    table.upsert(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), 0)
+    changes = spark.createDataFrame([("a", 5), (None, 7)], "k string, v int")
+    table.upsert(changes, 1)
+    # the same batch again, as after a failure: nothing changes
+    table.upsert(changes, 1)
+    assert sorted(table.read().collect(), key=str) == sorted([("a", 5), ("b", 2), (None, 7)], key=str)
+    table.upsert(spark.createDataFrame([("b", None, True)], "k string, v int, _delete boolean"), 2)
+    assert sorted(table.read().collect(), key=str) == sorted([("a", 5), (None, 7)], key=str)
+    assert table.read(before=1).count() == 2 and table.changed(0).count() == 2
+    wanted = spark.createDataFrame([("a",), ("b",), ("c",)], "k string")
+    assert table.read(of=wanted).collect() == [("a", 5)]
+
+
+def test_latest_rows_by_column_ignore_older_rows_of_later_batches(spark):
+    table = LatestRows(spark, tempfile.mkdtemp(prefix="latest-"), ["k"], newest="seq")
+    for batch_id, seq in enumerate((5, 9, 7)):
+        table.upsert(spark.createDataFrame([("a", seq)], "k string, seq long"), batch_id)
+    assert table.read().collect() == [("a", 9)]
+
+
+@pytest.mark.parametrize("tables,job,sql", [
+    (["order_details", "order_headers"], order_streams.order_detail_window_join_stream, orders.ORDER_DETAIL_WINDOW_JOIN_SQL),
+    (["order_details", "order_headers"], order_streams.order_detail_left_join_stream, orders.ORDER_DETAIL_WINDOW_LEFT_JOIN_SQL),
+    (["order_details", "order_headers"], order_streams.order_detail_interval_join_stream, orders.ORDER_DETAIL_INTERVAL_JOIN_SQL),
+    (["item_actions"], items.item_user_sessions_stream, items.ITEM_USER_SESSIONS_SQL),
+    (["topic_records"], topics.user_profile_table, topics.USER_PROFILE_TABLE_SQL),
+    (["topic_records"], topics.numbers_count_windows_stream, topics.NUMBERS_COUNT_WINDOWS_SQL),
+    (["ad_events"], ads.ad_hourly_counts_kv, ads.AD_HOURLY_COUNTS_SQL),
+    (["item_actions"], items.hot_items_top_n_stream, items.HOT_ITEMS_TOP_N_SQL),
+    (["ad_events"], ads.ad_window_history_total_stream, ads.AD_WINDOW_HISTORY_TOTAL_SQL),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_stream_equals_sql_whatever_the_file_order(spark, sf0001, tables, job, sql):
+    """Both drops hold rows of all times, with the second table's late half first; each run
+    equals the SQL over what has arrived, and a run without new input changes nothing."""
+    folder, work = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-work-")
+    drops = [_drops(spark, sf0001, table, folder, mixed=True) for table in tables]
+    for step in range(2):
+        for k, (target, *halves) in enumerate(drops):
+            halves[(step + k) % 2].coalesce(1).write.mode("append").parquet(target)
+        got = job(spark, folder, work_dir=work).collect()
+        assert_same(got, duck(folder, sql))
+    assert_same(job(spark, folder, work_dir=work).collect(), got)
+
+
+def test_cached_names_are_never_revised(spark, sf0001):
+    folder, work = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-work-")
+    for table in ("categories", "category_changes"):
+        read_table(spark, sf0001, table).write.parquet(os.path.join(folder, f"{table}.parquet"))
+    target, first, second = _drops(spark, sf0001, "order_facts", folder)
+    first.write.parquet(target)
+    before = order_streams.order_category_lookup_cached_stream(spark, folder, work_dir=work).collect()
+    # Made up for the test: every name changes after the first orders were served.
+    changes = read_table(spark, sf0001, "category_changes").withColumn("name", F.lit("renamed"))
+    changes.write.mode("append").parquet(os.path.join(folder, "category_changes.parquet"))
+    second.write.mode("append").parquet(target)
+    after = order_streams.order_category_lookup_cached_stream(spark, folder, work_dir=work).collect()
+    assert set(before) <= set(after) and len(after) == first.count() + second.count()
+
+
+def test_side_outputs_are_written(spark, sf0001, tmp_path):
+    main = topics.numbers_side_outputs(spark, sf0001, work_dir=str(tmp_path)).groupBy("tag").count().collect()
+    sides = {tag: spark.read.parquet(f"{tmp_path}/numbers/tag={tag}").count() for tag in ("odd", "even", "text")}
+    assert {r["tag"]: r["count"] for r in main} == sides and all(sides.values())
+    late = items.item_late_rows(spark, sf0001, work_dir=str(tmp_path)).count()
+    on_time = spark.read.parquet(f"{tmp_path}/on_time").agg(F.sum("actions")).first()[0]
+    assert late and late + on_time == read_table(spark, sf0001, "item_actions").where("pid IS NOT NULL").count()
 
 
 def test_custom_source_stream_reads_each_row_group_once(spark, sf0001):
