@@ -34,7 +34,7 @@ from eventide.session import new_work_dir
 
 SPACE = "▁"
 #: Groups that a task remembers, and text that makes one row of the stored table.
-REMEMBERED, BLOCK_BYTES = 100_000, 4 << 20
+REMEMBERED, BLOCK_BYTES = 100_000, 2 << 20
 #: Windows that the tokenizers get at a time.
 ENCODED = 8192
 #: A block of documents: the group numbers of all texts, one after the other, the block's distinct groups and its linked id pairs.
