@@ -20,10 +20,12 @@ from eventide.session import materialize
 
 NEIGHBOURS = 24
 TREES = 6
-LEAF = 300
+#: Vectors in a leaf, about, and at most; a fuller one is cut along a line through it.
+LEAF, FULL_LEAF = 300, 1000
 #: Vectors on which the trees' thresholds are fitted, at most; every vector is indexed.
 SAMPLE = 8192
-INTRODUCTIONS = 2
+#: Introductions end when they change less than this share of all neighbours.
+FEW_CHANGES = 0.1
 BEAM = 300
 #: Steps of the walk broadcast what they ask for up to this many rows of less than 1 KB, and shuffle beyond.
 BROADCAST_ROWS = 200_000
@@ -39,14 +41,14 @@ def usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
 
 
 def matrix(vectors: pa.Array) -> np.ndarray:
-    """Rows of half-precision bytes as 32-bit floats."""
-    return np.frombuffer(b"".join(vectors.to_pylist()), np.float16).reshape(len(vectors), -1).astype(np.float32)
+    """Rows of packed 32-bit floats, in double precision: copies that differ in their last digits stay apart."""
+    return np.frombuffer(b"".join(vectors.to_pylist()), np.float32).reshape(len(vectors), -1).astype(np.float64)
 
 
 def nearest(x: np.ndarray, nodes: np.ndarray, most: int) -> pa.RecordBatch:
     """For each row of `x`, the `most` nearest others."""
     squares = (x * x).sum(1)
-    gaps = np.maximum(squares[:, None] + squares - 2 * x @ x.T, 0)
+    gaps = np.maximum(np.nan_to_num(squares[:, None] + squares - 2 * x @ x.T, nan=np.inf), 0)
     np.fill_diagonal(gaps, np.inf)
     most = min(most, len(x) - 1)
     best = np.argpartition(gaps, most - 1, axis=1)[:, :most]
@@ -55,7 +57,10 @@ def nearest(x: np.ndarray, nodes: np.ndarray, most: int) -> pa.RecordBatch:
 
 
 def each_group(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Meet the members (columns `place`, `node`, `v`) of each place; rows come sorted by place."""
+    """Meet the members (columns `place`, `node`, `v`) of each place; rows come sorted by place.
+
+    Of a place with more than FULL_LEAF members, those next to each other in the sorted rows meet.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -63,6 +68,7 @@ def each_group(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
             place = table["place"].to_numpy()
             edges = np.flatnonzero(np.diff(place, prepend=~place[:1], append=~place[-1:]))
+            edges = np.unique(np.concatenate([np.append(np.arange(a, b, FULL_LEAF), b) for a, b in zip(edges, edges[1:], strict=False)]))
             yield from met(table.slice(0, edges[-2]), edges[:-1])
             rest = table.slice(edges[-2])
         if rest is not None:
@@ -79,12 +85,12 @@ def each_group(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 
 def leaves(vectors: DataFrame, count: int) -> DataFrame:
-    """`place`, `node` and `v`: each vector in one leaf of each of TREES random projection trees."""
+    """`place`, `node`, `v` and `side`: each vector in one leaf of each of TREES random projection trees, and where it lies along one more axis."""
     share = min(1.0, SAMPLE / max(1, count))
     sample = vectors.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1).select("v").toPandas()
-    x = np.frombuffer(b"".join(sample.v), np.float16).reshape(len(sample), -1).astype(np.float32) if len(sample) else np.zeros((0, 1), np.float32)
+    x = matrix(pa.array(sample.v, pa.binary())) if len(sample) else np.zeros((0, 1))
     depth, fitted = max(0, int(np.ceil(np.log2(max(1, count / LEAF))))), int(np.log2(max(1, len(x) / 16)))
-    axes = np.random.default_rng(3).normal(size=(TREES, depth, x.shape[1])).astype(np.float32)
+    axes = np.random.default_rng(3).normal(size=(TREES, depth + 1, x.shape[1]))
 
     def split(x: np.ndarray, tree: int, halves: list[np.ndarray] | None) -> tuple[np.ndarray, list[np.ndarray]]:
         """Leaf of each row. Beyond the depth that the sample can fit, a node uses its ancestor's threshold."""
@@ -92,7 +98,7 @@ def leaves(vectors: DataFrame, count: int) -> DataFrame:
         for level in range(depth):
             side, node = x @ axes[tree, level], leaf >> max(0, level - fitted)
             if halves is None:
-                made.append(np.array([np.median(side[node == k]) if (node == k).any() else 0 for k in range(1 << min(level, fitted))], np.float32))
+                made.append(np.array([np.median(side[node == k]) if (node == k).any() else 0 for k in range(1 << min(level, fitted))]))
             leaf = leaf * 2 + (side > (halves or made)[level][node])
         return leaf, made
 
@@ -102,9 +108,9 @@ def leaves(vectors: DataFrame, count: int) -> DataFrame:
         for batch in batches:
             x = matrix(batch.column("v"))
             for tree in range(TREES):
-                yield pa.RecordBatch.from_arrays([pa.array(split(x, tree, halves[tree])[0] * TREES + tree), *batch.columns], names=["place", "node", "v"])
+                yield pa.RecordBatch.from_arrays([pa.array(split(x, tree, halves[tree])[0] * TREES + tree), *batch.columns, pa.array(x @ axes[tree, depth])], names=["place", "node", "v", "side"])
 
-    return vectors.select("node", "v").mapInArrow(run, "place long, node long, v binary")
+    return vectors.select("node", "v").mapInArrow(run, "place long, node long, v binary, side double")
 
 
 def nearest_met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,12 +149,17 @@ def links(graph: DataFrame) -> DataFrame:
 
 
 def neighbour_graph(vectors: DataFrame) -> DataFrame:
-    """`node` and `near`, its nearest neighbours found, over `node` and `v` (half-precision bytes, no two alike)."""
-    meet = lambda rows, most: rows.repartition("place").sortWithinPartitions("place").mapInArrow(each_group(most), FOUND)
-    graph = merged(meet(leaves(vectors, vectors.count()), NEIGHBOURS))
-    for _ in range(INTRODUCTIONS):
+    """`node` and `near`, its nearest neighbours found, over `node` and `v` (packed 32-bit floats, no two alike)."""
+    meet = lambda rows, most: rows.repartition("place").sortWithinPartitions("place", "side", "node").select("place", "node", "v").mapInArrow(each_group(most), FOUND)
+    count = vectors.count()
+    graph, changed = merged(meet(leaves(vectors, count), NEIGHBOURS)), 1.0
+    while changed > FEW_CHANGES:
+        before = graph
         guests = links(graph).select(F.col("node").alias("place"), F.col("other").alias("node")).union(graph.select("node", "node"))
-        graph = merged(graph, meet(guests.join(vectors, "node").select("place", "node", "v"), NEIGHBOURS // 4))
+        graph = merged(graph, meet(guests.join(vectors, "node").select("place", "node", "v", F.lit(0.0).alias("side")), NEIGHBOURS // 4))
+        new = F.size(F.array_except("near.node", "old.node"))
+        pairs = graph.join(before.select("node", F.col("near").alias("old")), "node")
+        changed = (pairs.agg(F.sum(new)).first()[0] or 0) / max(1, count * NEIGHBOURS)
     return graph
 
 
@@ -156,7 +167,7 @@ def gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Squared distance of `v` and `q`, where it is no more than `worst`."""
     for batch in batches:
         if batch.num_rows:
-            score = np.square(matrix(batch.column("v")) - matrix(batch.column("q"))).sum(1)
+            score = np.square(matrix(batch.column("v")) - matrix(batch.column("q"))).sum(1).astype(np.float32)
             near = pa.array(score <= batch.column("worst").to_numpy())
             yield pa.RecordBatch.from_arrays([batch.column("own"), batch.column("node"), pa.array(score)], names=["own", "node", "score"]).filter(near)
 
@@ -216,13 +227,11 @@ def nearest_vectors(rows: DataFrame, is_query: str, most: int = 10, key: str = "
 
 
 def packed_vectors(alike: DataFrame) -> DataFrame:
-    """`node` and its vector as half-precision bytes, scaled into their range; the graph needs no more."""
-    largest = alike.agg(F.max(F.expr("aggregate(v, double(0), (m, x) -> greatest(m, abs(double(x))))"))).first()[0] or 1.0
-
+    """`node` and its vector as packed 32-bit floats."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             v = batch.column("v")
-            x = (v.flatten().to_numpy().astype(np.float64) / largest * 64).astype(np.float16).reshape(len(v), -1)
+            x = v.flatten().to_numpy().astype(np.float32).reshape(len(v), -1)
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([row.tobytes() for row in x], pa.binary())], names=["node", "v"])
 
     return alike.select("node", "v").mapInArrow(run, "node long, v binary")

@@ -214,6 +214,24 @@ def test_neighbours_equal_brute_force_on_a_small_table(spark):
     assert neighbours.nearest_vectors(frame.where("vec_id > 150"), "vec_id % 50 = 0").count() == 0
 
 
+@pytest.mark.parametrize("kind", ["plain", "one huge vector", "near copies"])
+def test_neighbours_are_found_among_many(spark, kind):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(3000, 16)).astype(np.float32)
+    if kind == "one huge vector":
+        x[7] *= np.float32(1e11)
+    if kind == "near copies":
+        x[:2000] = x[0] + rng.normal(size=(2000, 16)).astype(np.float32) * 1e-4
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = neighbours.nearest_vectors(frame, "vec_id % 50 = 0").collect()
+    found, total, wide = {(r.query_id, r.vec_id) for r in got}, 0, x.astype(float)
+    for q in range(0, 3000, 50):
+        gap = np.sqrt(((wide - wide[q]) ** 2).sum(1))
+        gap[q] = np.inf
+        total += len({(q, int(i)) for i in np.argsort(gap, kind="stable")[:10]} & found)
+    assert total >= 0.9 * 600 and len(got) == 600
+
+
 def test_licenses(spark, documents, nothing):
     known = spark.createDataFrame(licenses.NOTICES, "license string, text string")
     texts = [f"{SENTENCE}. {notice} {SENTENCE}" for _, notice in licenses.NOTICES]
