@@ -110,15 +110,16 @@ def mix(rows: DataFrame, plan: DataFrame, key: str = "doc_id", seed: int = 0, bl
     `place`. Read block by block, and by `place` within, the rows are in training
     order: each block has the sources in the plan's weights. A source's order is
     another in every pass. Rows without tokens come along. `tokens` is as in the plan.
+    Columns named like the three in the input are replaced; all others stay.
     """
-    plan = materialize(plan)
-    chosen = joined(rows.drop("epoch", "block", "place", "weight", "passes", "cut", "longest"), plan, plan.count())
-    times = F.col("passes") + ((place(key, seed, F.col("passes")) < F.col("cut")) & (F.coalesce(tokens, F.lit(0)) <= F.col("longest"))).cast("int")
-    copies = chosen.withColumn("times", times).where("times > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
+    plan = materialize(plan.select("source", *(F.col(c).alias(f"_{c}") for c in ("passes", "cut", "longest"))))
+    chosen = joined(rows.drop("epoch", "block", "place"), plan, plan.count())
+    last = (place(key, seed, F.col("_passes")) < F.col("_cut")) & (F.coalesce(tokens, F.lit(0)) <= F.col("_longest"))
+    copies = chosen.withColumn("_times", F.col("_passes") + last.cast("int")).where("_times > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
     at = place(key, seed, F.col("epoch"))
-    whole = F.col("passes") + F.col("cut") / F.lit(SPAN)
+    whole = F.col("_passes") + F.col("_cut") / F.lit(SPAN)
     block = F.floor((F.col("epoch") + at / F.lit(SPAN)) / whole * blocks).cast("int")
-    return copies.withColumns({"block": F.least(block, F.lit(blocks - 1)), "place": at}).drop("times", "passes", "cut", "longest", "weight")
+    return copies.withColumns({"block": F.least(block, F.lit(blocks - 1)), "place": at}).drop("_times", "_passes", "_cut", "_longest")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
