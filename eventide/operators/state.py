@@ -18,48 +18,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_us, epoch_us
-from eventide.operators.ordered import Running, chunk_span, running
+from eventide.operators.ordered import Running, chunk_span, running, running_since_pause
 from eventide.functions.util import floor_div
 from eventide.session import materialize
 
 
-def previous_value(df: DataFrame, keys: Sequence[str], seq: str, value: str, name: str,
-                   span: int | None = None) -> DataFrame:
-    """Add ``value`` of the key's previous row in ``seq`` order (NULL for the first)."""
-    d = running(df, keys, [seq],
-                [Running("_prev", "max", F.struct(F.col(seq).alias("s"), F.col(value).alias("v")),
-                         inclusive=False)], span=span)
-    return d.withColumn(name, F.col("_prev.v")).drop("_prev")
-
-
-def ttl_islands(df: DataFrame, keys: Sequence[str], seq: str, clock: str, ttl: str | int,
-                name: str = "island", span: int | None = None) -> DataFrame:
-    """Number the key's runs of rows in which no gap reaches ``ttl`` on ``clock``.
-
-    A row at least ``ttl`` after the key's previous row starts a new run (the
-    state had expired); runs are numbered from 1 per key.
-    """
-    ttl_us = duration_us(ttl)
-    if span is None:
-        span = chunk_span(df, seq)
-    d = df.withColumn("_clk", epoch_us(clock))
-    d = materialize(previous_value(d, keys, seq, "_clk", "_prev_clk", span=span))
-    restart = F.col("_prev_clk").isNull() | (F.col("_clk") - F.col("_prev_clk") >= ttl_us)
-    d = running(d, keys, [seq], [Running(name, "count", F.when(restart, F.lit(1)))], span=span)
-    return d.drop("_prev_clk", "_clk")
-
-
 def ttl_running_sum(df: DataFrame, keys: Sequence[str], seq: str, clock: str, value: str,
                     ttl: str | int, name: str) -> DataFrame:
     """Running sum per key that restarts once ``ttl`` passes without a row.
 
     Reads do not refresh the expiry; only writes (rows) do.
     """
-    span = chunk_span(df, seq)
-    d = materialize(ttl_islands(df, keys, seq, clock, ttl, "_island", span=span))
-    d = running(d, list(keys) + ["_island"], [seq], [Running(name, "sum", F.col(value))],
-                span=span)
-    return d.drop("_island")
+    d = running_since_pause(df.withColumn("_clk", epoch_us(clock)), keys, [seq], "_clk",
+                            duration_us(ttl), [Running(name, "sum", F.col(value))])
+    return d.drop("_clk")
 
 
 def recent_values(df: DataFrame, keys: Sequence[str], seq: str, clock: str, value: str,
@@ -104,18 +76,20 @@ def ttl_two_level_totals(df: DataFrame, outer: Sequence[str], inner: Sequence[st
     """
     ttl_us = duration_us(ttl)
     outer, inner = list(outer), list(inner)
-    span = chunk_span(df, seq)
-    clock_span = chunk_span(df.select(epoch_us(clock).alias("_c")), "_c")
-    d = materialize(ttl_islands(df, outer + inner, seq, clock, ttl, "_island", span=span))
-    d = running(d, outer + inner + ["_island"], [seq], [Running(inner_name, "sum", F.col(value))],
-                span=span)
-    d = materialize(d.withColumn("_clk", epoch_us(clock)))
-    runs = d.groupBy(*outer, *inner, "_island").agg(
+    d = df.withColumn("_clk", epoch_us(clock))
+    span = chunk_span(d, "_clk")
+    totals = running_since_pause(d, outer + inner, [seq], "_clk", ttl_us,
+                                 [Running("_since", "min", F.col(seq)),
+                                  Running(inner_name, "sum", F.col(value))])
+    runs = totals.groupBy(*outer, *inner, "_since").agg(
         F.sum(value).alias("_total"), F.max("_clk").alias("_last"))
-    expiry = runs.select(*outer, (F.col("_last") + ttl_us).alias("_clk"),
-                         F.lit(0).alias("_kind"), (-F.col("_total")).alias("_delta"))
-    data = d.withColumn("_kind", F.lit(1)).withColumn("_delta", F.col(value))
-    both = data.unionByName(expiry, allowMissingColumns=True)
+    # Written once: the rows below and their chunk totals both read the expiries.
+    expiry = materialize(runs.select(
+        *outer, (F.col("_last") + ttl_us).alias("_clk"), F.lit(0).alias("_kind"),
+        (-F.col("_total")).alias("_delta")))
+    added = {"_kind": F.lit(1), "_delta": F.col(value)}
+    both = totals.drop("_since").withColumns(added).unionByName(expiry, allowMissingColumns=True)
+    plain = d.withColumns(added).select(*outer, "_clk", "_kind", "_delta").unionByName(expiry)
     deltas = running(both, outer, ["_clk", "_kind", seq],
-                     [Running(outer_name, "sum", F.col("_delta"))], span=clock_span)
-    return deltas.where(F.col("_kind") == 1).drop("_clk", "_kind", "_delta", "_island")
+                     [Running(outer_name, "sum", F.col("_delta"))], span=span, totals=plain)
+    return deltas.where(F.col("_kind") == 1).drop("_clk", "_kind", "_delta")

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import add_time, duration_us, epoch_us, floor_time, from_epoch_us
-from eventide.operators.ordered import Running, chunk_span, row_number, running
-from eventide.session import materialize
+from eventide.operators.ordered import Running, row_number, running_since_pause
 
 
 def _seconds(duration: str | int) -> str:
@@ -84,22 +83,13 @@ def sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap: str | int,
     """Per-key sessions: a row more than ``gap`` after the previous one starts a new session.
 
     Rows exactly ``gap`` apart share a session.  ``session_end`` is the last
-    row's time plus ``gap``.  The start of each row's session is found with the
-    chunked running aggregates (previous time, then latest session start), so a
-    very active key is still processed by many tasks; the sessions are then a
-    grouped aggregate.
+    row's time plus ``gap``.  The start of each row's session is a running
+    minimum that starts again after a pause, so a very active key is still
+    processed by many tasks; the sessions are then a grouped aggregate.
     """
     gap_us = duration_us(gap)
-    d = df.withColumn("_t", epoch_us(time_col))
-    span = chunk_span(d, "_t")
-    d = running(d, keys, ["_t", tie], [Running("_prev", "max", F.col("_t"), inclusive=False)],
-                span=span)
-    d = materialize(d)
-    d = d.withColumn("_start_here",
-                     F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_us),
-                            F.col("_t")))
-    d = running(d, keys, ["_t", tie], [Running("_sess", "max", F.col("_start_here"))],
-                span=span)
+    d = running_since_pause(df.withColumn("_t", epoch_us(time_col)), keys, ["_t", tie], "_t",
+                            gap_us + 1, [Running("_sess", "min", F.col("_t"))])
     out = d.groupBy(*keys, "_sess").agg(F.max("_t").alias("_last"), *aggs)
     return (out.withColumn("session_start", from_epoch_us(F.col("_sess")))
             .withColumn("session_end", from_epoch_us(F.col("_last") + gap_us))

@@ -9,9 +9,9 @@ from pyspark.sql import Window as W
 
 from eventide.functions.time import duration_us, epoch_us
 from eventide.operators.grouping import pv_uv, pv_uv_approx
-from eventide.operators.ordered import Running, chunk_span, first_occurrence, running
+from eventide.operators.ordered import Running, running, running_distinct_count
 from eventide.operators.windows import cumulate_aggregate, window_aggregate, with_window
-from eventide.session import materialize, new_work_dir
+from eventide.session import new_work_dir
 from eventide.sinks.batch_folder import BatchFolder
 from eventide.sinks.latest_rows import LatestRows
 from eventide.sinks.kv_hash import HashStore
@@ -156,11 +156,7 @@ def ad_uv_approx(spark: SparkSession, folder: str) -> DataFrame:
 def running_pv_uv(events: DataFrame) -> DataFrame:
     """On every event, the running event count and distinct-user count of its key."""
     kept = keyed_ads(events).select("seq", "aid", "eid", "uid")
-    span = chunk_span(kept, "seq")
-    flagged = materialize(first_occurrence(kept, ["aid", "eid"], "uid", "seq", "_first"))
-    out = running(flagged, ["aid", "eid"], ["seq"],
-                  [Running("pv", "count", F.lit(1)),
-                   Running("uv", "count", F.when(F.col("_first"), F.lit(1)))], span=span)
+    out = running_distinct_count(kept, ["aid", "eid"], "uid", "seq", "uv", rows_name="pv")
     return out.select("seq", "aid", "eid", "pv", "uv")
 
 

@@ -12,7 +12,7 @@ from eventide.operators.ordered import Running, chunk_span, running
 from eventide.operators.ranking import top_values_partial
 from eventide.operators.state import ttl_running_sum, ttl_two_level_totals
 from eventide.operators.windows import window_aggregate, with_window
-from eventide.session import materialize, new_work_dir
+from eventide.session import new_work_dir
 from eventide.sinks.latest_rows import LatestRows
 from eventide.functions.time import duration_us, epoch_us
 from eventide.sinks.batch_folder import BatchFolder
@@ -183,8 +183,8 @@ def city_running_totals(incomes: DataFrame) -> DataFrame:
     span = chunk_span(kept, "seq")
     out = running(kept, ["province"], ["seq"], [Running("province_total", "sum", F.col("money"))],
                   span=span)
-    out = running(materialize(out), ["province", "city"], ["seq"],
-                  [Running("city_total", "sum", F.col("money"))], span=span)
+    out = running(out, ["province", "city"], ["seq"],
+                  [Running("city_total", "sum", F.col("money"))], span=span, totals=kept)
     return out.select("seq", "province", "province_total", "city", "city_total")
 
 

@@ -9,7 +9,14 @@ import random
 
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import Running, last_n, running, running_distinct_count
+from eventide.operators.ordered import (
+    Running,
+    chunk_span,
+    last_n,
+    running,
+    running_distinct_count,
+    running_since_pause,
+)
 from eventide.operators.state import recent_values, ttl_running_sum, ttl_two_level_totals
 from eventide.operators.windows import count_blocks, count_sliding, sessions
 
@@ -71,11 +78,11 @@ def test_global_running_without_key(spark):
     assert {r["seq"]: r["n"] for r in got} == {s: i + 1 for i, s in enumerate(order)}
 
 
-def test_last_n_crosses_blocks(spark):
+def test_last_n_crosses_chunks(spark):
     rows = _rows(200)
     df = spark.createDataFrame(rows, "seq long, k string, v double, u string")
     got = last_n(df.withColumn("e", F.col("seq").cast("string")), ["k"], "seq", "e", 4, "last",
-                 span=5, block=6)
+                 span=5)
     hist = {}
     want = {}
     for seq, key, _, _ in rows:
@@ -167,3 +174,56 @@ def test_running_chooses_either_path(spark):
     assert auto == forced == hot
     assert {seq: c for seq, c in auto.items()} == {seq: want[1] for seq, want in
                                                    _model(rows).items()}
+
+
+def test_stray_values_do_not_widen_chunks(spark):
+    """Two bursts, a quiet stretch and rows at both ends of time: chunks stay small."""
+    order = [*range(0, 4000), *range(1_000_000, 1_004_000), *range(1_004_000, 90_000_000, 90_000),
+             -4 * 10**15, 4 * 10**15]
+    df = spark.createDataFrame([(t,) for t in order], "t long")
+    chunks = chunk_span(df, "t", rows_per_chunk=500)
+    placed = df.withColumn("chunk", chunks.of(F.col("t")))
+    sizes = [r["count"] for r in placed.groupBy("chunk").count().collect()]
+    assert max(sizes) <= 1000
+    assert sum(sizes) == len(order)
+    in_order = [r["chunk"] for r in placed.orderBy("t").collect()]
+    assert in_order == sorted(in_order)
+
+
+def test_one_value_in_every_row_is_one_chunk(spark):
+    df = spark.createDataFrame([(7,)] * 50, "t long")
+    assert df.select(chunk_span(df, "t", rows_per_chunk=5).of(F.col("t"))).distinct().count() == 1
+
+
+def test_hot_and_cold_keys_give_the_same_as_one_pass(spark):
+    rows = [(i, "hot" if i % 3 else f"k{i}", i % 11) for i in range(3000)]
+    df = spark.createDataFrame(rows, "seq long, k string, v long")
+    counts = running(df, ["k"], ["seq"], [Running("n", "sum", F.col("v"))], rows_per_chunk=100,
+                     hot_keys=True)
+    so_far, want = {}, {}
+    for seq, key, value in rows:
+        want[seq] = so_far[key] = so_far.get(key, 0) + value
+    assert {r["seq"]: r["n"] for r in counts.collect()} == want
+
+
+def test_pauses_restart_running_values_in_any_chunk(spark):
+    """Random gaps around the pause, long quiet keys, NULL keys and NULL values."""
+    rng = random.Random(5)
+    rows, clock = [], 0
+    for seq in range(600):
+        clock += rng.choice([0, 1, 2, 9, 10, 11]) if seq % 50 else 100
+        rows.append((seq, rng.choice(["a", "a", "a", "b", None]), clock,
+                     rng.choice([None, 1, 2, 3])))
+    df = spark.createDataFrame(rows, "seq long, k string, clock long, v long")
+    last, want = {}, {}
+    for seq, key, at, value in rows:
+        before, total, start = last.get(key, (None, None, None))
+        if before is None or at - before >= 10:
+            total, start = None, seq
+        total = total if value is None else (total or 0) + value
+        last[key] = at, total, start
+        want[seq] = total, start
+    specs = [Running("total", "sum", F.col("v")), Running("start", "min", F.col("seq"))]
+    for span in (1, 7, 1000, None):
+        got = running_since_pause(df, ["k"], ["seq"], "clock", 10, specs, span=span).collect()
+        assert {r["seq"]: (r["total"], r["start"]) for r in got} == want

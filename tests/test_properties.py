@@ -51,13 +51,12 @@ def test_running_equals_fold(spark, rows, span):
 
 
 @SETTINGS
-@given(rows=ROWS, span=st.integers(min_value=1, max_value=40), n=st.integers(1, 5),
-       block=st.integers(5, 9))
-def test_last_n_equals_fold(spark, rows, span, n, block):
+@given(rows=ROWS, span=st.integers(min_value=1, max_value=40), n=st.integers(1, 5))
+def test_last_n_equals_fold(spark, rows, span, n):
     data = _with_seq(rows)
     df = spark.createDataFrame(data, "seq long, k string, v long").withColumn(
         "e", F.col("seq").cast("string"))
-    got = last_n(df, ["k"], "seq", "e", n, "last", span=span, block=block).collect()
+    got = last_n(df, ["k"], "seq", "e", n, "last", span=span).collect()
     history, want = {}, {}
     for seq, key, _ in data:
         history.setdefault(key, []).append(str(seq))
