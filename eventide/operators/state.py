@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_us, epoch_us
@@ -22,6 +22,9 @@ from eventide.operators.ordered import Running, chunk_span, running, running_sin
 from eventide.functions.util import floor_div
 from eventide.session import materialize
 
+# More than any ``seq`` that is combined with a clock into one number.
+SEQ_VALUES = 10**18
+
 
 def ttl_running_sum(df: DataFrame, keys: Sequence[str], seq: str, clock: str, value: str,
                     ttl: str | int, name: str) -> DataFrame:
@@ -42,7 +45,7 @@ def recent_values(df: DataFrame, keys: Sequence[str], seq: str, clock: str, valu
     key's rows are cut into clock intervals of four times ``ttl``; the rows of
     the previous interval still alive at its end are copied in as context,
     so every row's list is found inside one (key, interval) group.  ``clock``
-    must not fall as ``seq`` rises.
+    must not fall as ``seq`` rises; ``seq`` is unique per key, and NULL values are left out.
     """
     ttl_us = duration_us(ttl)
     length = 4 * ttl_us
@@ -50,15 +53,16 @@ def recent_values(df: DataFrame, keys: Sequence[str], seq: str, clock: str, valu
     own = d.withColumn("_ctx", F.lit(False))
     ctx = (d.where(F.col("_clk") > (F.col("_iv") + 1) * length - ttl_us)
            .withColumn("_iv", F.col("_iv") + 1).withColumn("_ctx", F.lit(True)))
-    both = own.unionByName(ctx)
-    w = (Window.partitionBy(*keys, "_iv").orderBy("_clk")
-         .rangeBetween(-(ttl_us - 1), Window.currentRow))
-    items = F.collect_list(F.struct(F.col(seq).alias("s"), F.col(value).alias("v"))).over(w)
-    out = both.withColumn("_items", items).where(~F.col("_ctx"))
-    cur = F.col(seq)
-    out = out.withColumn(name, F.transform(
-        F.array_sort(F.filter(F.col("_items"), lambda x: x["s"] <= cur)), lambda x: x["v"]))
-    return out.drop("_clk", "_iv", "_ctx", "_items")
+    # One number orders rows by clock, then ``seq``, so that a range over it ends at the
+    # row itself and the lists come out in order.
+    place = F.expr(f"CAST(_clk AS DECIMAL(38, 0)) * {SEQ_VALUES} + `{seq}`").cast("decimal(38,0)")
+    both = own.unionByName(ctx).withColumns({"_place": place, "_item": F.col(value)})
+    by = ", ".join(f"`{k}`" for k in [*keys, "_iv"])
+    reach = f"CAST({ttl_us * SEQ_VALUES} AS DECIMAL(38, 0))"
+    items = F.expr(f"collect_list(_item) OVER (PARTITION BY {by} ORDER BY _place "
+                   f"RANGE BETWEEN {reach} PRECEDING AND CURRENT ROW)")
+    out = both.withColumn(name, items).where(~F.col("_ctx"))
+    return out.drop("_clk", "_iv", "_ctx", "_place", "_item")
 
 
 def ttl_two_level_totals(df: DataFrame, outer: Sequence[str], inner: Sequence[str], seq: str,

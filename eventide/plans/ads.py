@@ -320,3 +320,37 @@ def ad_window_history_total_stream(spark: SparkSession, folder: str,
     totals = running(windows.withColumn("_w", epoch_us("window_start")), ["aid", "eid"], ["_w"],
                      [Running("total_pv", "sum", F.col("pv"))])
     return totals.select("aid", "eid", "window_start", "window_end", "pv", "total_pv")
+
+
+# ------------------------------------------------------------ attribution
+
+def attributed_installs(events: DataFrame) -> DataFrame:
+    """Each install with the last click of its user at or before it, however old.
+
+    Clicks and installs are put in one order, in which the latest click so far is a
+    running maximum; a user with very many clicks is still processed by many
+    tasks. Of clicks at the same time, the one with the larger ``seq`` counts.
+    """
+    is_click = (F.col("eid") == "click") & F.col("uid").isNotNull() & F.col("aid").isNotNull()
+    kept = (events.where((F.col("eid") == "install") | is_click)
+            .select("seq", "uid", "aid", "ts", epoch_us("ts").alias("_t"),
+                    (F.col("eid") == "install").alias("_install")))
+    click = F.when(~F.col("_install"), F.struct("ts", "seq", "aid"))
+    out = running(kept, ["uid"], ["_t", "_install", "seq"], [Running("_click", "max", click)])
+    return out.where("_install").select(
+        "seq", "uid", "aid", "ts", F.col("_click.seq").alias("click_seq"),
+        F.col("_click.aid").alias("click_aid"), F.col("_click.ts").alias("click_ts"))
+
+
+def ad_install_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Every install, credited to the ad that its user clicked last before it."""
+    return attributed_installs(read_table(spark, folder, "ad_events"))
+
+
+AD_INSTALL_ATTRIBUTION_SQL = """
+WITH c AS (SELECT i.seq, max({'t': k.ts, 's': k.seq, 'a': k.aid}) AS click FROM ad_events i JOIN ad_events k
+           ON k.uid = i.uid AND k.ts <= i.ts AND k.eid = 'click' AND k.aid IS NOT NULL
+           WHERE i.eid = 'install' GROUP BY i.seq)
+SELECT i.seq, i.uid, i.aid, i.ts, click.s AS click_seq, click.a AS click_aid, click.t AS click_ts
+FROM ad_events i LEFT JOIN c USING (seq) WHERE i.eid = 'install'
+"""

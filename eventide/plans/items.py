@@ -3,6 +3,8 @@ per-user state and sessions, and redistribution of the action stream."""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -220,6 +222,41 @@ def actions_rebalance(spark: SparkSession, folder: str, partitions: int = 8,
         "seq", "uid", "pid", "part")
 
 
+# ------------------------------------------------------------------ cleaning
+
+EVENTS = ("view", "addCart", "fav", "pay", "share")
+
+
+def cleaned_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clean action table, and the rows that can't be used, each with its reason.
+
+    Event types are read without spaces around them and whatever the case of
+    A-Z, and get one spelling. Rows that agree in time, user, event, product and
+    category are one action sent again: the first by ``seq`` stays, with their number.
+    """
+    letters = ascii_uppercase, ascii_lowercase
+    read = F.translate(F.trim("event"), *letters)
+    event = F.coalesce(*[F.when(read == name.translate(str.maketrans(*letters)), name) for name in EVENTS])
+    reason = (F.when(F.col("event").isNull(), "no event").when(event.isNull(), "unknown event")
+              .when(F.col("uid").isNull(), "no user").when(F.col("pid").isNull(), "no product"))
+    judged = actions.withColumn("reason", reason)
+    usable = judged.where(F.col("reason").isNull()).withColumn("event", event)
+    clean = usable.groupBy("ts", "uid", "event", "pid", "cid").agg(
+        F.min(F.struct("seq", "ingest_ts")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    return (clean.select("first.seq", "ts", "uid", "event", "pid", "cid", "first.ingest_ts", "copies"),
+            judged.where(F.col("reason").isNotNull()))
+
+
+def item_actions_clean(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Write the clean actions to ``clean`` and the unusable rows to ``set_aside`` below
+    ``work_dir``; the clean ones are returned."""
+    work = work_dir or new_work_dir(spark, "item_actions_clean")
+    for name, rows in zip(("clean", "set_aside"),
+                          cleaned_actions(read_table(spark, folder, "item_actions")), strict=True):
+        rows.write.mode("overwrite").parquet(f"{work}/{name}")
+    return spark.read.parquet(f"{work}/clean")
+
+
 # ------------------------------------------------------------ expected-result SQL
 
 _WATERMARKED = """
@@ -403,3 +440,11 @@ def user_timers_stream(spark: SparkSession, folder: str, work_dir: str | None =
                   pending, fired, marks, f"{work}/checkpoint")
     out = read_or_empty(spark, fired.read(), "uid string, fire_time timestamp_ntz")
     return out.select("uid", "fire_time")
+
+ITEM_ACTIONS_CLEAN_SQL = """
+WITH e(event) AS (VALUES ('view'), ('addCart'), ('fav'), ('pay'), ('share'))
+SELECT min(seq) AS seq, ts, uid, e.event, pid, cid, arg_min(ingest_ts, seq) AS ingest_ts, count(*) AS copies
+FROM item_actions a JOIN e ON lower(e.event) =
+     translate(trim(a.event, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+WHERE uid IS NOT NULL AND pid IS NOT NULL GROUP BY ts, uid, e.event, pid, cid
+"""

@@ -1,4 +1,8 @@
-"""Reports over whole tables: purchase funnel, retention of users, and orders set against their lines."""
+"""Reports over whole tables.
+
+Purchase funnel, retention of users, orders set against their lines, business
+per day, products bought together, and how late the rows of each stream are.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from eventide.functions.time import epoch_us
+from eventide.operators.ordered import Running, running
+from eventide.session import materialize
 from eventide.sources.tables import read_table
 
 
@@ -102,3 +109,131 @@ l AS (SELECT oid, count(*) AS lines, sum(price * qty) AS amount
 SELECT oid, last.s AS status, last.t AS total, coalesce(headers, 0) AS headers, coalesce(lines, 0) AS lines, amount
 FROM h FULL OUTER JOIN l USING (oid)
 """
+
+
+def business_per_day(actions: DataFrame, ads: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per calendar day: users of shop, ads and games, product views, orders, ad clicks, and income.
+
+    Each table is reduced to its days, or to its distinct users of each day, before
+    the tables meet. A day on which only some tables have rows counts 0 for the
+    others; their income is NULL.
+    """
+    day = F.to_date("ts").alias("day")
+    users = None
+    for table in (actions, ads, payments):
+        own = table.where(F.col("uid").isNotNull()).select(day, "uid").distinct()
+        users = own if users is None else users.unionByName(own)
+    parts = [
+        users.distinct().groupBy("day").agg(F.count(F.lit(1)).alias("users")),
+        actions.groupBy(day).agg(F.count_if(F.col("event") == "view").alias("product_views")),
+        orders.groupBy(day).agg(F.count(F.lit(1)).alias("orders"), F.sum("money").alias("order_income")),
+        ads.groupBy(day).agg(F.count_if(F.col("eid") == "click").alias("ad_clicks")),
+        payments.groupBy(day).agg(F.sum("money").alias("game_income")),
+    ]
+    days = parts[0]
+    for part in parts[1:]:
+        days = days.unionByName(part, allowMissingColumns=True)
+
+    def total(name: str):
+        return F.coalesce(F.sum(name), F.lit(0)).alias(name)
+
+    return days.groupBy("day").agg(total("users"), total("product_views"), total("orders"), F.sum("order_income").alias("order_income"),
+                                   total("ad_clicks"), F.sum("game_income").alias("game_income"))
+
+
+def daily_business_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per day for shop, ads and games together."""
+    return business_per_day(*(read_table(spark, folder, name) for name in ("item_actions", "ad_events", "game_payments", "order_facts")))
+
+
+DAILY_BUSINESS_REPORT_SQL = """
+WITH u AS (SELECT CAST(ts AS DATE) AS day, uid FROM item_actions UNION SELECT CAST(ts AS DATE), uid FROM ad_events
+           UNION SELECT CAST(ts AS DATE), uid FROM game_payments),
+d AS (SELECT day FROM u UNION SELECT CAST(ts AS DATE) FROM order_facts)
+SELECT day, (SELECT count(DISTINCT uid) FROM u WHERE u.day = d.day) AS users,
+       (SELECT count(*) FROM item_actions WHERE event = 'view' AND CAST(ts AS DATE) = d.day) AS product_views,
+       (SELECT count(*) FROM order_facts WHERE CAST(ts AS DATE) = d.day) AS orders,
+       (SELECT sum(money) FROM order_facts WHERE CAST(ts AS DATE) = d.day) AS order_income,
+       (SELECT count(*) FROM ad_events WHERE eid = 'click' AND CAST(ts AS DATE) = d.day) AS ad_clicks,
+       (SELECT sum(money) FROM game_payments WHERE CAST(ts AS DATE) = d.day) AS game_income
+FROM d
+"""
+
+#: Products of one user that a task pairs with the user's other products.
+PRODUCTS_AT_ONCE = 1000
+
+
+def bought_together(actions: DataFrame, n: int = 3) -> DataFrame:
+    """For each product, the ``n`` others that most of its buyers also paid for.
+
+    Users are counted once for a pair, whatever they paid for again. The products
+    of a user with very many are dealt over slots, and each slot meets the user's
+    products in a task of its own. Pairs are counted in one direction and added up
+    before they are shuffled. Ties go to the smaller product id.
+    """
+    bought = (actions.where((F.col("event") == "pay") & F.col("uid").isNotNull() & F.col("pid").isNotNull())
+              .select("uid", "pid").distinct())
+    slots = bought.groupBy("uid").agg(F.ceil(F.count(F.lit(1)) / PRODUCTS_AT_ONCE).alias("slots"))
+    dealt = bought.join(slots, "uid")
+    one = dealt.select("uid", F.pmod(F.xxhash64("pid"), "slots").alias("slot"), "pid")
+    other = dealt.select("uid", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1)).alias("slot"), F.col("pid").alias("other_pid"))
+    pairs = (one.join(other, ["uid", "slot"]).where(F.col("pid") < F.col("other_pid"))
+             .groupBy("pid", "other_pid").agg(F.count(F.lit(1)).alias("buyers")))
+    both = pairs.select(F.explode(F.array(F.struct("pid", "other_pid", "buyers"),
+                                          F.struct(F.col("other_pid").alias("pid"), F.col("pid").alias("other_pid"), "buyers"))).alias("pair"))
+    rank = F.row_number().over(W.partitionBy("pid").orderBy(F.desc("buyers"), "other_pid"))
+    return both.select("pair.*").withColumn("ord", rank).where(F.col("ord") <= n).select("pid", "ord", "other_pid", "buyers")
+
+
+def item_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The three products that most buyers of each product also paid for."""
+    return bought_together(read_table(spark, folder, "item_actions"))
+
+
+ITEM_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT uid, pid FROM item_actions WHERE event = 'pay' AND uid IS NOT NULL AND pid IS NOT NULL),
+p AS (SELECT x.pid, y.pid AS other_pid, count(*) AS buyers FROM b x JOIN b y ON x.uid = y.uid AND x.pid <> y.pid GROUP BY ALL)
+SELECT pid, row_number() OVER (PARTITION BY pid ORDER BY buyers DESC, other_pid) AS ord, other_pid, buyers
+FROM p QUALIFY ord <= 3
+"""
+
+STREAMS = ("item_actions", "ad_events", "game_payments", "order_headers", "order_details", "order_facts", "category_changes", "city_incomes", "product_sales")
+#: Columns of the delay report, and the rows in a thousand that are in time with such a delay.
+DELAYS = {"delay_95": 950, "delay_99": 990, "delay_999": 999, "delay_100": 1000}
+
+
+def watermark_delays(streams: dict[str, DataFrame]) -> DataFrame:
+    """Per stream, how far a watermark must lag behind for given shares of the rows to be in time.
+
+    A row lags by as much as the latest ``ts`` before it, in ``seq`` order, exceeds its
+    own. Rows with equal ``seq`` were delivered again and count once. The delays are
+    exact: rows are counted per lag, and the counts are added up from the shortest
+    lag on.
+    """
+    rows = None
+    for name, table in streams.items():
+        own = table.select(F.lit(name).alias("source"), "seq", epoch_us("ts").alias("at"))
+        rows = own if rows is None else rows.unionByName(own)
+    rows = running(rows.dropDuplicates(["source", "seq"]), ["source"], ["seq"], [Running("latest", "max", F.col("at"), inclusive=False)])
+    lag = F.greatest(F.coalesce(F.col("latest") - F.col("at"), F.lit(0)), F.lit(0))
+    lags = materialize(rows.groupBy("source", lag.alias("lag")).agg(F.count(F.lit(1)).alias("rows")))
+    totals = lags.groupBy("source").agg(F.sum("rows").alias("events"))
+    counted = running(lags, ["source"], ["lag"], [Running("in_time", "sum", F.col("rows"))]).join(F.broadcast(totals), "source")
+    return counted.groupBy("source").agg(
+        F.first("events").alias("events"), F.coalesce(F.sum(F.when(F.col("lag") > 0, F.col("rows"))), F.lit(0)).alias("behind"),
+        *[F.min(F.when(F.col("in_time") * 1000 >= F.col("events") * share, F.col("lag"))).alias(name) for name, share in DELAYS.items()])
+
+
+def watermark_delay_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The watermark delay that each event stream needs."""
+    return watermark_delays({name: read_table(spark, folder, name) for name in STREAMS})
+
+
+WATERMARK_DELAY_REPORT_SQL = f"""
+WITH r AS ({" UNION ".join(f"SELECT '{name}' AS source, seq, epoch_us(ts) AS us FROM {name}" for name in STREAMS)}),
+l AS (SELECT source, greatest(0, coalesce(max(us) OVER (PARTITION BY source ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - us, 0)) AS lag FROM r),
+c AS (SELECT source, lag, count(*) OVER (PARTITION BY source ORDER BY lag) AS in_time, count(*) OVER (PARTITION BY source) AS events FROM l)
+SELECT source, count(*) AS events, count(*) FILTER (WHERE lag > 0) AS behind,
+       {", ".join(f"min(lag) FILTER (WHERE in_time * 1000 >= events * {share}) AS {name}" for name, share in DELAYS.items())}
+FROM c GROUP BY source
+"""

@@ -10,10 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Bytes of new files that one micro-batch reads, unless told otherwise.
+MAX_BYTES_PER_TRIGGER = 64 << 30
+
+
 def text_line_stream(spark: SparkSession, folder: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame with one ``value`` row per line of each new file."""
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+                     max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
+    """Streaming DataFrame with one ``value`` row per line of each new file.
+
+    A backlog is read in micro-batches of about ``max_bytes_per_trigger``; a larger
+    file is a batch of its own.
+    """
+    return (spark.readStream.format("text")
+            .option("maxBytesPerTrigger", str(max_bytes_per_trigger)).load(folder))
