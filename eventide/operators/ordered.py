@@ -65,14 +65,13 @@ class Chunks:
     widths: tuple[int, ...]
 
     def of(self, order: Column) -> Column:
-        """The chunk of each row; chunks sort as their rows do."""
-        def place(i: int) -> Column:
-            return F.struct(F.lit(i).alias("section"),
-                            floor_div(order - self.starts[i], self.widths[i]).alias("place"))
-
-        chunk = place(0)
-        for i in range(1, len(self.starts)):
-            chunk = F.when(order < self.starts[i], chunk).otherwise(place(i))
+        """The number of each row's chunk; numbers rise with the order."""
+        chunk, number = None, 0
+        for i, (start, width) in enumerate(zip(self.starts, self.widths)):
+            own = floor_div(order - start, width) + number
+            chunk = own if chunk is None else F.when(order < start, chunk).otherwise(own)
+            if i + 1 < len(self.starts):
+                number += (self.starts[i + 1] - start) // width + 1
         return chunk
 
 
@@ -135,8 +134,16 @@ def _sections(cuts: Sequence[int], rows: int, rows_per_chunk: int) -> Chunks:
     # A stray value stretches only the section that it ends, so a section never has
     # wider chunks than the ones beside it.
     widths = [min(width for _, width in spans[max(0, i - 1):i + 2]) for i in range(len(spans))]
-    return Chunks(tuple(lo for lo, _ in spans),
-                  tuple(max(1, math.ceil(width * rows_per_chunk / each)) for width in widths))
+    starts, narrowest, widest = [], [], []
+    for (start, _), width in zip(spans, widths):
+        if starts and max(width, widest[-1]) <= 2 * min(width, narrowest[-1]):
+            narrowest[-1], widest[-1] = min(width, narrowest[-1]), max(width, widest[-1])
+        else:  # much denser or sparser than the section before
+            starts.append(start)
+            narrowest.append(width)
+            widest.append(width)
+    return Chunks(tuple(starts),
+                  tuple(max(1, math.ceil(width * rows_per_chunk / each)) for width in narrowest))
 
 
 def chunk_span(df: DataFrame, order_col: str, rows_per_chunk: int | None = None) -> Chunks:
