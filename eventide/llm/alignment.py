@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from eventide.llm.batches import ODD, distinct_pieces, mixed, slices, tidy, utf8
+from eventide.llm.batches import ODD, distinct_pieces, mixed, slices, tidy, utf8, write_large_rows
 from eventide.llm.bpe import byte_characters, read_tokenizer
 from eventide.llm.words import distinct
 from eventide.session import new_work_dir
@@ -244,7 +244,7 @@ def align_tokenizers(documents: DataFrame, byte_bpe: str, pieces: bytes, key: st
             yield pa.RecordBatch.from_arrays([one_row(row[f.name], f.type) for f in kinds], schema=kinds)
 
     path = new_work_dir(spark, "aligned_tokens")
-    rows.mapInArrow(tidy(encode), BLOCK).write.parquet(path)
+    write_large_rows(rows.mapInArrow(tidy(encode), BLOCK), path)
     blocks = spark.read.parquet(path)
     pairs = blocks.select("block", F.posexplode("pairs").alias("place", "pair")).select("block", "place", "pair.*")
     totals = pairs.groupBy("a", "b").agg(F.sum("documents").alias("total"))

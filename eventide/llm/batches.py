@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 8 << 20
+#: Stored size from which a row group of large rows is closed.
+ROW_GROUP_BYTES = 16 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
 LETTER = np.random.default_rng(5).integers(1 << 63, size=256, dtype=np.uint64)
@@ -52,6 +54,17 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             yield batch.slice(a, b - a)
 
 
+def write_large_rows(rows: DataFrame, path: str) -> None:
+    """Write a table whose rows hold megabytes each.
+
+    Writers look at the size of what they hold only every 100 rows, and readers
+    take up to a whole row group at once. Here a group ends with the row that fills
+    it, so tasks need no more memory when they get more rows.
+    """
+    every_row = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+    rows.write.options(**every_row, **{"parquet.block.size": ROW_GROUP_BYTES}).parquet(path)
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of all texts, and where each text starts (with the end last). NULL is empty."""
     texts = pc.fill_null(texts, b"" if pa.types.is_binary(texts.type) else "")

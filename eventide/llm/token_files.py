@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from eventide.llm.batches import distinct_pieces, gather, slices
+from eventide.llm.batches import distinct_pieces, gather, slices, write_large_rows
 from eventide.llm.bpe import byte_characters, coder, read_tokenizer
 from eventide.session import new_work_dir
 
@@ -178,7 +178,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, key: str
             yield pa.RecordBatch.from_pylist([row], schema=kinds)
 
     kinds = to_arrow_schema(StructType.fromDDL(BLOCK))
-    ordered.mapInArrow(run, BLOCK).write.parquet(path)
+    write_large_rows(ordered.mapInArrow(run, BLOCK), path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
