@@ -6,6 +6,10 @@ per day, products bought together, and how late the rows of each stream are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -159,30 +163,77 @@ SELECT day, (SELECT count(DISTINCT uid) FROM u WHERE u.day = d.day) AS users,
 FROM d
 """
 
-#: Products of one user that a task pairs with the user's other products.
-PRODUCTS_AT_ONCE = 1000
+#: Products of one user that meet the user's other products at a time, pairs that a task counts, and pairs it makes at a time.
+PRODUCTS_AT_ONCE, PAIRS_AT_ONCE, PAIRS_MADE = 1000, 4_000_000, 1 << 20
+
+
+def added_up(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Each distinct pair once, with the sum of its counts."""
+    distinct, number = np.unique(np.concatenate(pairs), return_inverse=True)
+    return [distinct], [np.bincount(number, np.concatenate(counts), len(distinct)).astype(np.int64)]
+
+
+def ranked_partners(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """The ``n`` most frequent partners of each product; a row pairs each of its ``pids`` with each of its ``others``."""
+    numbers: dict[str, int] = {}
+    pairs, counts, merged = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+
+    def numbered(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        flat = lists.flatten().dictionary_encode()
+        own = np.array([numbers.setdefault(pid, len(numbers)) for pid in flat.dictionary.to_pylist()], np.int64)
+        return own[flat.indices.to_numpy()], lists.value_lengths().to_numpy()
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        (own, own_sizes), (other, sizes) = numbered(batch.column("pids")), numbered(batch.column("others"))
+        first, sizes = (np.repeat(x, own_sizes) for x in (np.cumsum(sizes) - sizes, sizes))
+        piece = np.cumsum(sizes, dtype=np.int64) // PAIRS_MADE
+        for a, b in zip(starts := np.flatnonzero(np.diff(piece, prepend=-1)), [*starts[1:], len(own)], strict=True):
+            ends = np.cumsum(sizes[a:b])
+            met = other[np.arange(ends[-1]) + np.repeat(first[a:b] - ends + sizes[a:b], sizes[a:b])]
+            left = np.repeat(own[a:b], sizes[a:b])
+            found = np.unique((left << 32 | met)[left != met], return_counts=True)
+            pairs.append(found[0])
+            counts.append(found[1])
+            if sum(map(len, pairs)) > 2 * merged + PAIRS_MADE:
+                pairs, counts = added_up(pairs, counts)
+                merged = len(pairs[0])
+    (pair,), (buyers,) = added_up(pairs, counts)
+    names = np.array(list(numbers), object)
+    place = np.empty(len(names), np.int64)
+    place[np.argsort(names)] = np.arange(len(names))
+    own, other = pair >> 32, pair & 0xFFFFFFFF
+    order = np.lexsort((place[other], -buyers, own))
+    own, other, buyers = own[order], other[order], buyers[order]
+    rank = np.arange(len(own)) - np.searchsorted(own, own) + 1
+    best = rank <= n
+    yield pa.RecordBatch.from_arrays([pa.array(names[own[best]], pa.string()), pa.array(rank[best], pa.int32()), pa.array(names[other[best]], pa.string()), pa.array(buyers[best])],
+                                     names=["pid", "ord", "other_pid", "buyers"])
 
 
 def bought_together(actions: DataFrame, n: int = 3) -> DataFrame:
     """For each product, the ``n`` others that most of its buyers also paid for.
 
-    Users are counted once for a pair, whatever they paid for again. The products
-    of a user with very many are dealt over slots, and each slot meets the user's
-    products in a task of its own. Pairs are counted in one direction and added up
-    before they are shuffled. Ties go to the smaller product id.
+    Users are counted once for a pair, whatever they paid for again. The number of
+    pairs grows with the square of what a user bought, so it is known before any is
+    made, and the products are dealt over as many tasks as it takes. Each task gets
+    all baskets that hold a product of its own, the large ones in slots, and
+    counts and ranks the partners of its products; pairs are never shuffled. Ties go
+    to the smaller product id.
     """
     bought = (actions.where((F.col("event") == "pay") & F.col("uid").isNotNull() & F.col("pid").isNotNull())
               .select("uid", "pid").distinct())
-    slots = bought.groupBy("uid").agg(F.ceil(F.count(F.lit(1)) / PRODUCTS_AT_ONCE).alias("slots"))
-    dealt = bought.join(slots, "uid")
-    one = dealt.select("uid", F.pmod(F.xxhash64("pid"), "slots").alias("slot"), "pid")
-    other = dealt.select("uid", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1)).alias("slot"), F.col("pid").alias("other_pid"))
-    pairs = (one.join(other, ["uid", "slot"]).where(F.col("pid") < F.col("other_pid"))
-             .groupBy("pid", "other_pid").agg(F.count(F.lit(1)).alias("buyers")))
-    both = pairs.select(F.explode(F.array(F.struct("pid", "other_pid", "buyers"),
-                                          F.struct(F.col("other_pid").alias("pid"), F.col("pid").alias("other_pid"), "buyers"))).alias("pair"))
-    rank = F.row_number().over(W.partitionBy("pid").orderBy(F.desc("buyers"), "other_pid"))
-    return both.select("pair.*").withColumn("ord", rank).where(F.col("ord") <= n).select("pid", "ord", "other_pid", "buyers")
+    sizes = bought.groupBy("uid").agg(F.count(F.lit(1)).alias("products")).where("products > 1")
+    baskets = materialize(bought.join(sizes, "uid"))
+    pairs = baskets.agg(F.sum("products")).first()[0] or 0
+    tasks = max(1, -(-pairs // PAIRS_AT_ONCE))
+    place, slots = F.xxhash64("pid"), F.ceil(F.col("products") / PRODUCTS_AT_ONCE)
+    own = baskets.groupBy("uid", "products", F.pmod(place, F.lit(tasks)).cast("int").alias("task")).agg(F.collect_list("pid").alias("pids"))
+    own = own.select("uid", "task", "pids", F.explode(F.sequence(F.lit(0).cast("long"), slots - 1)).alias("slot"))
+    others = baskets.groupBy("uid", F.pmod(place, slots).alias("slot")).agg(F.collect_list("pid").alias("others"))
+    dealt = own.join(others, ["uid", "slot"]).repartition(tasks, "task").select("pids", "others")
+    return dealt.mapInArrow(lambda batches: ranked_partners(batches, n), "pid string, ord int, other_pid string, buyers long")
 
 
 def item_bought_together(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow as pa
+
 from eventide.plans import ads, items, reports
 from eventide.sources.text_folder import text_line_stream
 
@@ -53,6 +55,25 @@ def test_products_of_a_heavy_buyer_meet_across_slots(spark, monkeypatch):
         assert got[pid] == sorted(others, key=lambda pair: (-pair[1], pair[0]))
 
 
+def test_many_pairs_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(reports, "PAIRS_AT_ONCE", 20)
+    rows = [("heavy", f"p{i}", "pay") for i in range(10)] + [("u", "p2", "pay"), ("u", "p7", "pay")]
+    found = reports.bought_together(spark.createDataFrame(rows, "uid string, pid string, event string"), 1)
+    assert found.rdd.getNumPartitions() == 6  # 10 * 10 + 2 * 2 pairs
+    best = {f"p{i}": ("p0" if i else "p1", 1) for i in range(10)} | {"p2": ("p7", 2), "p7": ("p2", 2)}
+    assert {r["pid"]: (r["other_pid"], r["buyers"]) for r in found.collect()} == best
+
+
+def test_partners_add_up_over_pieces(monkeypatch):
+    monkeypatch.setattr(reports, "PAIRS_MADE", 3)
+    baskets = [["a", "b", "c"], ["c", "a"], ["\uffff", "a"], ["\U0001f600", "a"]]
+    batches = [pa.RecordBatch.from_pydict({"pids": [b], "others": [b]}) for b in baskets]
+    found, = reports.ranked_partners(iter([*batches, batches[0].slice(0, 0)]), 3)
+    got = [tuple(row.values()) for row in found.to_pylist()]
+    assert [row for row in got if row[0] == "a"] == [("a", 1, "c", 2), ("a", 2, "b", 1), ("a", 3, "\uffff", 1)]
+    assert [row for row in got if row[0] == "c"] == [("c", 1, "a", 2), ("c", 2, "b", 1)]
+
+
 def test_delays_are_exact_lags(spark):
     times = {1: 10, 2: 4, 3: 12, 4: 11}
     stream = spark.createDataFrame([(seq, _at(at)) for seq, at in [*times.items(), (2, 4)]], "seq long, ts timestamp_ntz")
