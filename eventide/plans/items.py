@@ -19,8 +19,8 @@ from eventide.sinks.batch_folder import BatchFolder
 from eventide.sources.tables import read_table, stream_table
 from eventide.sinks.latest_rows import LatestRows
 from eventide.streaming.jobs import (
-    append_once, late_split_stream, ranked_upsert, read_or_empty, sessions_upsert,
-    timers_stream,
+    append_once, late_split_stream, read_or_empty, sessions_upsert, timers_stream,
+    window_ranks_upsert,
 )
 from eventide.streaming.stateful import (
     LastValues, RecentValues, RunningCount, keyed_fold, use_rocksdb_state,
@@ -368,21 +368,16 @@ def item_user_recent_actions_stream(spark: SparkSession, folder: str,
 
 def hot_items_top_n_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
                            size: str = "60 s", slide: str = "10 s", n: int = 3) -> DataFrame:
-    """Stream form of the hot-items ranking: sliding-window counts in update mode,
-    and per micro-batch the touched windows re-ranked into a table keyed by
+    """Stream form of the hot-items ranking: each micro-batch stores its counts per
+    ``slide`` and re-ranks the windows it touched into a table keyed by
     (window_start, cid, event, ord).  Every row counts, late or not."""
     work = work_dir or new_work_dir(spark, "hot_items_top_n")
     acts = stream_table(spark, folder, "item_actions").where(
         F.col("pid").isNotNull() & F.col("cid").isNotNull() & F.col("event").isNotNull())
-    counts = window_aggregate(acts.select("ts", "cid", "event", "pid"), "ts", size,
-                              ["cid", "event", "pid"], [F.count(F.lit(1)).alias("counts")],
-                              slide=slide)
     groups = ["window_start", "cid", "event"]
-    totals = LatestRows(spark, f"{work}/counts", groups + ["pid"])
     ranking = LatestRows(spark, f"{work}/ranking", groups + ["ord"])
-    ranked_upsert(counts.select(*groups, "pid", "window_end", "counts"), groups, ["pid"],
-                  [F.col("counts").desc(), F.col("pid").asc()], n, "ord", totals, ranking,
-                  f"{work}/checkpoint")
+    window_ranks_upsert(acts, "ts", size, slide, ["cid", "event"], "pid", n, "ord",
+                        BatchFolder(spark, f"{work}/panes"), ranking, f"{work}/checkpoint")
     out = read_or_empty(spark, ranking.read(),
                         "window_start timestamp_ntz, cid string, event string, ord int, "
                         "pid string, window_end timestamp_ntz, counts long")

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from eventide.functions.time import epoch_us, from_epoch_us
+from eventide.functions.time import duration_us, epoch_us, floor_time, from_epoch_us
 from eventide.operators.grouping import labelled_cube
 from eventide.operators.ordered import Running, running
 from eventide.operators.ranking import top_n
+from eventide.operators.windows import with_window
 from eventide.sinks.batch_folder import BatchFolder
 from eventide.sinks.latest_rows import DELETE_FLAG, LatestRows
 from eventide.sinks.kv_hash import HashStore
@@ -119,6 +120,35 @@ def top_n_upsert(stream: DataFrame, group: str, item: str, value: str, n: int,
                   "rank", totals, ranking, checkpoint)
 
 
+def window_ranks_upsert(stream: DataFrame, time_col: str, size: str, slide: str,
+                        keys: Sequence[str], item: str, n: int, rank_col: str,
+                        panes: BatchFolder, ranking: LatestRows, checkpoint: str) -> None:
+    """The ``n`` most frequent items per key and sliding window, kept in ``ranking``
+    (keyed by ``window_start``, the keys and ``rank_col``).  ``slide`` must divide ``size``.
+
+    A micro-batch adds its counts per pane of ``slide`` to ``panes`` and ranks the
+    windows it touched from all panes stored up to it, so a row is counted once
+    rather than once per window, and a replayed batch writes the same again.
+    Counts only grow: a rank once filled stays filled, and is overwritten.
+    """
+    if duration_us(size) % duration_us(slide):
+        raise ValueError("size must be a multiple of slide")
+    keys = list(keys)
+    groups = ["window_start", *keys]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        panes.write(batch.groupBy(*keys, item, floor_time(time_col, slide).alias("pane"))
+                    .agg(F.count(F.lit(1)).alias("counts")), batch_id)
+        stored = with_window(panes.read().where(F.col("batch_id") <= batch_id), "pane", size, slide)
+        if batch_id > 0:  # the first batch touched all there is
+            touched = stored.where(F.col("batch_id") == batch_id).select(*groups).distinct()
+            stored = stored.join(touched, groups, "left_semi")
+        counts = stored.groupBy(*groups, "window_end", item).agg(F.sum("counts").alias("counts"))
+        ranking.upsert(top_n(counts, groups, [F.col("counts").desc(), F.col(item).asc()], n, rank_col), batch_id)
+
+    run_available(foreach_batch(stream, "append", handle), checkpoint)
+
+
 def cube_upsert(stream: DataFrame, dims: Sequence[str], aggs: Sequence[Column],
                 table: LatestRows, checkpoint: str) -> None:
     """Labelled cube over the stream, kept in a table keyed by the dimensions and

@@ -216,6 +216,13 @@ def test_hot_items_stream_equals_batch(spark, sf0001):
                          items.hot_items_top_n)
 
 
+def test_hot_items_stream_stores_each_action_once(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    items.hot_items_top_n_stream(spark, sf0001, work_dir=work)
+    counted = read_table(spark, sf0001, "item_actions").dropna(subset=["pid", "cid", "event"]).count()
+    assert spark.read.parquet(f"{work}/panes").agg(F.sum("counts")).first()[0] == counted
+
+
 def test_late_split_stream_equals_batch(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="stream-src-")
     work = tempfile.mkdtemp(prefix="stream-work-")
