@@ -9,11 +9,13 @@ pair behind each new symbol and how many ids it stands for.
 from __future__ import annotations
 
 import json
+import re
+import unicodedata
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -21,12 +23,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from eventide.llm.batches import distinct_pieces, gather, slices, write_large_rows
+from eventide.llm.batches import slices, utf8, write_large_rows
 from eventide.llm.bpe import byte_characters, coder, read_tokenizer
 from eventide.session import new_work_dir
 
 END_ID = 1
-CACHED_WORDS = 300_000
+#: Ids that each worker keeps from one batch to the next, with the pieces of text they stand for.
+CACHED_IDS = 3_000_000
+#: Words of tokenizers that lower-case: contractions, runs of letters, single digits and runs of signs.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+SPACE, LETTER, DIGIT, SIGN, APOSTROPHE, OTHER, ADDED = range(7)
+#: Kind of each byte. Beyond ASCII only two-byte letters are told apart, those that normalizing leaves one letter.
+KINDS = np.array([SPACE if b in b" \t\n\v\f\r" else LETTER if chr(b).isalpha() else DIGIT if chr(b).isdigit() else SIGN for b in range(128)] + [OTHER] * 128, np.uint8)
+KINDS[ord("'")] = APOSTROPHE
+LETTERS = np.array([c.isalpha() and c.lower().isalpha() and unicodedata.is_normalized("NFC", c) for c in map(chr, range(2048))])
+#: Whether a piece starts between two kinds, by first << 3 | second.
+CUTS = np.ones((8, 8), bool)
+CUTS[OTHER, LETTER:ADDED] = CUTS[LETTER:ADDED, OTHER] = CUTS[SIGN : APOSTROPHE + 1, SIGN : APOSTROPHE + 1] = False
+CUTS[:, SPACE] = CUTS[LETTER, LETTER] = CUTS[APOSTROPHE, LETTER] = CUTS[ADDED, ADDED] = False
+CUTS = CUTS.ravel()
 #: Passes over a block, pairs replaced in each, and uses a pair must have.
 PASSES, PAIRS, LEAST_USES = 8, 4096, 8
 BLOCK = "shard int, block int, n_ids long, keys array<long>, sizes array<long>, starts array<int>, base long, symbols binary, rules binary, lengths binary"
@@ -35,53 +50,86 @@ BLOCK = "shard int, block int, n_ids long, keys array<long>, sizes array<long>,
 class WordTokenizer:
     """A tokenizer of the tokenizers library that splits text into words and drops white space.
 
-    White-space-free pieces of Latin text go through the library's BPE model word
-    by word, each word once; other pieces go through the whole tokenizer.
+    Texts are cut where the tokenizer cuts them whatever stands around, and each
+    distinct piece goes through the library once. Texts for tokenizers with other
+    words than `WORDS` or other normalizers are cut at white space alone.
     """
 
-    plain = regex.compile(r"[\n -~¡-ɏ]*")
-
     def __init__(self, source: str):
         self.whole = Tokenizer.from_str(source)
         self.whole.no_truncation()
         self.whole.no_padding()
         spec = json.loads(source)
-        added = [t["content"] for t in spec["added_tokens"]]
-        self.added = regex.compile("|".join(map(regex.escape, added)) or r"(?!)")
-        self.letters_are_words = not any(a.strip().isalpha() for a in added)
-        self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.letters = {b: c for c, b in byte_characters().items()}
-        self.cached: dict[str, list[int]] = {}
-        self.pieces: dict[str, list[int]] = {}
-
-    def words(self, piece: str) -> list[str] | None:
-        """Words of a piece; None if the whole tokenizer has to see it."""
-        if self.letters_are_words and piece.isascii() and (word := piece.lstrip(" ")).isalpha():
-            return [word.lower()]
-        if not self.plain.fullmatch(piece) or self.added.search(piece):
+        normalizers = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
+        self.usual = normalizers == ["NFC", "Replace", "Lowercase"] and spec["pre_tokenizer"]["pretokenizers"][0]["pattern"].get("Regex") == WORDS
+        self.usual &= not any(t["normalized"] or t["single_word"] for t in spec["added_tokens"])
+        added = [re.escape(t["content"].encode()) for t in spec["added_tokens"] if self.usual]
+        self.added = re.compile(b"|".join(added) or rb"(?!)")
+        self.kinds = KINDS if self.usual else np.where(KINDS == SPACE, SPACE, OTHER).astype(np.uint8)
+        self.spelling = {b: c for c, b in byte_characters().items()}
+        self.known: dict[str, int] = {}  # place of each piece in the table of ids
+        self.table = pa.array([], pa.large_list(pa.uint32()))
+
+    def pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Distinct pieces of all texts, the piece number at every place, and where each text starts among the places."""
+        data, offsets = utf8(texts)
+        kinds = self.kinds[data]
+        pair = np.flatnonzero((data[:-1] >= 0xC2) & (data[:-1] <= 0xDF)) if self.usual else np.zeros(0, int)
+        pair = pair[LETTERS[(data[pair] & np.uint16(31)) << np.uint16(6) | data[pair + 1] & np.uint16(63)]]
+        kinds[pair] = kinds[pair + 1] = LETTER
+        added = [found.span() for a, b in pairwise(offsets.tolist()) for found in self.added.finditer(data, a, b)]
+        for a, b in added:
+            kinds[a:b] = ADDED
+        # A mark after a capital may join it to a letter that small letters don't have.
+        large = (data >= 65) & (data <= 90) & (kinds == LETTER)
+        large[:-1] &= kinds[1:] != OTHER
+        solid = kinds != SPACE
+        start = solid.copy()
+        start[1:] = CUTS[kinds[:-1] << np.uint8(3) | kinds[1:]]
+        first = np.concatenate([offsets[:-1], np.array([a for a, _ in added], np.int64)])
+        first = first[first < len(data)]
+        start[first] = solid[first]
+        letters = (data | large.view(np.uint8) << np.uint8(5))[solid]
+        cuts = np.append(np.flatnonzero(start[solid]), len(letters))
+        found = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(letters)).dictionary_encode()
+        return found.dictionary, found.indices.to_numpy(), np.searchsorted(np.flatnonzero(start), offsets)
+
+    def spelled(self, piece: str) -> str | None:
+        """The vocabulary's spelling of a word that normalizing leaves as it is; None for all other pieces."""
+        if not self.usual or not piece.isalpha():
             return None
-        return self.pattern.findall(piece.lower())
+        if piece.isascii():
+            return piece.lower()
+        if max(piece) < "\u0800" and piece == piece.lower() and unicodedata.is_normalized("NFC", piece):
+            return piece.encode().decode("latin-1").translate(self.spelling)
+        return None
+
+    def learn(self, pieces: list[str]) -> None:
+        """Add the ids of new pieces to the table: words by the library's model, others by the whole tokenizer."""
+        ids, ends, others, tokenize = [], [0], [], self.whole.model.tokenize
+        for piece in pieces:
+            if (word := self.spelled(piece)) is None:
+                others.append(piece)
+                continue
+            ids += [token.id for token in tokenize(word)]
+            ends.append(len(ids))
+            self.known[piece] = len(self.known)
+        for piece, coded in zip(others, self.whole.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            ids += coded.ids
+            ends.append(len(ids))
+            self.known[piece] = len(self.known)
+        self.table = pa.concat_arrays([self.table, pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(ids, pa.uint32()))])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and where each text starts among them."""
-        pieces, codes, starts = distinct_pieces(texts)
-        pieces = pieces.to_pylist()
-        new = [piece for piece in pieces if piece not in self.pieces]
-        split = [self.words(piece) for piece in new]
-        other = iter(self.whole.encode_batch([p for p, words in zip(new, split, strict=True) if words is None], add_special_tokens=False))
-        seen = {word for words in split if words for word in words}
-        known, whole = self.cached, self.pieces
-        for word in seen - known.keys():
-            known[word] = [t.id for t in self.whole.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
-        for piece, words in zip(new, split, strict=True):
-            whole[piece] = next(other).ids if words is None else known[words[0]] if len(words) == 1 else [i for word in words for i in known[word]]
-        ids = [whole[piece] for piece in pieces]
-        if len(known) > CACHED_WORDS:
-            self.cached = {word: known[word] for word in seen}
-        if len(whole) > CACHED_WORDS:
-            self.pieces = dict(zip(pieces, ids, strict=True))
-        flat, places = gather(ids, codes, pa.uint32())
-        return flat, places[starts]
+        pieces, codes, starts = self.pieces(texts)
+        pieces = pieces.to_numpy(zero_copy_only=False).tolist()
+        self.learn([piece for piece in pieces if piece not in self.known])
+        ids = self.table.take(pa.array([self.known[piece] for piece in pieces], pa.int64()))
+        if len(self.table.values) > CACHED_IDS:
+            self.known, self.table = dict(zip(pieces, range(len(pieces)), strict=True)), ids
+        taken = ids.take(pa.array(codes))
+        return taken.flatten().to_numpy(), taken.offsets.to_numpy()[starts]
 
 
 def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, np.ndarray, np.ndarray]:
@@ -92,50 +140,54 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     Each pass replaces the most frequent pairs together, from left to right.
     """
     base = int(ids.max()) + 1 if len(ids) else 0
-    symbols, first = ids.astype(np.uint32), np.zeros(len(ids) + 1, bool)
-    first[starts] = True
-    first = first[: len(ids)]
+    symbols, begins = ids.astype(np.uint32), np.asarray(starts)
     rules, lengths, buckets = [np.zeros((0, 2), np.uint32)], np.ones(base, np.int64), 1 << 20
     for _ in range(PASSES):
         if len(symbols) < 2:
             break
         left, right = symbols[:-1], symbols[1:]
         bucket = (left * np.uint32(2654435761) + right * np.uint32(2246822519)) >> np.uint32(12)
-        bucket[first[1:]] = buckets
-        uses = np.bincount(bucket, minlength=buckets + 1)[:buckets]
-        least = max(LEAST_USES, int(np.partition(uses, -PAIRS)[-PAIRS]))
-        at = np.flatnonzero(np.append(uses >= least, False)[bucket])
-        pairs, number, count = np.unique(left[at].astype(np.uint64) << np.uint64(32) | right[at], return_inverse=True, return_counts=True)
-        chosen = count >= LEAST_USES
+        bucket[begins[(begins > 0) & (begins < len(symbols))] - 1] = buckets
+        uses = np.bincount(bucket, minlength=buckets + 1)
+        uses[buckets] = 0
+        often = uses[uses >= LEAST_USES]
+        least = int(np.partition(often, -PAIRS)[-PAIRS]) if len(often) > PAIRS else LEAST_USES
+        at = np.flatnonzero((uses >= least)[bucket])
+        # Few of these pairs differ, so hashing them is faster than sorting.
+        found = pa.array(left[at].astype(np.uint64) << np.uint64(32) | right[at]).dictionary_encode()
+        pairs, number = found.dictionary.to_numpy(), found.indices.to_numpy()
+        chosen = np.bincount(number, minlength=len(pairs)) >= LEAST_USES
         if not chosen.any():
             break
-        at, number = at[chosen[number]], (np.cumsum(chosen) - 1)[number[chosen[number]]]
-        run = np.diff(at, prepend=-2) != 1  # of overlapping pairs, every second is replaced
+        order = np.argsort(pairs)
+        order = order[chosen[order]]
+        pairs, symbol = pairs[order], np.zeros(len(chosen), np.uint32)
+        symbol[order] = np.arange(len(lengths), len(lengths) + len(order))
+        new = symbol[number]
+        at, new = at[new > 0], new[new > 0]
         place = np.arange(len(at))
-        taken = (place - np.maximum.accumulate(np.where(run, place, 0))) % 2 == 0
-        at, number, pairs = at[taken], number[taken], pairs[chosen]
-        pairs = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
-        symbols[at] = len(lengths) + number
+        run = np.diff(at, prepend=-2) != 1  # of overlapping pairs, every second is replaced
+        taken = (place - np.maximum.accumulate(place * run)) & 1 == 0
+        at, pairs = at[taken], np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
+        symbols[at] = new[taken]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols, first = symbols[keep], first[keep]
+        symbols, begins = symbols[keep], begins - np.searchsorted(at + 1, begins)
         rules.append(pairs)
         lengths = np.concatenate([lengths, lengths[pairs].sum(1)])
-    empty = np.diff(starts) == 0
-    begins = np.zeros(len(starts), np.int64)
-    begins[:-1][~empty] = np.flatnonzero(first)
-    begins[-1] = len(symbols)
-    for k in np.flatnonzero(empty)[::-1]:
-        begins[k] = begins[k + 1]
     return symbols, begins, base, np.concatenate(rules), lengths[base:]
 
 
-def expansions(base: int, rules: np.ndarray) -> list:
+def expansions(base: int, rules: np.ndarray) -> pa.LargeListArray:
     """The ids behind every symbol."""
-    out: list = [(i,) for i in range(base)]
-    for left, right in rules.tolist():
-        out.append(out[left] + out[right])
-    return out
+    symbols = np.arange(base + len(rules))
+    ids, owner = symbols.astype(np.uint32), symbols
+    while (made := ids >= base).any():
+        at, pairs = np.flatnonzero(made), rules[ids[made] - base]
+        at += np.arange(len(at))  # each pair before it takes one more place
+        ids, owner = np.repeat(ids, 1 + made), np.repeat(owner, 1 + made)
+        ids[at], ids[at + 1] = pairs.T
+    return pa.LargeListArray.from_arrays(np.searchsorted(owner, np.arange(len(symbols) + 1)), pa.array(ids))
 
 
 def read_range(row: dict, document: int, start: int, stop: int) -> list[int]:
@@ -189,11 +241,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 table = expansions(row["base"], np.frombuffer(row["rules"], "<u4").reshape(-1, 2))
-                ids, _ = gather(table, np.frombuffer(row["symbols"], "<u4"), pa.uint32())
-                ends = np.cumsum([0, *row["sizes"]])
-                raw, n = memoryview(np.ascontiguousarray(ids, "<u4")).cast("B"), len(row["keys"])
+                ids = table.take(pa.array(np.frombuffer(row["symbols"], "<u4"))).flatten().to_numpy()
+                ends, n = np.cumsum([0, *row["sizes"]]), len(row["keys"])
+                packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(ends * 4), pa.py_buffer(np.ascontiguousarray(ids, "<u4"))])
                 yield pa.RecordBatch.from_arrays([pa.array([row["shard"]] * n, pa.int32()), pa.array([row["block"]] * n, pa.int32()), pa.array(row["keys"], pa.int64()), pa.array(ends[:-1]),
-                                                  pa.array(row["sizes"], pa.int64()), pa.array([bytes(raw[4 * a : 4 * b]) for a, b in zip(ends, ends[1:], strict=False)], pa.binary())],
+                                                  pa.array(row["sizes"], pa.int64()), packed.cast(pa.binary())],
                                                  names=["shard", "block", "key", "inside", "n_tokens", "token_ids"])
 
     read = blocks.mapInArrow(run, "shard int, block int, key long, inside long, n_tokens long, token_ids binary")

@@ -4,6 +4,7 @@ import os
 import re
 import zlib
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,28 @@ def test_token_files_round_trip(spark, documents, nothing, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+@pytest.mark.parametrize("digits", [r"[\\p{N}]", r"[\\p{N}]+"])
+def test_words_equal_library(digits):
+    source = bpe.read_tokenizer("word_bpe_49k.json").replace(r"[\\p{N}]", digits, 1)
+    assert digits in source
+    known, words = Tokenizer.from_str(source), token_files.WordTokenizer(source)
+    # Scrambled text made up for the test: marks that join letters, letters that come apart, halves of special tokens.
+    parts = ["a", "B", "J", "\u030c", "\u0323", "\u0338", "'", "'s", "'LL", "re", "7", "42", ".", "<", "=", "<|endoftext|>", "<|ENDOFTEXT|>", "<|endof", "text|>", " ", "  ", "\n", "\x1f", "\x85", "\xa0",
+             "é", "É", "İ", "Σ", "ς", "Ж", "я", "\u0958", "\ufb1d", "\u1100", "\u1161", "日本", "\u3000", "’", "🙂", "²", "×", "·", "ٓ", "א"]
+    rng = np.random.default_rng(3)
+    for _ in range(5):
+        texts = [None, *("".join(rng.choice(parts, n)) for n in rng.integers(0, 12, 2000))]
+        ids, starts = words.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in pairwise(starts)] == [e.ids for e in known.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+
+
+def test_a_word_is_encoded_once_whatever_stands_around_it():
+    words = token_files.WordTokenizer(bpe.read_tokenizer("word_bpe_49k.json"))
+    names, signs = SENTENCE.split(), [".", ",", "!", "?", ":", ";", ")", "..."]
+    words.encode(pa.array([f"{a}{sign}{b.title()} ({a.upper()}{sign}7" for a in names for b in names for sign in signs]))
+    assert len(words.known) == len(set(names)) + len(signs) + 2
+
+
 def test_grammar_reads_any_range():
     rng = np.random.default_rng(0)
     texts = [rng.integers(0, 6, n) for n in (0, 1, 500, 0, 2000)] + [np.zeros(301, np.int64)]
