hot_items_top_n_stream: shuffle pane counts, not their copies per window

Symptom: Tasks that rank many actions fill their memory and spill to disk.
Evidence: Each 10 s count was copied into six windows before it was added up, so the hash tables, two shuffles and the sorts all held six rows for one. With 15 million actions in local[6], 1155 MB were spilled and a task held up to 621 MB of execution memory.
Fix: Counts are shuffled once, by category, event type and span of time. The sums per window are made there from neighbouring counts, without a hash table of all windows, and ranked in the same task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1074 -> 641 s, shuffle 4.83 -> 1.30 GB, spill 1.09 -> 0.60 GB, read 0.50 -> 0.52 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 885 -> 805 MB; at 6 GB of input CPU 4446 -> 1916 s, shuffle 22.06 -> 4.74 GB, spill 6.20 -> 2.19 GB, read 2.70 -> 2.63 GB, longest task 144 -> 34 s, peak JVM execution memory of a task 3642 -> 906 MB; with hot keys, at 1 GB of input CPU 903 -> 579 s, shuffle 5.35 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.51 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 872 -> 772 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import add_time, duration_us, epoch_us, floor_time, from_epoch_us
@@ -35,6 +35,56 @@ def with_window(df: DataFrame, time_col: str, size: str | int,
             .withColumn("window_end", F.col("_w.end")).drop("_w"))
 
 
+# Sizes of a window that one span of time holds. A pane whose windows start in two spans
+# goes to both, with four sizes about every fifth; longer spans gather more of a busy key.
+SPAN_SIZES = 4
+
+
+def span_start(us: Column, size: str | int) -> Column:
+    """Start of the span in which a window that starts at ``us`` lies, in microseconds."""
+    return us - F.pmod(us, F.lit(SPAN_SIZES * duration_us(size)))
+
+
+def sliding_sums(panes: DataFrame, size: str | int, slide: str | int, by: Sequence[str],
+                 items: Sequence[str], value: str, of: DataFrame | None = None) -> DataFrame:
+    """Sum of ``value`` per ``by``, ``items`` and sliding window, laid out for comparing the
+    items of a window: grouping by ``by``, ``span`` and ``start`` needs no further shuffle.
+
+    ``panes`` holds values of intervals of ``slide``, which divides ``size``; ``pane`` and
+    the ``start`` of a window are in microseconds (see ``with_times``).  With ``of``, only
+    windows that equal one of its rows in the three grouping columns are made.
+
+    Panes are copied into windows after the shuffle, and none of the sums is kept in a
+    table of all windows: the first pane of an item in a window stands for it there, with
+    the sum up to the window's end.
+    """
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    pane, start = F.col("pane"), F.col("start")
+    spans = F.sequence(span_start(pane - size_us + slide_us, size), span_start(pane, size),
+                       F.lit(SPAN_SIZES * size_us))
+    placed = panes.withColumn("span", F.explode(spans))
+    if of is not None:
+        placed = placed.join(of.select(*by, "span").distinct(), [*by, "span"], "left_semi")
+    item = Window.partitionBy(*by, "span", *items).orderBy("pane")
+    sums = F.array(*(F.sum(value).over(item.rangeBetween(0, size_us - (back + 1) * slide_us))
+                     for back in range(size_us // slide_us)))
+    new = F.least((pane - F.lag("pane").over(item)) / slide_us, F.lit(size_us // slide_us))
+    windowed = (placed.repartition(*by, "span")
+                .select(*by, "span", *items, "pane", F.slice(sums, F.lit(1), new.cast("int")).alias("_sums"))
+                .select(*by, "span", *items, "pane", F.posexplode("_sums").alias("_back", value))
+                .withColumn("start", pane - F.col("_back") * F.lit(slide_us))
+                .where(span_start(start, size) == F.col("span")))
+    if of is not None:
+        windowed = windowed.join(of, [*by, "span", "start"], "left_semi")
+    return windowed.select(*by, "span", "start", *items, value)
+
+
+def with_times(df: DataFrame, size: str | int) -> DataFrame:
+    """``window_start`` and ``window_end`` in place of ``span`` and ``start``."""
+    return (df.withColumn("window_start", from_epoch_us(F.col("start")))
+            .withColumn("window_end", add_time("window_start", size)).drop("span", "start"))
+
+
 def window_aggregate(df: DataFrame, time_col: str, size: str | int, keys: Sequence[str],
                      aggs: Sequence[Column], slide: str | int | None = None,
                      combine: Sequence[Column] = ()) -> DataFrame:

@@ -19,7 +19,7 @@ from eventide.functions.time import duration_us, epoch_us, floor_time, from_epoc
 from eventide.operators.grouping import labelled_cube
 from eventide.operators.ordered import Running, running
 from eventide.operators.ranking import top_n
-from eventide.operators.windows import with_window
+from eventide.operators.windows import sliding_sums, span_start, with_times, with_window
 from eventide.sinks.batch_folder import BatchFolder
 from eventide.sinks.latest_rows import DELETE_FLAG, LatestRows
 from eventide.sinks.kv_hash import HashStore
@@ -134,17 +134,18 @@ def window_ranks_upsert(stream: DataFrame, time_col: str, size: str, slide: str,
     if duration_us(size) % duration_us(slide):
         raise ValueError("size must be a multiple of slide")
     keys = list(keys)
-    groups = ["window_start", *keys]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         panes.write(batch.groupBy(*keys, item, floor_time(time_col, slide).alias("pane"))
                     .agg(F.count(F.lit(1)).alias("counts")), batch_id)
-        stored = with_window(panes.read().where(F.col("batch_id") <= batch_id), "pane", size, slide)
-        if batch_id > 0:  # the first batch touched all there is
-            touched = stored.where(F.col("batch_id") == batch_id).select(*groups).distinct()
-            stored = stored.join(touched, groups, "left_semi")
-        counts = stored.groupBy(*groups, "window_end", item).agg(F.sum("counts").alias("counts"))
-        ranking.upsert(top_n(counts, groups, [F.col("counts").desc(), F.col(item).asc()], n, rank_col), batch_id)
+        stored = panes.read().where(F.col("batch_id") <= batch_id)
+        start = epoch_us("window_start")
+        touched = with_window(stored.where(F.col("batch_id") == batch_id), "pane", size, slide).select(
+            *keys, span_start(start, size).alias("span"), start.alias("start")).distinct()
+        counts = sliding_sums(stored.withColumn("pane", epoch_us("pane")), size, slide, keys, [item], "counts",
+                              of=touched if batch_id > 0 else None)  # the first batch touched all there is
+        ranked = top_n(counts, [*keys, "span", "start"], [F.col("counts").desc(), F.col(item).asc()], n, rank_col)
+        ranking.upsert(with_times(ranked, size), batch_id)
 
     run_available(foreach_batch(stream, "append", handle), checkpoint)
 
