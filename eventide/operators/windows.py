hot_items_top_n: add up and rank windows in one task

Symptom: Tasks that count actions per sliding window fill their memory and spill to disk.
Evidence: Each 10 s count was copied into six windows, and those rows went through two more shuffles, with a hash table on each side of the first and a sort around the second. With 6 million actions, six tasks and a 3 GB heap, 984 MB were spilled; a task held up to 654 MB of execution memory.
Fix: window_aggregate can lay its sums out for a ranking: counts are shuffled by category, event type and span of time, and copied into windows only in the task that also ranks them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 998 -> 462 s, shuffle 3.59 -> 0.67 GB, spill 1.20 -> 0.60 GB, read 0.13 -> 0.13 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 738 -> 805 MB; at 6 GB of input CPU 4936 -> 1415 s, shuffle 19.76 -> 3.93 GB, spill 7.05 -> 2.19 GB, read 0.79 -> 0.79 GB, longest task 78 -> 29 s, peak JVM execution memory of a task 2174 -> 906 MB; with hot keys, at 1 GB of input CPU 946 -> 391 s, shuffle 3.36 -> 0.65 GB, spill 1.13 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 738 -> 772 MB.

@@ -87,7 +87,7 @@ def with_times(df: DataFrame, size: str | int) -> DataFrame:
 
 def window_aggregate(df: DataFrame, time_col: str, size: str | int, keys: Sequence[str],
                      aggs: Sequence[Column], slide: str | int | None = None,
-                     combine: Sequence[Column] = ()) -> DataFrame:
+                     combine: Sequence[Column] = (), by: Sequence[str] = ()) -> DataFrame:
     """Aggregate per key and time window (tumbling, or sliding when ``slide`` is given).
 
     The aggregate is a plain ``groupBy``: Spark combines partial results on the
@@ -96,11 +96,21 @@ def window_aggregate(df: DataFrame, time_col: str, size: str | int, keys: Sequen
     ``combine`` adds up the columns that ``aggs`` makes.  When it is given and
     ``slide`` divides ``size``, rows are aggregated once per pane of ``slide``, and
     the panes rather than the rows are copied into the windows that hold them.
+
+    ``by`` names those of the keys within which the windows are compared next.  The result
+    is then laid out as that of ``sliding_sums``; ``aggs`` must be one count or sum.
     """
     if combine and slide is not None and duration_us(size) % duration_us(slide) == 0:
+        if by:
+            us = epoch_us(time_col)
+            panes = df.groupBy(*keys, (us - F.pmod(us, F.lit(duration_us(slide)))).alias("pane")).agg(*aggs)
+            return sliding_sums(panes, size, slide, by, [k for k in keys if k not in by], panes.columns[-1])
         df = df.groupBy(*keys, floor_time(time_col, slide).alias("_pane")).agg(*aggs)
         time_col, aggs = "_pane", combine
     windowed = with_window(df, time_col, size, slide)
+    if by:
+        start = epoch_us("window_start")
+        return windowed.groupBy(*keys, span_start(start, size).alias("span"), start.alias("start")).agg(*aggs)
     return windowed.groupBy(*keys, "window_start", "window_end").agg(*aggs)
 
 

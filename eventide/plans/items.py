@@ -12,7 +12,7 @@ from eventide.operators import late, state
 from eventide.operators.ordered import Running, last_n, running
 from eventide.operators.partitioning import rebalance, repartition_by_key, with_partition_id
 from eventide.operators.ranking import top_n
-from eventide.operators.windows import sessions, window_aggregate
+from eventide.operators.windows import sessions, window_aggregate, with_times
 from eventide.functions.time import duration_us, epoch_us
 from eventide.session import materialize, new_work_dir
 from eventide.sinks.batch_folder import BatchFolder
@@ -33,18 +33,19 @@ def hot_items(actions: DataFrame, size: str = "60 s", slide: str = "10 s",
               n: int = 3) -> DataFrame:
     """The ``n`` most active products per category, event type and sliding window.
 
-    Counts rows per (window, cid, event, pid) with map-side partial
-    aggregation, then ranks per (window, cid, event) by count descending and
-    product ascending with a group-limited window.
+    Counts rows per (cid, event, pid) and ``slide`` with map-side partial
+    aggregation, brings the counts of a category, event type and span of time
+    together, and there adds them up per window and ranks them by count
+    descending and product ascending.
     """
     kept = actions.where(F.col("pid").isNotNull() & F.col("cid").isNotNull()
                          & F.col("event").isNotNull()).select("ts", "cid", "event", "pid")
     counts = window_aggregate(kept, "ts", size, ["cid", "event", "pid"],
                               [F.count(F.lit(1)).alias("counts")], slide=slide,
-                              combine=[F.sum("counts").alias("counts")])
-    ranked = top_n(counts, ["window_start", "cid", "event"],
+                              combine=[F.sum("counts").alias("counts")], by=["cid", "event"])
+    ranked = top_n(counts, ["cid", "event", "span", "start"],
                    [F.col("counts").desc(), F.col("pid").asc()], n, "ord")
-    return ranked.select("window_start", "window_end", "cid", "event", "ord", "pid", "counts")
+    return with_times(ranked, size).select("window_start", "window_end", "cid", "event", "ord", "pid", "counts")
 
 
 def hot_items_top_n(spark: SparkSession, folder: str) -> DataFrame:
