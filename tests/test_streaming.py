@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from eventide.plans import ads, custom, games, items, order_streams, orders, sales, topics
 from eventide.sinks.latest_rows import LatestRows
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, stream_table
 from eventide.streaming import jobs
-from eventide.streaming.runner import foreach_batch
+from eventide.streaming.runner import foreach_batch, run_available
 
 from tests.oracle import assert_same, duck
 
@@ -142,6 +142,15 @@ def test_stream_equals_sql_whatever_the_file_order(spark, sf0001, tables, job, s
     assert_same(job(spark, folder, work_dir=work).collect(), got)
 
 
+def test_state_rows_are_written_without_a_lookup(spark, sf0001):
+    """The state's total of rows, which costs a lookup for each row written, isn't kept."""
+    counts = stream_table(spark, sf0001, "order_details").groupBy("oid").count()
+    query = run_available(foreach_batch(counts, "update", lambda rows, _: rows.count()),
+                          tempfile.mkdtemp(prefix="stream-work-"))
+    state = next(p for p in query.recentProgress if p["numInputRows"])["stateOperators"][0]
+    assert state["numRowsUpdated"] > 0 and state["numRowsTotal"] <= 0
+
+
 def test_cached_names_are_never_revised(spark, sf0001):
     folder, work = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-work-")
     for table in ("categories", "category_changes"):
